@@ -1,0 +1,148 @@
+"""Independent DuckDB statements of what the timetable jobs return.
+
+Each constant is a complete query over views named like the input tables. It
+is written directly from the job definitions (brute-force window functions,
+no deduplication tricks, no grid cells) and serves as a cross-check of the
+Spark plans in tests.
+"""
+
+# Stops covered by a region's multipolygon: crossing-number test per ring,
+# boundary inclusive, hole interiors excluded. Brute force over all edges.
+STOP_REGIONS_CTE = """
+polys AS (
+  SELECT region_id, geom, generate_subscripts(geom, 1) AS pi FROM admin_areas
+), rings AS (
+  SELECT region_id, pi, geom[pi] AS poly, generate_subscripts(geom[pi], 1) AS ri FROM polys
+), ring_pts AS (
+  SELECT region_id, pi, ri, poly[ri] AS ring, generate_subscripts(poly[ri], 1) AS ei FROM rings
+), edges AS (
+  SELECT region_id, pi, ri,
+         ring[ei] AS a,
+         ring[CASE WHEN ei = len(ring) THEN 1 ELSE ei + 1 END] AS b
+  FROM ring_pts
+), pts AS (
+  SELECT DISTINCT mode, stop_id, stop_lon AS x, stop_lat AS y
+  FROM transit_stops WHERE stop_lon IS NOT NULL AND stop_lat IS NOT NULL
+), ring_tests AS (
+  SELECT p.mode, p.stop_id, p.x, p.y, e.region_id, e.pi, e.ri,
+         bool_or((b.lon - a.lon) * (p.y - a.lat) - (b.lat - a.lat) * (p.x - a.lon) = 0
+                 AND p.x BETWEEN least(a.lon, b.lon) AND greatest(a.lon, b.lon)
+                 AND p.y BETWEEN least(a.lat, b.lat) AND greatest(a.lat, b.lat)) AS on_edge,
+         sum(CASE WHEN (a.lat > p.y) <> (b.lat > p.y)
+                   AND p.x < (b.lon - a.lon) * (p.y - a.lat) / (b.lat - a.lat) + a.lon
+              THEN 1 ELSE 0 END) % 2 = 1 AS inside
+  FROM pts p CROSS JOIN edges e
+  GROUP BY ALL
+), poly_tests AS (
+  SELECT region_id, mode, stop_id, pi,
+         bool_or(ri = 1 AND (on_edge OR inside)) AS in_outer,
+         bool_or(ri > 1 AND inside AND NOT on_edge) AS in_hole
+  FROM ring_tests GROUP BY ALL
+), stop_regions AS (
+  SELECT DISTINCT region_id, mode, stop_id FROM poly_tests WHERE in_outer AND NOT in_hole
+)"""
+
+STOP_REGION_ASSIGNMENT_SQL = "WITH " + STOP_REGIONS_CTE + """
+SELECT region_id, mode, stop_id FROM stop_regions
+"""
+
+# Calls with valid clock text at in-region stops, with route and service.
+CALLS_CTE = STOP_REGIONS_CTE + """,
+calls AS (
+  SELECT s.region_id, st.mode, t.route_id, t.service_id, st.stop_id,
+         TRY_CAST(split_part(st.arrival_time, ':', 1) AS BIGINT) * 3600
+       + TRY_CAST(split_part(st.arrival_time, ':', 2) AS BIGINT) * 60
+       + TRY_CAST(split_part(st.arrival_time, ':', 3) AS BIGINT) AS sec
+  FROM stop_times st
+  JOIN transit_trips t ON t.mode = st.mode AND t.trip_id = st.trip_id
+  JOIN stop_regions s ON s.mode = st.mode AND s.stop_id = st.stop_id
+  WHERE regexp_full_match(st.arrival_time, '[0-9]+:[0-9]{2}:[0-9]{2}')
+), wcalls AS (
+  SELECT *, 'AM' AS "window" FROM calls WHERE sec % 86400 >= 25200 AND sec % 86400 < 36000
+  UNION ALL
+  SELECT *, 'PM' AS "window" FROM calls WHERE sec % 86400 >= 57600 AND sec % 86400 < 68400
+)"""
+
+ROUTE_HEADWAY_MEDIANS_SQL = "WITH " + CALLS_CTE + """,
+g AS (
+  SELECT region_id, "window", mode, route_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, "window", mode, route_id, stop_id ORDER BY sec) AS gap
+  FROM wcalls
+)
+SELECT region_id, "window", mode, route_id,
+       quantile_cont(gap, 0.5)::DOUBLE AS med_sec, count(*)::BIGINT AS n_gaps
+FROM g WHERE gap > 0 AND gap <= 3600
+GROUP BY ALL
+"""
+
+# Services running on each date of a list (the list is spliced in by the caller
+# as a VALUES list named days(d)).
+SERVICE_DAYS_TEMPLATE = """
+days AS (SELECT CAST(d AS DATE) AS d FROM (VALUES {values}) v(d)),
+sched AS (
+  SELECT c.mode, c.service_id, days.d
+  FROM service_calendar c JOIN days
+    ON days.d BETWEEN try_strptime(c.start_date, '%Y%m%d')::DATE AND try_strptime(c.end_date, '%Y%m%d')::DATE
+  WHERE CASE dayofweek(days.d)
+          WHEN 0 THEN c.sunday WHEN 1 THEN c.monday WHEN 2 THEN c.tuesday WHEN 3 THEN c.wednesday
+          WHEN 4 THEN c.thursday WHEN 5 THEN c.friday ELSE c.saturday END = 1
+), added AS (
+  SELECT cd.mode, cd.service_id, days.d FROM calendar_dates cd JOIN days
+    ON cd.date = strftime(days.d, '%Y%m%d') WHERE cd.exception_type = 1
+), removed AS (
+  SELECT cd.mode, cd.service_id, days.d FROM calendar_dates cd JOIN days
+    ON cd.date = strftime(days.d, '%Y%m%d') WHERE cd.exception_type = 2
+), service_days AS (
+  SELECT * FROM (SELECT * FROM sched UNION SELECT * FROM added)
+  EXCEPT SELECT * FROM removed
+)"""
+
+TYPICAL_DATES_VALUES = "('2024-11-19'), ('2024-11-20'), ('2024-11-21'), ('2024-11-26'), ('2024-11-27'), ('2024-11-28')"
+
+SERVICE_DAYS_2024_SQL = "WITH " + SERVICE_DAYS_TEMPLATE.format(
+    values="('2024-01-01')"
+).replace(
+    "days AS (SELECT CAST(d AS DATE) AS d FROM (VALUES ('2024-01-01')) v(d))",
+    "days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS d)",
+) + """
+SELECT mode, service_id, d, CAST(dayofweek(d) AS INTEGER) AS dow FROM service_days
+"""
+
+DAILY_ROUTE_HEADWAY_MEDIANS_SQL = "WITH " + CALLS_CTE + "," + SERVICE_DAYS_TEMPLATE.format(
+    values=TYPICAL_DATES_VALUES
+) + """,
+dcalls AS (
+  SELECT w.*, sd.d FROM wcalls w JOIN service_days sd ON sd.mode = w.mode AND sd.service_id = w.service_id
+), g AS (
+  SELECT region_id, "window", d, mode, route_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, "window", d, mode, route_id, stop_id ORDER BY sec) AS gap
+  FROM dcalls
+)
+SELECT region_id, "window", d, mode, route_id,
+       quantile_cont(gap, 0.5)::DOUBLE AS med_sec, count(*)::BIGINT AS n_gaps
+FROM g WHERE gap > 0 AND gap <= 3600
+GROUP BY ALL
+"""
+
+NETWORK_HEADWAY_INDICATOR_SQL = "WITH rm AS (" + ROUTE_HEADWAY_MEDIANS_SQL + """),
+per_region AS (
+  SELECT region_id, quantile_cont(med_sec, 0.5) / 60.0 AS value_raw, count(*) AS routes
+  FROM rm WHERE "window" = 'AM' GROUP BY region_id
+)
+SELECT a.region_id, 'T3_SCHED_MEDIAN_HEADWAY_MIN' AS indicator_code,
+       DATE '2024-01-01' AS time_start, DATE '2024-12-31' AS time_end,
+       p.value_raw, CASE WHEN p.value_raw IS NULL THEN NULL ELSE least(p.value_raw / 30.0, 1.0) END AS value_norm,
+       coalesce(p.routes, 0)::BIGINT AS routes
+FROM admin_areas a LEFT JOIN per_region p USING (region_id)
+"""
+
+CLOCK_TEXT_AUDIT_SQL = """
+SELECT mode, cls AS class, count(*)::BIGINT AS calls FROM (
+  SELECT mode,
+    CASE WHEN arrival_time IS NULL THEN 'null'
+         WHEN NOT regexp_full_match(arrival_time, '[0-9]+:[0-9]{2}:[0-9]{2}') THEN 'invalid'
+         WHEN TRY_CAST(split_part(arrival_time, ':', 1) AS BIGINT) < 24 THEN 'same_day'
+         ELSE 'next_day' END AS cls
+  FROM stop_times)
+GROUP BY ALL
+"""
