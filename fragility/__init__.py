@@ -15,3 +15,11 @@ Layout:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python workers receive this package's functions by value, so pandas UDFs and
+# mapInPandas steps run without the package being installed on executors.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
