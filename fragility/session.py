@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: zone-free timestamps are read as UTC wall-clock,
 # adaptive execution re-plans joins and coalesces partitions at run time.
@@ -31,13 +33,29 @@ def ensure_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it. It must be
-    set by whoever runs the job; nothing here invents a machine-local folder.
+    Jobs that cut lineage or keep streaming state write below it. On a
+    cluster it must be set by whoever runs the job, to a folder every
+    executor can reach. Only a local session without the setting gets a fresh
+    scratch folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="fragility-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised once into the shared checkpoint folder, with its lineage cut.
+
+    Used where a derived frame feeds several later stages, so it is computed
+    once, and a lost executor does not force recomputing it from the sources.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
