@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragility.functions.stats import capped_norm
+from fragility.operators import exposure as ex
 from fragility.operators import graph as gr
 from fragility.operators import roads as rd
 from fragility.sources.tables import Tables
@@ -87,3 +88,40 @@ def critical_length_share_sampled(spark: SparkSession, data_dir: str, seed: int
     """The criticality indicator with betweenness estimated from a seeded sample of sources."""
     edges = _edges(spark, data_dir)
     return _length_share(gr.edge_betweenness(edges, weight="km", sample_seed=seed), edges)
+
+
+T1_CODE = "T1_EXPOSURE_FLOODPRONE_KM"
+EXPOSURE_METRES = 200.0
+
+
+def _clipped_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ex.clip_segments(ex.road_segments(t.road_ways), t.admin_areas)
+
+
+def road_clip_to_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of each major road inside each region, its geometry cut at the region boundary."""
+    pieces = _clipped_pieces(spark, data_dir)
+    return (
+        pieces.groupBy("region_id", "road_id", "highway").agg(F.sum("km").alias("km_inside"))
+        .filter(F.col("km_inside") > 0)
+        .select(F.col("region_id").cast("int"), "road_id", "highway", "km_inside")
+    )
+
+
+def flood_exposure_share(spark: SparkSession, data_dir: str, metres: float = EXPOSURE_METRES) -> DataFrame:
+    """Flood exposure: % of clipped major-road km per region within ``metres`` of a waterway."""
+    t = Tables(spark, data_dir)
+    pieces = _clipped_pieces(spark, data_dir)
+    exposed = ex.exposed_pieces(pieces, ex.water_segments(t.water_ways), metres)
+    per_region = exposed.groupBy("region_id").agg(
+        F.sum("km").alias("total_km"), F.sum("exposed_km").alias("exposed_km")
+    )
+    out = t.admin_areas.select("region_id").join(per_region, "region_id", "left")
+    total = F.coalesce(F.col("total_km"), F.lit(0.0))
+    raw = F.when(total > 0, 100.0 * F.col("exposed_km") / total)
+    return out.select(
+        F.col("region_id").cast("int"), F.lit(T1_CODE).alias("indicator_code"),
+        total.alias("total_km"), F.coalesce(F.col("exposed_km"), F.lit(0.0)).alias("exposed_km"),
+        raw.alias("value_raw"), (raw / 100.0).alias("value_norm"),
+    )
