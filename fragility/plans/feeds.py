@@ -143,20 +143,18 @@ def write_feed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     feed_text = _feed_text(spark, data_dir)
     _, judged = _judged(feed_text)
     judged = checkpointed(judged)
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for member, (table, columns) in fd.MEMBER_TABLES.items():
-            values, _ = fd.typed_fields(columns)
-            rows = judged.filter((F.col("member") == member) & ~F.col("rejected")).select("feed", *values)
-            rows.write.mode("overwrite").partitionBy("feed").parquet(f"{out_dir}/{table}")
-        judged.filter(F.col("rejected")).select(
-            "feed", "member", "first_line", "last_line", "record"
-        ).write.mode("overwrite").partitionBy("feed").parquet(f"{out_dir}/quarantine")
-        report = feed_archive_load(spark, data_dir)
-        report.write.mode("overwrite").partitionBy("feed").parquet(f"{out_dir}/load_report")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    def replace_feeds(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed").parquet(
+            f"{out_dir}/{name}"
+        )
+
+    for member, (table, columns) in fd.MEMBER_TABLES.items():
+        values, _ = fd.typed_fields(columns)
+        replace_feeds(judged.filter((F.col("member") == member) & ~F.col("rejected")).select("feed", *values), table)
+    replace_feeds(judged.filter(F.col("rejected")).select("feed", "member", "first_line", "last_line", "record"),
+                  "quarantine")
+    report = feed_archive_load(spark, data_dir)
+    replace_feeds(report, "load_report")
     return report
 
 
