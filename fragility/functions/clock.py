@@ -6,7 +6,7 @@ it is kept as integer seconds, never as a timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One or more ASCII digits, then two 2-digit fields. \A and \z anchor the whole
@@ -34,6 +34,22 @@ def service_seconds(text: Column) -> Column:
     return F.when(is_clock(text), h * 3600 + m * 60 + s)
 
 
+def with_service_seconds(df: DataFrame, text: str, out: str = "sec") -> DataFrame:
+    """``df`` with ``out`` = service seconds of clock column ``text`` (NULL when malformed).
+
+    The same value as ``service_seconds``, computed with one split of the text
+    instead of three: the split is a column of its own projection, used three
+    times by the next one.
+    """
+    parts = df.select("*", is_clock(F.col(text)).alias("_ok"), F.split(F.col(text), ":").alias("_parts"))
+    def field(i: int) -> Column:
+        return F.get(F.col("_parts"), i).try_cast("bigint")
+
+    return parts.withColumn(out, F.when(F.col("_ok"), field(0) * 3600 + field(1) * 60 + field(2))).drop(
+        "_ok", "_parts"
+    )
+
+
 def clock_class(text: Column) -> Column:
     """'null', 'invalid', 'same_day' (hour < 24) or 'next_day' for a clock text."""
     hour = F.split_part(text, F.lit(":"), F.lit(1)).try_cast("bigint")

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragility.functions.clock import WINDOWS, service_seconds, windows_of
+from fragility.functions.clock import WINDOWS, windows_of, with_service_seconds
 from fragility.functions.stats import exact_median
 
 MAX_GAP_SEC = 3600
@@ -36,20 +36,30 @@ ROUTE_KEYS = ["region_id", "window", "mode", "route_id"]
 
 
 def timed_calls(stop_times: DataFrame, windows=WINDOWS, windowed_only: bool = True) -> DataFrame:
-    """``(mode, trip_id, stop_id, sec, windows)`` for calls with a valid arrival time."""
-    sec = service_seconds(F.col("arrival_time"))
-    df = stop_times.select("mode", "trip_id", "stop_id", sec.alias("sec")).filter(F.col("sec").isNotNull())
-    df = df.withColumn("windows", windows_of(F.col("sec"), windows))
+    """Calls with a valid arrival time: ``(mode, trip_id, stop_id, sec, window)``, one row per window hit.
+
+    With ``windowed_only=False`` every timed call is kept once, with the array
+    ``windows`` of the windows it falls in (possibly empty).
+
+    The windows are exploded straight from the parsed seconds; no filter on
+    ``sec`` is written, because a filter above the parsing projection would be
+    pushed below it with the whole parse expression inlined, parsing each
+    clock text several times. A call without a valid time falls in no window.
+    """
+    df = with_service_seconds(stop_times.select("mode", "trip_id", "stop_id", "arrival_time"), "arrival_time").drop(
+        "arrival_time"
+    )
     if windowed_only:
-        df = df.filter(F.size("windows") > 0)
-    return df
+        return df.select("mode", "trip_id", "stop_id", "sec", F.explode(windows_of(F.col("sec"), windows)).alias("window"))
+    return df.filter(F.col("sec").isNotNull()).withColumn("windows", windows_of(F.col("sec"), windows))
 
 
 def calls(stop_times: DataFrame, trips: DataFrame, assignment: DataFrame, windows=WINDOWS,
           windowed_only: bool = True) -> DataFrame:
     """Timed calls at in-region stops with their trip's route and service.
 
-    Columns: ``region_id, mode, route_id, service_id, trip_id, stop_id, sec, windows``.
+    Columns: ``region_id, mode, route_id, service_id, trip_id, stop_id, sec`` and
+    ``window`` (or the ``windows`` array when ``windowed_only`` is False).
     A stop in two regions yields the call once per region.
     """
     timed = timed_calls(stop_times, windows, windowed_only)
@@ -59,7 +69,9 @@ def calls(stop_times: DataFrame, trips: DataFrame, assignment: DataFrame, window
 
 
 def in_windows(df: DataFrame) -> DataFrame:
-    """One row per (call, window it falls in)."""
+    """One row per (call, window it falls in); calls already tagged per window pass through."""
+    if "window" in df.columns:
+        return df
     return df.select("*", F.explode("windows").alias("window")).drop("windows")
 
 
