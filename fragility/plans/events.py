@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.functions.clock import WINDOWS
+from fragility.functions.clock import WINDOWS, windows_of
 from fragility.functions.stats import dow_sunday0, exact_median, round2
 from fragility.operators import calendar as cal
 from fragility.operators import headway as hw
+from fragility.operators import recovery as rc
 from fragility.plans.timetable import Timetable, day_medians
 from fragility.sources.tables import Tables
 
@@ -191,3 +192,41 @@ def event_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("n") > 0).select(
         "event_code", F.col("region_id").cast("int"), "stage", "window", "d", F.col("n").cast("bigint")
     )
+
+
+def recovery_headway_gap(spark: SparkSession, data_dir: str, observed_calls: DataFrame) -> DataFrame:
+    """Recovery indicator per hazard event and region from observed arrivals.
+
+    ``observed_calls`` is ``(mode, trip_id, stop_id, d, obs_sec)``: the observed
+    arrival, in seconds of service day ``d``, of a trip at a stop. Scheduled
+    gaps use the services running on each event date (computed once per
+    service pattern); observed gaps use the observed times, both per route
+    and stop in each clock window, kept when 0 < gap <= 60 min.
+    """
+    tt = Timetable(spark, data_dir)
+    events = hazard_events(tt.t)
+    span = F.when(
+        F.col("time_start") <= F.col("time_end"), F.sequence(F.col("time_start"), F.col("time_end"))
+    ).otherwise(F.array().cast("array<date>"))
+    days = events.select("event_code", "region_id", F.explode(span).alias("d"))
+    spine = days.select("d").distinct().withColumn("dow", dow_sunday0(F.col("d")))
+
+    pattern_dates, pattern_services = tt.patterns(spine)
+    sched_keys = ["region_id", "window", "pattern", "mode", "route_id", "stop_id"]
+    sched_calls = hw.calls_on_patterns(tt.calls(), pattern_services)
+    scheduled = hw.to_dates(hw.route_medians(hw.gaps(sched_calls, sched_keys), sched_keys), pattern_dates)
+
+    obs = observed_calls.join(F.broadcast(spine.select("d")), "d").select(
+        "mode", "trip_id", "stop_id", "d", F.col("obs_sec").alias("sec"),
+        F.explode(windows_of(F.col("obs_sec"))).alias("window"),
+    )
+    trips = tt.t.transit_trips.select("mode", "trip_id", "route_id")
+    obs_calls = obs.join(tt.assignment.select("region_id", "mode", "stop_id"), ["mode", "stop_id"]).join(
+        trips, ["mode", "trip_id"]
+    )
+    observed = hw.route_medians(hw.gaps(obs_calls, rc.STOP_KEYS), rc.STOP_KEYS)
+    out = rc.recovery_gap(observed, scheduled, days)
+    return events.select("event_code", "region_id").join(out, ["event_code", "region_id"], "left").select(
+        "event_code", F.col("region_id").cast("int"), F.lit(rc.RECOVERY_CODE).alias("indicator_code"),
+        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), F.col("value_raw").cast("double"),
+    )
