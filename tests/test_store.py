@@ -89,3 +89,15 @@ def test_minmax_spans_zero_to_one(spark, mid_dir):
     for code, lo, hi in got.groupBy("indicator_code").agg(F.min("value_minmax"), F.max("value_minmax")).collect():
         if lo is not None:
             assert lo == 0.0 and hi in (0.0, 1.0) or hi == 1.0
+
+
+def test_criticality_store_fails_for_region_without_graph(spark, mid_dir, scratch_dir):
+    root = os.path.join(scratch_dir, "crit")
+    edges_regions = {r.region_id for r in ind.road_jobs.critical_length_share(spark, mid_dir).collect()}
+    all_regions = {r.region_id for r in spark.read.parquet(os.path.join(mid_dir, "admin_areas.parquet")).collect()}
+    assert edges_regions < all_regions
+    path = ind.store_critical_length_share(spark, mid_dir, root, regions=sorted(edges_regions))
+    assert spark.read.parquet(path).count() == len(edges_regions)
+    with pytest.raises(ValueError):
+        ind.store_critical_length_share(spark, mid_dir, root, regions=sorted(all_regions))
+    assert len(store.finished_snapshots(spark, os.path.join(root, "indicator_value"))) == 1
