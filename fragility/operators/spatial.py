@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fragility.functions import geo
 
-DEFAULT_CELL_DEG = 0.25
+DEFAULT_CELL_DEG = 0.02
 
 
 def region_parts(regions: DataFrame) -> DataFrame:
@@ -21,6 +21,23 @@ def region_parts(regions: DataFrame) -> DataFrame:
     return geo.multipolygon_parts(regions.select("region_id", "geom"))
 
 
+def boundary_cells(parts: DataFrame, cell_deg: float) -> DataFrame:
+    """``(region_id, poly_no, cell)`` for every grid cell a ring edge's bounding box touches.
+
+    A cell not listed for a polygon holds no piece of its boundary, so all of
+    that cell lies on one side of the boundary.
+    """
+    edges = parts.select(
+        "region_id", "poly_no", F.explode(F.flatten(F.transform("rings", geo.ring_edges))).alias("e")
+    )
+    a, b = F.col("e.a"), F.col("e.b")
+    x0, x1 = F.least(a["lon"], b["lon"]), F.greatest(a["lon"], b["lon"])
+    y0, y1 = F.least(a["lat"], b["lat"]), F.greatest(a["lat"], b["lat"])
+    return edges.select(
+        "region_id", "poly_no", F.explode(geo.grid_cells(x0, x1, y0, y1, cell_deg)).alias("cell")
+    ).distinct()
+
+
 def points_in_regions(
     points: DataFrame,
     regions: DataFrame,
@@ -34,28 +51,42 @@ def points_in_regions(
     do not. Each point lies in one grid cell, so a (point, polygon) pair is
     met at most once; a point inside two polygons of one region yields two
     rows, so callers deduplicate on their own keys.
+
+    A point in a cell that no boundary edge touches shares the status of the
+    cell's centre, which is tested once per (polygon, cell); only points in
+    boundary cells get their own exact test.
     """
-    parts = region_parts(regions).select(
-        "region_id",
-        "rings",
+    parts = region_parts(regions).withColumnRenamed("part_no", "poly_no")
+    pcells = parts.select(
+        "region_id", "poly_no", "min_lon", "max_lon", "min_lat", "max_lat",
         F.explode(
             geo.grid_cells(F.col("min_lon"), F.col("max_lon"), F.col("min_lat"), F.col("max_lat"), cell_deg)
         ).alias("cell"),
-        "min_lon",
-        "max_lon",
-        "min_lat",
-        "max_lat",
     )
     pts = points.filter(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumn(
         "cell", geo.cell_of(F.col(lon), F.col(lat), cell_deg)
     )
     px, py = F.col(lon), F.col(lat)
-    joined = pts.join(parts, "cell").filter(
-        px.between(F.col("min_lon"), F.col("max_lon"))
-        & py.between(F.col("min_lat"), F.col("max_lat"))
-        & geo.polygon_covers(F.col("rings"), px, py)
+    cols = points.columns
+    candidates = pts.join(pcells, "cell").filter(
+        px.between(F.col("min_lon"), F.col("max_lon")) & py.between(F.col("min_lat"), F.col("max_lat"))
+    ).join(
+        boundary_cells(parts, cell_deg).withColumn("on_boundary", F.lit(True)), ["region_id", "poly_no", "cell"], "left"
+    )
+    rings = parts.select("region_id", "poly_no", "rings")
+    interior = candidates.filter(F.col("on_boundary").isNull())
+    c = float(cell_deg)
+    status = (
+        interior.select("region_id", "poly_no", "cell").distinct().join(rings, ["region_id", "poly_no"])
+        .select("region_id", "poly_no", "cell", geo.polygon_covers(
+            F.col("rings"), (F.col("cell.cx") + 0.5) * c, (F.col("cell.cy") + 0.5) * c
+        ).alias("inside"))
+    )
+    by_cell = interior.join(status, ["region_id", "poly_no", "cell"]).filter(F.col("inside"))
+    exact = candidates.filter(F.col("on_boundary").isNotNull()).join(rings, ["region_id", "poly_no"]).filter(
+        geo.polygon_covers(F.col("rings"), px, py)
     )
-    return joined.drop("cell", "rings", "min_lon", "max_lon", "min_lat", "max_lat")
+    return by_cell.select(*cols, "region_id").unionByName(exact.select(*cols, "region_id"))
 
 
 def stop_region_assignment(stops: DataFrame, regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
