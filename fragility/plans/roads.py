@@ -41,12 +41,12 @@ def road_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_betweenness_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Betweenness of every edge by hop-count shortest paths over all node pairs."""
-    return gr.edge_betweenness(_edges(spark, data_dir))
+    return gr.edge_betweenness(_edges(spark, data_dir)).select("region_id", "u", "v", "score")
 
 
 def edge_betweenness_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Betweenness of every edge by length-weighted shortest paths over all node pairs."""
-    return gr.edge_betweenness(_edges(spark, data_dir), weight="km")
+    return gr.edge_betweenness(_edges(spark, data_dir), weight="km").select("region_id", "u", "v", "score")
 
 
 def _with_p90(scores: DataFrame) -> DataFrame:
@@ -57,15 +57,15 @@ def _with_p90(scores: DataFrame) -> DataFrame:
 
 def critical_edge_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of edges whose hop betweenness reaches the region's 90th percentile."""
-    s = _with_p90(edge_betweenness_hops(spark, data_dir))
+    s = _with_p90(gr.edge_betweenness(_edges(spark, data_dir)))
     return s.groupBy("region_id", "p90").agg(
         F.count("*").alias("edges"),
         (100.0 * F.count_if(F.col("score") >= F.col("p90")) / F.count("*")).alias("share_pct"),
     ).select("region_id", "edges", "p90", "share_pct")
 
 
-def _length_share(scores: DataFrame, edges: DataFrame) -> DataFrame:
-    s = _with_p90(scores).join(edges.select(F.col("region_id").cast("int"), "u", "v", "km"), ["region_id", "u", "v"])
+def _length_share(scores: DataFrame) -> DataFrame:
+    s = _with_p90(scores)
     agg = s.groupBy("region_id", "p90").agg(
         F.count("*").alias("edges"),
         F.sum(F.when(F.col("score") >= F.col("p90"), F.col("km")).otherwise(0.0)).alias("crit_km"),
@@ -80,14 +80,12 @@ def _length_share(scores: DataFrame, edges: DataFrame) -> DataFrame:
 
 def critical_length_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road criticality: % of road km on edges at or above the p90 of length-weighted betweenness."""
-    edges = _edges(spark, data_dir)
-    return _length_share(gr.edge_betweenness(edges, weight="km"), edges)
+    return _length_share(gr.edge_betweenness(_edges(spark, data_dir), weight="km"))
 
 
 def critical_length_share_sampled(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """The criticality indicator with betweenness estimated from a seeded sample of sources."""
-    edges = _edges(spark, data_dir)
-    return _length_share(gr.edge_betweenness(edges, weight="km", sample_seed=seed), edges)
+    return _length_share(gr.edge_betweenness(_edges(spark, data_dir), weight="km", sample_seed=seed))
 
 
 T1_CODE = "T1_EXPOSURE_FLOODPRONE_KM"

@@ -121,8 +121,20 @@ def test_sample_size_bounds():
     assert gr.sample_size(1_000_000) == 1500
 
 
-def test_oversized_graph_is_refused(spark):
-    df = spark.createDataFrame([(1, {"lon": 0.0, "lat": 0.0}, {"lon": 1.0, "lat": 0.0}, 1.0),
-                                (1, {"lon": 1.0, "lat": 0.0}, {"lon": 2.0, "lat": 0.0}, 1.0)], EDGE_DDL)
-    with pytest.raises(ValueError):
-        gr.edge_betweenness(df, max_edges=1)
+@pytest.mark.parametrize("weighted", [False, True])
+def test_graphs_above_the_task_bound_iterate_to_the_same_scores(spark, weighted):
+    region_edges = {7: random_graph(5, 8, 11), 9: random_graph(15, 6, 7)}
+    rows = [
+        (rid, {"lon": a[0], "lat": a[1]}, {"lon": b[0], "lat": b[1]}, w)
+        for rid, es in region_edges.items() for (a, b, w) in es
+    ]
+    df = spark.createDataFrame(rows, EDGE_DDL)
+    weight = "km" if weighted else None
+    in_task = {(r.region_id, r.u, r.v): r.score for r in gr.edge_betweenness(df, weight=weight).collect()}
+    iterated = gr.edge_betweenness(df, weight=weight, max_edges=1)
+    grouped = gr.frontier_betweenness(df, gr.betweenness_sources(df), weighted, sources_per_round=4)
+    for result in (iterated, grouped):
+        got = {(r.region_id, r.u, r.v): r.score for r in result.collect()}
+        assert set(got) == set(in_task)
+        for k, v in in_task.items():
+            assert got[k] == pytest.approx(v, abs=1e-9)
