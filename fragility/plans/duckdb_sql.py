@@ -146,3 +146,82 @@ SELECT mode, cls AS class, count(*)::BIGINT AS calls FROM (
   FROM stop_times)
 GROUP BY ALL
 """
+
+# Half-up rounding to 2 decimals on an exact decimal, as Spark's round does on doubles.
+ROUND2 = "CAST(round(CAST({x} AS DECIMAL(28, 10)), 2) AS DOUBLE)"
+
+MODE_HEADWAY_MEDIANS_SQL = "WITH rm AS (" + ROUTE_HEADWAY_MEDIANS_SQL + """)
+SELECT region_id, "window", mode, count(*)::BIGINT AS routes,
+       """ + ROUND2.format(x="quantile_cont(med_sec, 0.5) / 60.0") + """ AS median_minutes
+FROM rm GROUP BY ALL
+"""
+
+
+def _daily_sql(values: str) -> str:
+    return "WITH " + CALLS_CTE + "," + SERVICE_DAYS_TEMPLATE.format(values=values) + """,
+dcalls AS (
+  SELECT w.*, sd.d FROM wcalls w JOIN service_days sd ON sd.mode = w.mode AND sd.service_id = w.service_id
+), g AS (
+  SELECT region_id, "window", d, mode, route_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, "window", d, mode, route_id, stop_id ORDER BY sec) AS gap
+  FROM dcalls
+)
+SELECT region_id, "window", d, mode, route_id, quantile_cont(gap, 0.5)::DOUBLE AS med_sec
+FROM g WHERE gap > 0 AND gap <= 3600
+GROUP BY ALL
+"""
+
+
+WEEKDAY_HEADWAY_INDICATOR_SQL = "WITH dm AS (" + _daily_sql("('2024-11-20')") + """),
+per_region AS (
+  SELECT region_id, quantile_cont(med_sec, 0.5) / 60.0 AS value_raw, count(*) AS routes
+  FROM dm WHERE "window" = 'AM' GROUP BY region_id
+)
+SELECT a.region_id, 'T3W_SCHED_MEDIAN_HEADWAY_MIN' AS indicator_code,
+       DATE '2024-01-01' AS time_start, DATE '2024-12-31' AS time_end,
+       p.value_raw, CASE WHEN p.value_raw IS NULL THEN NULL ELSE least(p.value_raw / 30.0, 1.0) END AS value_norm,
+       coalesce(p.routes, 0)::BIGINT AS routes
+FROM admin_areas a LEFT JOIN per_region p USING (region_id)
+"""
+
+TYPICAL_WEEKDAY_HEADWAY_INDICATOR_SQL = "WITH dm AS (" + _daily_sql(TYPICAL_DATES_VALUES) + """),
+per_day AS (
+  SELECT region_id, d, quantile_cont(med_sec, 0.5) AS day_med FROM dm WHERE "window" = 'AM' GROUP BY ALL
+), per_region AS (
+  SELECT region_id, quantile_cont(day_med, 0.5) / 60.0 AS value_raw, count(*) AS days_used
+  FROM per_day GROUP BY region_id
+)
+SELECT a.region_id, 'T3W_MULTI_SCHED_MEDIAN_HEADWAY_MIN' AS indicator_code,
+       DATE '2024-01-01' AS time_start, DATE '2024-12-31' AS time_end,
+       p.value_raw, CASE WHEN p.value_raw IS NULL THEN NULL ELSE least(p.value_raw / 30.0, 1.0) END AS value_norm,
+       coalesce(p.days_used, 0)::INTEGER AS days_used
+FROM admin_areas a LEFT JOIN per_region p USING (region_id)
+"""
+
+DAILY_HEADWAY_BREAKDOWN_SQL = "WITH dm AS (" + _daily_sql(TYPICAL_DATES_VALUES) + """)
+SELECT region_id, d AS day, count(*)::BIGINT AS routes_with_median,
+       """ + ROUND2.format(x="quantile_cont(med_sec, 0.5) / 60.0") + """ AS day_median_min
+FROM dm WHERE "window" = 'AM' GROUP BY region_id, d
+"""
+
+DAILY_HEADWAY_PERCENTILES_SQL = "WITH dm AS (" + _daily_sql(TYPICAL_DATES_VALUES) + """)
+SELECT region_id, d AS day, count(*)::BIGINT AS routes,
+       """ + ROUND2.format(x="quantile_cont(med_sec, 0.25) / 60.0") + """ AS p25_min,
+       """ + ROUND2.format(x="quantile_cont(med_sec, 0.5) / 60.0") + """ AS p50_min,
+       """ + ROUND2.format(x="quantile_cont(med_sec, 0.75) / 60.0") + """ AS p75_min
+FROM dm WHERE "window" = 'AM' GROUP BY region_id, d
+"""
+
+STOP_HEADWAY_MEDIANS_SQL = "WITH " + CALLS_CTE + "," + SERVICE_DAYS_TEMPLATE.format(values="('2024-11-20')") + """,
+dcalls AS (
+  SELECT w.* FROM wcalls w JOIN service_days sd ON sd.mode = w.mode AND sd.service_id = w.service_id
+  WHERE w."window" = 'AM'
+), g AS (
+  SELECT region_id, mode, stop_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, mode, stop_id ORDER BY sec) AS gap
+  FROM dcalls
+)
+SELECT region_id, mode, stop_id, quantile_cont(gap, 0.5) / 60.0 AS med_min, count(*)::BIGINT AS n_gaps
+FROM g WHERE gap > 0 AND gap <= 3600
+GROUP BY ALL
+"""

@@ -17,6 +17,12 @@ CASES = [
     (timetable_jobs.daily_route_headway_medians, duckdb_sql.DAILY_ROUTE_HEADWAY_MEDIANS_SQL),
     (timetable_jobs.network_headway_indicator, duckdb_sql.NETWORK_HEADWAY_INDICATOR_SQL),
     (calendar_jobs.service_days, duckdb_sql.SERVICE_DAYS_2024_SQL),
+    (timetable_jobs.mode_headway_medians, duckdb_sql.MODE_HEADWAY_MEDIANS_SQL),
+    (timetable_jobs.weekday_headway_indicator, duckdb_sql.WEEKDAY_HEADWAY_INDICATOR_SQL),
+    (timetable_jobs.typical_weekday_headway_indicator, duckdb_sql.TYPICAL_WEEKDAY_HEADWAY_INDICATOR_SQL),
+    (timetable_jobs.daily_headway_breakdown, duckdb_sql.DAILY_HEADWAY_BREAKDOWN_SQL),
+    (timetable_jobs.daily_headway_percentiles, duckdb_sql.DAILY_HEADWAY_PERCENTILES_SQL),
+    (timetable_jobs.stop_headway_medians, duckdb_sql.STOP_HEADWAY_MEDIANS_SQL),
 ]
 
 
