@@ -225,3 +225,98 @@ SELECT region_id, mode, stop_id, quantile_cont(gap, 0.5) / 60.0 AS med_min, coun
 FROM g WHERE gap > 0 AND gap <= 3600
 GROUP BY ALL
 """
+
+REGION_EXTENT_SQL = """
+WITH v AS (SELECT region_id, unnest(flatten(flatten(geom))) AS p FROM admin_areas)
+SELECT region_id, max(p.lat) + 0.1 AS north, min(p.lon) - 0.1 AS west,
+       min(p.lat) - 0.1 AS south, max(p.lon) + 0.1 AS east
+FROM v GROUP BY region_id
+"""
+
+# NaN readings are recognised by their text: DuckDB's Parquet statistics leave NaN out, so numeric
+# tests such as isnan(t2m) are folded to false on these files.
+DAILY_CELL_MAX_SQL = """
+SELECT latitude, longitude, CAST(ts AS DATE) AS day, max(t2m) - 273.15 AS tmax_c, count(*)::INTEGER AS hours
+FROM t2m_hourly WHERE t2m IS NOT NULL AND lower(CAST(t2m AS VARCHAR)) <> 'nan' GROUP BY ALL
+"""
+
+DAILY_AREA_HEAT_STATS_SQL = "WITH ext AS (" + REGION_EXTENT_SQL + "), cm AS (" + DAILY_CELL_MAX_SQL + """)
+SELECT e.region_id, cm.day, count(*)::BIGINT AS cells, avg(cm.tmax_c) AS area_mean_c, max(cm.tmax_c) AS area_max_c
+FROM ext e JOIN cm ON cm.latitude BETWEEN e.south AND e.north AND cm.longitude BETWEEN e.west AND e.east
+GROUP BY ALL
+"""
+
+HEAT_EVENT_IMPACTS_SQL = "WITH ext AS (" + REGION_EXTENT_SQL + "), cm AS (" + DAILY_CELL_MAX_SQL + """),
+ev AS (
+  SELECT DISTINCT event_code, region_id, time_start, time_end FROM hazard_windows WHERE hazard = 'heatwave'
+), area AS (
+  SELECT ev.event_code, ev.region_id, cm.day, avg(cm.tmax_c) AS am, max(cm.tmax_c) AS ax
+  FROM ev JOIN ext USING (region_id)
+  JOIN cm ON cm.day BETWEEN ev.time_start AND ev.time_end
+         AND cm.latitude BETWEEN ext.south AND ext.north AND cm.longitude BETWEEN ext.west AND ext.east
+  GROUP BY ALL
+), m AS (
+  SELECT event_code, region_id,
+         avg(am) AS tmax_mean_c, max(am) AS tmax_max_c,
+         count_if(am >= 33)::DOUBLE AS days_tmax_mean_ge_33c, count_if(am >= 35)::DOUBLE AS days_tmax_mean_ge_35c,
+         max(ax) AS tmax_area_max_c,
+         count_if(ax >= 37)::DOUBLE AS days_tmax_area_max_ge_37c, count_if(ax >= 40)::DOUBLE AS days_tmax_area_max_ge_40c
+  FROM area GROUP BY ALL
+)
+SELECT event_code, region_id, metric, value FROM m
+UNPIVOT (value FOR metric IN (tmax_mean_c, tmax_max_c, days_tmax_mean_ge_33c, days_tmax_mean_ge_35c,
+                              tmax_area_max_c, days_tmax_area_max_ge_37c, days_tmax_area_max_ge_40c))
+"""
+
+_OCT_NOV_TUE_THU = (
+    "days AS (SELECT CAST(g AS DATE) AS d FROM unnest(generate_series(DATE '2024-10-01', DATE '2024-11-30', "
+    "INTERVAL 1 DAY)) t(g) WHERE dayofweek(CAST(g AS DATE)) IN (2, 3, 4))"
+)
+
+CANDIDATE_SERVICE_DAYS_SQL = "WITH " + SERVICE_DAYS_TEMPLATE.format(values="('2024-01-01')").replace(
+    "days AS (SELECT CAST(d AS DATE) AS d FROM (VALUES ('2024-01-01')) v(d))", _OCT_NOV_TUE_THU
+) + """,
+sc AS (SELECT d, mode, count(DISTINCT service_id) AS n FROM sched GROUP BY ALL),
+ad AS (SELECT d, mode, count(DISTINCT service_id) AS n FROM added GROUP BY ALL),
+rm AS (SELECT d, mode, count(DISTINCT service_id) AS n FROM removed GROUP BY ALL),
+act AS (SELECT d, count(*) AS n FROM service_days GROUP BY d),
+per_mode AS (
+  SELECT days.d, m.mode,
+         coalesce(sc.n, 0) + coalesce(ad.n, 0) - coalesce(rm.n, 0) AS n
+  FROM days CROSS JOIN (VALUES ('bus'), ('fixed')) m(mode)
+  LEFT JOIN sc ON sc.d = days.d AND sc.mode = m.mode
+  LEFT JOIN ad ON ad.d = days.d AND ad.mode = m.mode
+  LEFT JOIN rm ON rm.d = days.d AND rm.mode = m.mode
+)
+SELECT p.d, CAST(dayofweek(p.d) AS INTEGER) AS dow,
+       sum(CASE WHEN p.mode = 'bus' THEN p.n ELSE 0 END)::BIGINT AS bus_services,
+       sum(CASE WHEN p.mode = 'fixed' THEN p.n ELSE 0 END)::BIGINT AS fixed_services,
+       sum(p.n)::BIGINT AS total_services,
+       coalesce(any_value(act.n), 0)::BIGINT AS active_services
+FROM per_mode p LEFT JOIN act ON act.d = p.d
+GROUP BY p.d
+"""
+
+BEST_SERVICE_DAYS_SQL = "WITH c AS (" + CANDIDATE_SERVICE_DAYS_SQL + """)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_services DESC, bus_services DESC, fixed_services DESC, d) AS INTEGER)
+           AS rank, d, dow, bus_services, fixed_services, total_services
+  FROM c
+) WHERE rank <= 12
+"""
+
+PICK_SERVICE_DAY_SQL = """
+WITH parsed AS (
+  SELECT try_strptime(start_date, '%Y%m%d')::DATE AS s, try_strptime(end_date, '%Y%m%d')::DATE AS e
+  FROM service_calendar WHERE mode = 'bus'
+), span AS (
+  SELECT greatest(min(s), DATE '2024-01-01') AS lo, least(max(e), DATE '2024-12-31') AS hi
+  FROM parsed WHERE s IS NOT NULL AND e IS NOT NULL
+), cand AS (
+  SELECT CAST(g AS DATE) AS d FROM span, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) t(g) WHERE lo <= hi
+)
+SELECT max(d) AS d FROM cand
+WHERE dayofweek(d) = 2
+  AND strftime(d, '%Y%m%d') IN (SELECT date FROM calendar_dates WHERE mode = 'fixed' AND exception_type = 1)
+HAVING max(d) IS NOT NULL
+"""

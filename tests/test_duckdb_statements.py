@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fragility.plans import calendar as calendar_jobs
+from fragility.plans import climate as climate_jobs
 from fragility.plans import duckdb_sql
 from fragility.plans import timetable as timetable_jobs
 from tests.conftest import duckdb_over
@@ -23,6 +24,13 @@ CASES = [
     (timetable_jobs.daily_headway_breakdown, duckdb_sql.DAILY_HEADWAY_BREAKDOWN_SQL),
     (timetable_jobs.daily_headway_percentiles, duckdb_sql.DAILY_HEADWAY_PERCENTILES_SQL),
     (timetable_jobs.stop_headway_medians, duckdb_sql.STOP_HEADWAY_MEDIANS_SQL),
+    (climate_jobs.region_extent, duckdb_sql.REGION_EXTENT_SQL),
+    (climate_jobs.daily_cell_max, duckdb_sql.DAILY_CELL_MAX_SQL),
+    (climate_jobs.daily_area_heat_stats, duckdb_sql.DAILY_AREA_HEAT_STATS_SQL),
+    (climate_jobs.heat_event_impacts, duckdb_sql.HEAT_EVENT_IMPACTS_SQL),
+    (calendar_jobs.candidate_service_days, duckdb_sql.CANDIDATE_SERVICE_DAYS_SQL),
+    (calendar_jobs.best_service_days, duckdb_sql.BEST_SERVICE_DAYS_SQL),
+    (calendar_jobs.pick_service_day, duckdb_sql.PICK_SERVICE_DAY_SQL),
 ]
 
 
