@@ -320,3 +320,69 @@ WHERE dayofweek(d) = 2
   AND strftime(d, '%Y%m%d') IN (SELECT date FROM calendar_dates WHERE mode = 'fixed' AND exception_type = 1)
 HAVING max(d) IS NOT NULL
 """
+
+_LABELS = """
+  coalesce(r.route_short_name, '') AS route_short_name, coalesce(r.route_long_name, '') AS route_long_name"""
+
+ROUTE_MEDIAN_REPORT_SQL = "WITH rm AS (" + ROUTE_HEADWAY_MEDIANS_SQL + """)
+SELECT rm.region_id, rm."window", rm.mode, rm.route_id,""" + _LABELS + """,
+       """ + ROUND2.format(x="rm.med_sec / 60.0") + """ AS med_minutes
+FROM rm LEFT JOIN transit_routes r ON r.mode = rm.mode AND r.route_id = rm.route_id
+"""
+
+TYPICAL_ROUTE_MEDIAN_REPORT_SQL = "WITH dm AS (" + _daily_sql(TYPICAL_DATES_VALUES) + """),
+tm AS (
+  SELECT region_id, "window", mode, route_id, count(*)::INTEGER AS days,
+         """ + ROUND2.format(x="quantile_cont(med_sec, 0.5) / 60.0") + """ AS med_minutes
+  FROM dm GROUP BY ALL
+)
+SELECT tm.region_id, tm."window", tm.mode, tm.route_id,""" + _LABELS + """, tm.days, tm.med_minutes
+FROM tm LEFT JOIN transit_routes r ON r.mode = tm.mode AND r.route_id = tm.route_id
+"""
+
+ROUTE_DELTA_COMPARISON_SQL = "WITH base AS (" + ROUTE_MEDIAN_REPORT_SQL + "), other AS (" + \
+    TYPICAL_ROUTE_MEDIAN_REPORT_SQL + """)
+SELECT b.region_id, b."window", b.mode, b.route_id, b.route_short_name, b.route_long_name,
+       b.med_minutes AS med_T3, o.med_minutes AS med_T3W_MULTI, o.med_minutes - b.med_minutes AS delta_min
+FROM base b JOIN other o USING (region_id, "window", mode, route_id)
+"""
+
+ROUTE_DELTA_SUMMARY_SQL = "WITH d AS (" + ROUTE_DELTA_COMPARISON_SQL + """)
+SELECT region_id, "window", count(*)::BIGINT AS n_routes, avg(delta_min) AS delta_min_mean,
+       quantile_cont(delta_min, 0.5) AS delta_min_median, quantile_cont(delta_min, 0.25) AS p25,
+       quantile_cont(delta_min, 0.75) AS p75, min(delta_min) AS min, max(delta_min) AS max
+FROM d GROUP BY ALL
+"""
+
+ROUTE_DELTA_TOP_CHANGES_SQL = "WITH d AS (" + ROUTE_DELTA_COMPARISON_SQL + """),
+ranked AS (
+  SELECT *, 'increase' AS direction,
+         row_number() OVER (PARTITION BY region_id, "window" ORDER BY delta_min DESC, mode, route_id) AS rank
+  FROM d
+  UNION ALL
+  SELECT *, 'decrease' AS direction,
+         row_number() OVER (PARTITION BY region_id, "window" ORDER BY delta_min ASC, mode, route_id) AS rank
+  FROM d
+)
+SELECT region_id, "window", direction, rank::INTEGER AS rank, mode, route_id, route_short_name, route_long_name,
+       med_T3, med_T3W_MULTI, delta_min
+FROM ranked WHERE rank <= 30
+"""
+
+ROUTE_MEDIAN_HISTOGRAM_SQL = "WITH v AS (" + ROUTE_MEDIAN_REPORT_SQL + """),
+st AS (
+  SELECT region_id, "window",
+         CASE WHEN min(med_minutes) = max(med_minutes) THEN min(med_minutes) - 0.5 ELSE min(med_minutes) END AS lo,
+         CASE WHEN min(med_minutes) = max(med_minutes) THEN max(med_minutes) + 0.5 ELSE max(med_minutes) END AS hi
+  FROM v GROUP BY ALL
+), sw AS (SELECT *, (hi - lo) / 30 AS w FROM st),
+counts AS (
+  SELECT v.region_id, v."window", least(CAST(floor((v.med_minutes - sw.lo) / sw.w) AS INTEGER) + 1, 30) AS bin,
+         count(*) AS routes
+  FROM v JOIN sw USING (region_id, "window") GROUP BY ALL
+)
+SELECT sw.region_id, sw."window", b.bin::INTEGER AS bin, sw.lo + (b.bin - 1) * sw.w AS lower,
+       sw.lo + b.bin * sw.w AS upper, coalesce(c.routes, 0)::BIGINT AS routes
+FROM sw CROSS JOIN range(1, 31) b(bin)
+LEFT JOIN counts c ON c.region_id = sw.region_id AND c."window" = sw."window" AND c.bin = b.bin
+"""

@@ -69,7 +69,11 @@ def _deltas(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
     base = label_routes(
         tt.route_medians().select(*KEYS, round2(F.col("med_sec") / 60.0).alias("med_T3")), tt.t.transit_routes
     )
-    other = _typical_route_medians(tt, dates).select(*KEYS, F.col("med_minutes").alias("med_T3W_MULTI"))
+    # The typical side joins as report rows: a route listed twice in the routes table
+    # has two typical rows as well as two base rows, and the join pairs them all.
+    other = label_routes(_typical_route_medians(tt, dates), tt.t.transit_routes).select(
+        *KEYS, F.col("med_minutes").alias("med_T3W_MULTI")
+    )
     joined = base.join(other, KEYS, "inner")
     return joined.select(
         F.col("region_id").cast("int"), "window", "mode", "route_id", "route_short_name", "route_long_name",

@@ -7,6 +7,7 @@ import pytest
 from fragility.plans import calendar as calendar_jobs
 from fragility.plans import climate as climate_jobs
 from fragility.plans import duckdb_sql
+from fragility.plans import reports as report_jobs
 from fragility.plans import timetable as timetable_jobs
 from tests.conftest import duckdb_over
 from tests.helpers import rows, sql_rows
@@ -31,6 +32,12 @@ CASES = [
     (calendar_jobs.candidate_service_days, duckdb_sql.CANDIDATE_SERVICE_DAYS_SQL),
     (calendar_jobs.best_service_days, duckdb_sql.BEST_SERVICE_DAYS_SQL),
     (calendar_jobs.pick_service_day, duckdb_sql.PICK_SERVICE_DAY_SQL),
+    (report_jobs.route_median_report, duckdb_sql.ROUTE_MEDIAN_REPORT_SQL),
+    (report_jobs.typical_route_median_report, duckdb_sql.TYPICAL_ROUTE_MEDIAN_REPORT_SQL),
+    (report_jobs.route_delta_comparison, duckdb_sql.ROUTE_DELTA_COMPARISON_SQL),
+    (report_jobs.route_delta_summary, duckdb_sql.ROUTE_DELTA_SUMMARY_SQL),
+    (report_jobs.route_delta_top_changes, duckdb_sql.ROUTE_DELTA_TOP_CHANGES_SQL),
+    (report_jobs.route_median_histogram, duckdb_sql.ROUTE_MEDIAN_HISTOGRAM_SQL),
 ]
 
 
