@@ -386,3 +386,119 @@ SELECT sw.region_id, sw."window", b.bin::INTEGER AS bin, sw.lo + (b.bin - 1) * s
 FROM sw CROSS JOIN range(1, 31) b(bin)
 LEFT JOIN counts c ON c.region_id = sw.region_id AND c."window" = sw."window" AND c.bin = b.bin
 """
+
+_EVENT_DAYS = """ev AS (SELECT DISTINCT event_code, region_id, time_start, time_end FROM hazard_windows),
+evd AS (
+  SELECT event_code, region_id, CAST(g AS DATE) AS d
+  FROM ev, unnest(generate_series(time_start, time_end, INTERVAL 1 DAY)) t(g)
+  WHERE dayofweek(CAST(g AS DATE)) IN (2, 3, 4)
+),"""
+
+EVENT_TRANSPORT_SUMMARY_SQL = "WITH " + _EVENT_DAYS + CALLS_CTE + "," + SERVICE_DAYS_TEMPLATE.format(
+    values="('2024-01-01')"
+).replace(
+    "days AS (SELECT CAST(d AS DATE) AS d FROM (VALUES ('2024-01-01')) v(d))",
+    "fb AS (SELECT CAST(d AS DATE) AS d FROM (VALUES " + TYPICAL_DATES_VALUES + ") v(d)),\n"
+    "days AS (SELECT d FROM evd UNION SELECT d FROM fb)",
+) + """,
+dcalls AS (
+  SELECT w.*, sd.d FROM wcalls w JOIN service_days sd ON sd.mode = w.mode AND sd.service_id = w.service_id
+), dg AS (
+  SELECT region_id, "window", d, mode, route_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, "window", d, mode, route_id, stop_id ORDER BY sec) AS gap
+  FROM dcalls
+), dm AS (
+  SELECT region_id, "window", d, mode, route_id, quantile_cont(gap, 0.5) AS med_sec
+  FROM dg WHERE gap > 0 AND gap <= 3600 GROUP BY ALL
+), per_day AS (
+  SELECT region_id, "window", d, quantile_cont(med_sec, 0.5) AS day_med FROM dm GROUP BY ALL
+), ag AS (
+  SELECT region_id, "window", mode, route_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, "window", mode, route_id, stop_id ORDER BY sec) AS gap
+  FROM wcalls
+), rm AS (
+  SELECT region_id, "window", mode, route_id, quantile_cont(gap, 0.5) AS med_sec
+  FROM ag WHERE gap > 0 AND gap <= 3600 GROUP BY ALL
+), all_min AS (
+  SELECT region_id, "window", """ + ROUND2.format(x="quantile_cont(med_sec, 0.5) / 60.0") + """ AS m
+  FROM rm GROUP BY ALL
+), event_min AS (
+  SELECT evd.event_code, evd.region_id, p."window", """ + ROUND2.format(x="quantile_cont(p.day_med, 0.5) / 60.0") + """ AS m
+  FROM evd JOIN per_day p ON p.region_id = evd.region_id AND p.d = evd.d GROUP BY ALL
+), fallback_min AS (
+  SELECT region_id, "window", """ + ROUND2.format(x="quantile_cont(day_med, 0.5) / 60.0") + """ AS m
+  FROM per_day WHERE d IN (SELECT d FROM fb) GROUP BY ALL
+), spine AS (
+  SELECT DISTINCT event_code, region_id, w."window" FROM ev CROSS JOIN (VALUES ('AM'), ('PM')) w("window")
+)
+SELECT s.event_code, s.region_id, s."window", 'T3_all' AS variant, 'all_services' AS date_source, a.m AS minutes
+FROM spine s LEFT JOIN all_min a ON a.region_id = s.region_id AND a."window" = s."window"
+UNION ALL
+SELECT s.event_code, s.region_id, s."window", 'T3W_MULTI' AS variant,
+       CASE WHEN e.m IS NOT NULL THEN 'event' WHEN f.m IS NOT NULL THEN 'fallback' END AS date_source,
+       coalesce(e.m, f.m) AS minutes
+FROM spine s
+LEFT JOIN event_min e ON e.event_code = s.event_code AND e.region_id = s.region_id AND e."window" = s."window"
+LEFT JOIN fallback_min f ON f.region_id = s.region_id AND f."window" = s."window"
+"""
+
+EVENT_EFFECTS_SQL = "WITH s AS (" + EVENT_TRANSPORT_SUMMARY_SQL + """),
+wide AS (
+  SELECT event_code, region_id, "window",
+         max(CASE WHEN variant = 'T3_all' THEN minutes END) AS all_min,
+         max(CASE WHEN variant = 'T3W_MULTI' THEN minutes END) AS weekday_min
+  FROM s GROUP BY ALL
+)
+SELECT event_code, region_id, "window", all_min, weekday_min, weekday_min - all_min AS diff_min,
+       CASE WHEN all_min <> 0 THEN weekday_min / all_min END AS ratio,
+       (CASE WHEN all_min <> 0 THEN weekday_min / all_min END - 1) * 100 AS pct_change
+FROM wide
+"""
+
+TIMETABLE_KEY_AUDIT_SQL = """
+WITH keys AS (
+  SELECT 'routes_pk' AS rule, concat_ws('|', coalesce(mode, ''), coalesce(route_id, '')) AS key_value,
+         count(*) AS n, bool_or(mode IS NULL OR route_id IS NULL) AS has_null
+  FROM transit_routes GROUP BY mode, route_id
+  UNION ALL
+  SELECT 'trips_pk', concat_ws('|', coalesce(mode, ''), coalesce(trip_id, '')), count(*),
+         bool_or(mode IS NULL OR trip_id IS NULL) FROM transit_trips GROUP BY mode, trip_id
+  UNION ALL
+  SELECT 'stops_pk', concat_ws('|', coalesce(mode, ''), coalesce(stop_id, '')), count(*),
+         bool_or(mode IS NULL OR stop_id IS NULL) FROM transit_stops GROUP BY mode, stop_id
+  UNION ALL
+  SELECT 'calendar_pk', concat_ws('|', coalesce(mode, ''), coalesce(service_id, '')), count(*),
+         bool_or(mode IS NULL OR service_id IS NULL) FROM service_calendar GROUP BY mode, service_id
+  UNION ALL
+  SELECT 'stop_times_pk',
+         concat_ws('|', coalesce(mode, ''), coalesce(trip_id, ''), coalesce(CAST(stop_sequence AS VARCHAR), '')),
+         count(*), bool_or(mode IS NULL OR trip_id IS NULL OR stop_sequence IS NULL)
+  FROM stop_times GROUP BY mode, trip_id, stop_sequence
+), services AS (
+  SELECT mode, service_id FROM service_calendar UNION SELECT mode, service_id FROM calendar_dates
+), refs AS (
+  SELECT 'trips_route_fk' AS rule, concat_ws('|', coalesce(t.mode, ''), coalesce(t.route_id, '')) AS key_value,
+         count(*) AS n
+  FROM transit_trips t WHERE NOT EXISTS (
+    SELECT 1 FROM transit_routes r WHERE r.mode = t.mode AND r.route_id = t.route_id)
+  GROUP BY t.mode, t.route_id
+  UNION ALL
+  SELECT 'trips_service_fk', concat_ws('|', coalesce(t.mode, ''), coalesce(t.service_id, '')), count(*)
+  FROM transit_trips t WHERE NOT EXISTS (
+    SELECT 1 FROM services s WHERE s.mode = t.mode AND s.service_id = t.service_id)
+  GROUP BY t.mode, t.service_id
+  UNION ALL
+  SELECT 'stop_times_trip_fk', concat_ws('|', coalesce(st.mode, ''), coalesce(st.trip_id, '')), count(*)
+  FROM stop_times st WHERE NOT EXISTS (
+    SELECT 1 FROM transit_trips t WHERE t.mode = st.mode AND t.trip_id = st.trip_id)
+  GROUP BY st.mode, st.trip_id
+  UNION ALL
+  SELECT 'stop_times_stop_fk', concat_ws('|', coalesce(st.mode, ''), coalesce(st.stop_id, '')), count(*)
+  FROM stop_times st WHERE NOT EXISTS (
+    SELECT 1 FROM transit_stops s WHERE s.mode = st.mode AND s.stop_id = st.stop_id)
+  GROUP BY st.mode, st.stop_id
+)
+SELECT rule, key_value, n::BIGINT AS rows FROM keys WHERE has_null OR n > 1
+UNION ALL
+SELECT rule, key_value, n::BIGINT AS rows FROM refs
+"""

@@ -7,6 +7,7 @@ import pytest
 from fragility.plans import calendar as calendar_jobs
 from fragility.plans import climate as climate_jobs
 from fragility.plans import duckdb_sql
+from fragility.plans import events as event_jobs
 from fragility.plans import reports as report_jobs
 from fragility.plans import timetable as timetable_jobs
 from tests.conftest import duckdb_over
@@ -38,6 +39,9 @@ CASES = [
     (report_jobs.route_delta_summary, duckdb_sql.ROUTE_DELTA_SUMMARY_SQL),
     (report_jobs.route_delta_top_changes, duckdb_sql.ROUTE_DELTA_TOP_CHANGES_SQL),
     (report_jobs.route_median_histogram, duckdb_sql.ROUTE_MEDIAN_HISTOGRAM_SQL),
+    (event_jobs.event_transport_summary, duckdb_sql.EVENT_TRANSPORT_SUMMARY_SQL),
+    (event_jobs.event_effects, duckdb_sql.EVENT_EFFECTS_SQL),
+    (report_jobs.timetable_key_audit, duckdb_sql.TIMETABLE_KEY_AUDIT_SQL),
 ]
 
 
