@@ -502,3 +502,52 @@ SELECT rule, key_value, n::BIGINT AS rows FROM keys WHERE has_null OR n > 1
 UNION ALL
 SELECT rule, key_value, n::BIGINT AS rows FROM refs
 """
+
+_YEAR_2024_DAYS = (
+    "days AS (SELECT CAST(g AS DATE) AS d FROM unnest(generate_series(DATE '2024-01-01', DATE '2024-12-31', "
+    "INTERVAL 1 DAY)) t(g))"
+)
+
+YEARLY_DAILY_NETWORK_HEADWAY_SQL = "WITH dm AS (" + _daily_sql("('2024-01-01')").replace(
+    "days AS (SELECT CAST(d AS DATE) AS d FROM (VALUES ('2024-01-01')) v(d))", _YEAR_2024_DAYS
+) + """)
+SELECT region_id, "window", d, count(*)::BIGINT AS routes, quantile_cont(med_sec, 0.5) / 60.0 AS median_min
+FROM dm GROUP BY ALL
+"""
+
+EVENT_TRANSPORT_SUMMARY_FALLBACK_ONLY_SQL = "WITH s AS (" + EVENT_TRANSPORT_SUMMARY_SQL.replace(
+    "CASE WHEN e.m IS NOT NULL THEN 'event' WHEN f.m IS NOT NULL THEN 'fallback' END AS date_source,\n"
+    "       coalesce(e.m, f.m) AS minutes",
+    "CASE WHEN f.m IS NOT NULL THEN 'fallback' END AS date_source,\n       f.m AS minutes",
+) + ")\nSELECT * FROM s\n"
+
+HEADWAY_FUNNEL_COUNTS_SQL = "WITH " + CALLS_CTE + "," + SERVICE_DAYS_TEMPLATE.format(values="('2024-11-20')") + """,
+svc AS (
+  SELECT count_if(mode = 'bus')::BIGINT AS bus_services, count_if(mode = 'fixed')::BIGINT AS fixed_services
+  FROM service_days
+), stops AS (SELECT region_id, count(*) AS n FROM stop_regions GROUP BY region_id),
+dcalls AS (
+  SELECT c.* FROM calls c JOIN service_days sd ON sd.mode = c.mode AND sd.service_id = c.service_id
+  WHERE c.sec IS NOT NULL
+), am AS (SELECT * FROM dcalls WHERE sec % 86400 >= 25200 AND sec % 86400 < 36000),
+g AS (
+  SELECT region_id, mode, route_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, mode, route_id, stop_id ORDER BY sec) AS gap
+  FROM am
+), kept AS (SELECT * FROM g WHERE gap > 0 AND gap <= 3600),
+rm AS (SELECT region_id, mode, route_id, quantile_cont(gap, 0.5) AS med FROM kept GROUP BY ALL),
+net AS (
+  SELECT region_id, count(*) AS routes, """ + ROUND2.format(x="quantile_cont(med, 0.5) / 60.0") + """ AS med_min
+  FROM rm GROUP BY region_id
+)
+SELECT a.region_id, svc.bus_services, svc.fixed_services,
+       coalesce(stops.n, 0)::BIGINT AS stops_in_region,
+       coalesce((SELECT count(*) FROM dcalls x WHERE x.region_id = a.region_id), 0)::BIGINT AS arrivals,
+       coalesce((SELECT count(*) FROM am x WHERE x.region_id = a.region_id), 0)::BIGINT AS arrivals_in_window,
+       coalesce((SELECT count(*) FROM am x WHERE x.region_id = a.region_id), 0)::BIGINT AS gap_rows,
+       coalesce((SELECT count(*) FROM kept x WHERE x.region_id = a.region_id), 0)::BIGINT AS valid_gaps,
+       coalesce(net.routes, 0)::BIGINT AS routes_with_median, net.med_min AS network_median_min
+FROM admin_areas a CROSS JOIN svc
+LEFT JOIN stops ON stops.region_id = a.region_id
+LEFT JOIN net ON net.region_id = a.region_id
+"""

@@ -42,6 +42,9 @@ CASES = [
     (event_jobs.event_transport_summary, duckdb_sql.EVENT_TRANSPORT_SUMMARY_SQL),
     (event_jobs.event_effects, duckdb_sql.EVENT_EFFECTS_SQL),
     (report_jobs.timetable_key_audit, duckdb_sql.TIMETABLE_KEY_AUDIT_SQL),
+    (timetable_jobs.yearly_daily_network_headway, duckdb_sql.YEARLY_DAILY_NETWORK_HEADWAY_SQL),
+    (event_jobs.event_transport_summary_fallback_only, duckdb_sql.EVENT_TRANSPORT_SUMMARY_FALLBACK_ONLY_SQL),
+    (timetable_jobs.headway_funnel_counts, duckdb_sql.HEADWAY_FUNNEL_COUNTS_SQL),
 ]
 
 
