@@ -15,6 +15,7 @@ from fragility.functions.stats import capped_norm, exact_median, exact_quantiles
 from fragility.operators import calendar as cal
 from fragility.operators import headway as hw
 from fragility.operators.spatial import stop_region_assignment as _assign
+from fragility.session import checkpointed
 from fragility.sources.tables import Tables
 
 NORM_CAP_MIN = 30.0
@@ -48,7 +49,13 @@ class Timetable:
         return cal.service_days(self.t.service_calendar, self.t.calendar_dates, days)
 
     def patterns(self, days: DataFrame):
-        return hw.service_patterns(self.service_days(days).select("mode", "service_id", "d"))
+        """(pattern_dates, pattern_services), each materialised once in the checkpoint folder.
+
+        Both are small (one row per date, one per pattern and service) and
+        feed several later joins, so the calendar logic runs only once.
+        """
+        pattern_dates, pattern_services = hw.service_patterns(self.service_days(days).select("mode", "service_id", "d"))
+        return checkpointed(pattern_dates), checkpointed(pattern_services)
 
     # -- all services -------------------------------------------------------
 
