@@ -551,3 +551,42 @@ FROM admin_areas a CROSS JOIN svc
 LEFT JOIN stops ON stops.region_id = a.region_id
 LEFT JOIN net ON net.region_id = a.region_id
 """
+
+EVENT_STAGE_COUNTS_SQL = "WITH " + _EVENT_DAYS + CALLS_CTE + "," + SERVICE_DAYS_TEMPLATE.format(
+    values="('2024-01-01')"
+).replace(
+    "days AS (SELECT CAST(d AS DATE) AS d FROM (VALUES ('2024-01-01')) v(d))",
+    "days AS (SELECT DISTINCT d FROM evd)",
+) + """,
+dcalls AS (
+  SELECT c.*, sd.d FROM calls c JOIN service_days sd ON sd.mode = c.mode AND sd.service_id = c.service_id
+  WHERE c.sec IS NOT NULL
+), dw AS (
+  SELECT w.*, sd.d FROM wcalls w JOIN service_days sd ON sd.mode = w.mode AND sd.service_id = w.service_id
+), g AS (
+  SELECT region_id, "window", d, mode, route_id,
+         sec - lag(sec) OVER (PARTITION BY region_id, "window", d, mode, route_id, stop_id ORDER BY sec) AS gap
+  FROM dw
+), kept AS (SELECT * FROM g WHERE gap > 0 AND gap <= 3600),
+rm AS (SELECT DISTINCT region_id, "window", d, mode, route_id FROM kept),
+stage AS (
+  SELECT ev.event_code, ev.region_id, 'stops' AS stage, NULL AS "window", NULL::DATE AS d, count(sr.stop_id) AS n
+  FROM ev LEFT JOIN stop_regions sr ON sr.region_id = ev.region_id GROUP BY ALL
+  UNION ALL
+  SELECT evd.event_code, evd.region_id, 'service_days', NULL, NULL::DATE, count(*)
+  FROM evd JOIN service_days sd ON sd.d = evd.d GROUP BY ALL
+  UNION ALL
+  SELECT evd.event_code, evd.region_id, 'arrivals', NULL, evd.d, count(*)
+  FROM evd JOIN dcalls c ON c.region_id = evd.region_id AND c.d = evd.d GROUP BY ALL
+  UNION ALL
+  SELECT evd.event_code, evd.region_id, 'window_rows', w."window", evd.d, count(*)
+  FROM evd JOIN dw w ON w.region_id = evd.region_id AND w.d = evd.d GROUP BY ALL
+  UNION ALL
+  SELECT evd.event_code, evd.region_id, 'valid_gaps', k."window", evd.d, count(*)
+  FROM evd JOIN kept k ON k.region_id = evd.region_id AND k.d = evd.d GROUP BY ALL
+  UNION ALL
+  SELECT evd.event_code, evd.region_id, 'routes', r."window", evd.d, count(*)
+  FROM evd JOIN rm r ON r.region_id = evd.region_id AND r.d = evd.d GROUP BY ALL
+)
+SELECT event_code, region_id, stage, "window", d, n::BIGINT AS n FROM stage WHERE n > 0
+"""

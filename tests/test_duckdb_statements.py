@@ -45,6 +45,7 @@ CASES = [
     (timetable_jobs.yearly_daily_network_headway, duckdb_sql.YEARLY_DAILY_NETWORK_HEADWAY_SQL),
     (event_jobs.event_transport_summary_fallback_only, duckdb_sql.EVENT_TRANSPORT_SUMMARY_FALLBACK_ONLY_SQL),
     (timetable_jobs.headway_funnel_counts, duckdb_sql.HEADWAY_FUNNEL_COUNTS_SQL),
+    (event_jobs.event_stage_counts, duckdb_sql.EVENT_STAGE_COUNTS_SQL),
 ]
 
 
