@@ -1,4 +1,4 @@
-"""Road network jobs: major lines, network size, graph edges, betweenness and criticality."""
+"""Road network jobs: major lines, network size, graph edges, betweenness, criticality, clipping and flood exposure."""
 
 from __future__ import annotations
 
