@@ -38,6 +38,38 @@ def boundary_cells(parts: DataFrame, cell_deg: float) -> DataFrame:
     ).distinct()
 
 
+def interior_cell_status(parts: DataFrame, cells: DataFrame, cell_deg: float) -> DataFrame:
+    """``(region_id, poly_no, cell, inside)`` for cells no boundary edge touches.
+
+    Every point of such a cell shares the status of its centre. The centre's
+    status is the parity of ring crossings to its right on the centre line of
+    its cell row, so each edge is cut once per row it spans and a cell is
+    compared only with the crossings of its own row, never with every edge of
+    the polygon.
+    """
+    c = float(cell_deg)
+    edges = parts.select(
+        "region_id", "poly_no", F.explode(F.flatten(F.transform("rings", geo.ring_edges))).alias("e")
+    )
+    ay, by = F.col("e.a.lat"), F.col("e.b.lat")
+    rows = edges.select(
+        "region_id", "poly_no", "e",
+        F.explode(F.sequence(F.floor(F.least(ay, by) / c), F.floor(F.greatest(ay, by) / c))).alias("cy"),
+    )
+    yc = (F.col("cy") + 0.5) * c
+    ax, bx = F.col("e.a.lon"), F.col("e.b.lon")
+    # Half-open rule, as in the point-in-polygon test: an edge counts when its ends straddle the line.
+    crossings = rows.filter((ay > yc) != (by > yc)).select(
+        "region_id", "poly_no", "cy", ((bx - ax) * (yc - ay) / (by - ay) + ax).alias("x")
+    )
+    centres = cells.select("region_id", "poly_no", "cell", F.col("cell.cy").alias("cy"),
+                           ((F.col("cell.cx") + 0.5) * c).alias("xc"))
+    right = centres.join(crossings, ["region_id", "poly_no", "cy"], "left").groupBy(
+        "region_id", "poly_no", "cell"
+    ).agg(F.count_if(F.col("x") > F.col("xc")).alias("n"))
+    return right.select("region_id", "poly_no", "cell", (F.pmod(F.col("n"), F.lit(2)) == 1).alias("inside"))
+
+
 def points_in_regions(
     points: DataFrame,
     regions: DataFrame,
@@ -53,8 +85,8 @@ def points_in_regions(
     rows, so callers deduplicate on their own keys.
 
     A point in a cell that no boundary edge touches shares the status of the
-    cell's centre, which is tested once per (polygon, cell); only points in
-    boundary cells get their own exact test.
+    cell's centre (``interior_cell_status``); only points in boundary cells
+    get their own exact test.
     """
     parts = region_parts(regions).withColumnRenamed("part_no", "poly_no")
     pcells = parts.select(
@@ -75,13 +107,7 @@ def points_in_regions(
     )
     rings = parts.select("region_id", "poly_no", "rings")
     interior = candidates.filter(F.col("on_boundary").isNull())
-    c = float(cell_deg)
-    status = (
-        interior.select("region_id", "poly_no", "cell").distinct().join(rings, ["region_id", "poly_no"])
-        .select("region_id", "poly_no", "cell", geo.polygon_covers(
-            F.col("rings"), (F.col("cell.cx") + 0.5) * c, (F.col("cell.cy") + 0.5) * c
-        ).alias("inside"))
-    )
+    status = interior_cell_status(parts, interior.select("region_id", "poly_no", "cell").distinct(), cell_deg)
     by_cell = interior.join(status, ["region_id", "poly_no", "cell"]).filter(F.col("inside"))
     exact = candidates.filter(F.col("on_boundary").isNotNull()).join(rings, ["region_id", "poly_no"]).filter(
         geo.polygon_covers(F.col("rings"), px, py)
