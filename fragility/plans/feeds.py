@@ -96,7 +96,7 @@ def feed_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _judged(feed_text: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _screened(feed_text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(numbered lines, data records with a ``rejected`` flag) of every member."""
     numbered = fd.numbered_lines(fd.decoded_lines(feed_text))
     split = fd.split_records(fd.records(numbered, with_tail=False))
@@ -110,14 +110,14 @@ def _judged(feed_text: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def feed_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per present feed member: lines, header width, records loaded and rejected, tail lines dropped."""
-    numbered, judged = _judged(_feed_text(spark, data_dir))
+    numbered, screened = _screened(_feed_text(spark, data_dir))
     per_file = numbered.groupBy(*fd.FILE_KEYS).agg(
         F.count("*").alias("lines"), F.count_if(F.col("tail")).alias("lines_dropped")
     )
     header_width = fd.records(numbered.filter(F.col("record_no") == 1), with_tail=False).select(
         *fd.FILE_KEYS, F.size(fd.split_fields(F.col("record"), F.lit(","))).cast("int").alias("header_columns")
     )
-    loads = judged.groupBy(*fd.FILE_KEYS).agg(
+    loads = screened.groupBy(*fd.FILE_KEYS).agg(
         F.count_if(~F.col("rejected")).alias("rows_loaded"), F.count_if(F.col("rejected")).alias("rows_rejected")
     )
     out = per_file.join(header_width, fd.FILE_KEYS, "left").join(loads, fd.FILE_KEYS, "left")
@@ -141,8 +141,8 @@ def write_feed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     which is also written as ``load_report``.
     """
     feed_text = _feed_text(spark, data_dir)
-    _, judged = _judged(feed_text)
-    judged = checkpointed(judged)
+    _, screened = _screened(feed_text)
+    screened = checkpointed(screened)
     def replace_feeds(df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed").parquet(
             f"{out_dir}/{name}"
@@ -150,8 +150,8 @@ def write_feed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
     for member, (table, columns) in fd.MEMBER_TABLES.items():
         values, _ = fd.typed_fields(columns)
-        replace_feeds(judged.filter((F.col("member") == member) & ~F.col("rejected")).select("feed", *values), table)
-    replace_feeds(judged.filter(F.col("rejected")).select("feed", "member", "first_line", "last_line", "record"),
+        replace_feeds(screened.filter((F.col("member") == member) & ~F.col("rejected")).select("feed", *values), table)
+    replace_feeds(screened.filter(F.col("rejected")).select("feed", "member", "first_line", "last_line", "record"),
                   "quarantine")
     report = feed_archive_load(spark, data_dir)
     replace_feeds(report, "load_report")

@@ -259,10 +259,10 @@ def parse_member(split: DataFrame, member: str, synonyms_used: bool = True) -> t
     values, any_bad = typed_fields(columns)
     rows = split.filter(F.col("member") == member)
     too_many = F.size("fields") > F.size("header")
-    judged = rows.select("feed", "first_line", "last_line", "record", too_many.alias("too_many"), any_bad.alias("bad"),
+    screened = rows.select("feed", "first_line", "last_line", "record", too_many.alias("too_many"), any_bad.alias("bad"),
                          *values)
-    ok = judged.filter(~F.col("too_many") & ~F.col("bad")).select("feed", *[n for n, _ in columns])
-    rejected = judged.filter(F.col("too_many") | F.col("bad")).select(
+    ok = screened.filter(~F.col("too_many") & ~F.col("bad")).select("feed", *[n for n, _ in columns])
+    rejected = screened.filter(F.col("too_many") | F.col("bad")).select(
         "feed", F.lit(member).alias("member"), "first_line", "last_line", "record",
         F.when(F.col("too_many"), F.lit("too_many_fields")).otherwise(F.lit("non_integer")).alias("reason"),
     )
