@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,22 +85,20 @@ class ByteBPE:
             for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
         })
 
-    def _merge_matrix(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        """Token ids of pieces of at most ``width`` bytes."""
+    def _merge_matrix(self, pieces: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For pieces of at most ``width`` bytes: row numbers, numbers of tokens and token ids, as rows get done."""
         lengths = np.array([len(p) for p in pieces])
         tokens = np.full((len(pieces), width), -1, np.int32)
         tokens[np.arange(width) < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         ranks = self.pairs.look_up(tokens[:, :-1], tokens[:, 1:])
-        rows, out = np.arange(len(pieces)), [None] * len(pieces)
-        while len(rows):
-            best = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), int)
-            lowest = ranks[np.arange(len(rows)), best] if ranks.shape[1] else np.full(len(rows), NO_RANK)
+        rows = np.arange(len(pieces))
+        while len(rows) and ranks.shape[1]:
+            best = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(rows)), best]
             on = lowest != NO_RANK
-            for row, ids in zip(rows[~on], tokens[~on]):
-                out[row] = ids[ids >= 0]
-            rows, tokens, ranks, best, lowest = rows[on], tokens[on], ranks[on], best[on], lowest[on]
-            if not len(rows):
-                break
+            if not on.all():
+                yield rows[~on], (tokens[~on] >= 0).sum(axis=1), tokens[~on][tokens[~on] >= 0]
+                rows, tokens, ranks, best, lowest = rows[on], tokens[on], ranks[on], best[on], lowest[on]
             every = np.arange(len(rows))
             tokens[every, best] = lowest
             kept = np.arange(tokens.shape[1] - 1)
@@ -110,7 +109,8 @@ class ByteBPE:
                 near = (at >= 0) & (at < ranks.shape[1])
                 r, c = every[near], at[near]
                 ranks[r, c] = self.pairs.look_up(tokens[r, c], tokens[r, c + 1])
-        return out
+        if len(rows):
+            yield rows, (tokens >= 0).sum(axis=1), tokens[tokens >= 0]
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """Token ids of one long piece. A merged token only makes pairs of higher rank, so repeats can merge together."""
@@ -128,37 +128,39 @@ class ByteBPE:
             ranks[near] = self.pairs.look_up(tokens[near], tokens[near + 1])
         return tokens
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece."""
-        out: list = [None] * len(pieces)
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each piece's tokens start in the ids, how many there are, and the ids."""
         buckets: dict[int, list[int]] = {}
+        whole, long = [], []
         for i, piece in enumerate(pieces):
-            whole = self.ranks.get(piece)
-            if whole is not None:
-                out[i] = np.array([whole], np.int32)
+            if piece in self.ranks:
+                whole.append(i)
             elif len(piece) > LONG_PIECE:
-                out[i] = self._merge_long(piece)
+                long.append(i)
             else:
                 buckets.setdefault(len(piece) if len(piece) <= 16 else 1 << (len(piece) - 1).bit_length(), []).append(i)
+        done = [(np.array(whole, int), np.ones(len(whole), int), np.array([self.ranks[pieces[i]] for i in whole], np.int32))]
+        for i in long:
+            ids = self._merge_long(pieces[i])
+            done.append((np.array([i]), np.array([len(ids)]), ids))
         for width, members in buckets.items():
-            for i, ids in zip(members, self._merge_matrix([pieces[i] for i in members], width)):
-                out[i] = ids
-        return out
+            at = np.array(members)
+            done += [(at[rows], n, ids) for rows, n, ids in self._merge_matrix([pieces[i] for i in members], width)]
+        order, lengths, ids = (np.concatenate(x) for x in zip(*done))
+        starts, counts = np.zeros(len(pieces), int), np.zeros(len(pieces), int)
+        starts[order], counts[order] = np.cumsum(lengths) - lengths, lengths
+        return starts, counts, ids
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids one after the other, and where each text's begin, with the end."""
         split = [self.split(text) if text else [] for text in texts]
-        found = pa.array([piece for pieces in split for piece in pieces], pa.large_string()).dictionary_encode()
-        distinct = self.encode_pieces(found.dictionary.cast(pa.large_binary()).to_pylist())
+        found = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
+        starts, lengths, ids = self.encode_pieces(found.dictionary.cast(pa.large_binary()).to_pylist())
         codes = found.indices.to_numpy()
-        lengths = np.array([len(ids) for ids in distinct], np.int64)
-        starts = np.cumsum(lengths) - lengths
         each = lengths[codes]
-        ends = np.cumsum(each)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = np.concatenate([*distinct, np.zeros(0, np.int32)])[np.repeat(starts[codes] - ends + each, each) + np.arange(total)]
-        pieces_before = np.cumsum([0, *map(len, split)])
-        return ids.astype(np.int32), np.concatenate([[0], ends])[pieces_before]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        flat = ids[np.repeat(starts[codes] - ends[:-1], each) + np.arange(ends[-1])]
+        return flat, ends[np.cumsum([0, *map(len, split)])]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(self.tokens[ids])

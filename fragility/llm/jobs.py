@@ -6,14 +6,51 @@ digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.llm import exact_dedup, mixing
+from fragility.llm import byte_bpe, exact_dedup, language_id, mixing, toxicity
 from fragility.llm.storage import stored
 from fragility.sources.tables import read
 
 
+def _remainder(divisor: int) -> Column:
+    """Splits documents into folds by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's token ids and of the text decoded from them.
+
+    ``ranks_path`` defaults to the multilingual rank file in the folder that TOKENIZER_DIR names.
+    """
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.tokenize(read(spark, data_dir, "documents", ["doc_id", "text"]), ranks_path, decode=True)
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return tokens.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from four fifths of the labels."""
+    docs = read(spark, data_dir, "documents", ["doc_id", "text"])
+    model = toxicity.train(docs, read(spark, data_dir, "labels", ["doc_id", "toxic"]), _remainder(5) != 0)
+    scored = toxicity.score(docs, model, "doc_id long", ["doc_id"])
+    return scored.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of the table."""
+    docs = read(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    found = language_id.identify(docs, language_id.train(docs, _remainder(4) != 2))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays: the one with the largest id."""
     groups = exact_dedup.exact_groups(read(spark, data_dir, "documents", ["doc_id", "text"]))
