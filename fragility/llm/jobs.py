@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.llm import byte_bpe, exact_dedup, language_id, mixing, toxicity
+from fragility.llm import byte_bpe, exact_dedup, language_id, mixing, simhash, toxicity
 from fragility.llm.storage import stored
 from fragility.sources.tables import read
 
@@ -34,6 +34,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     )
 
 
+def near_duplicate_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints of four-word shingles, and groups linked at four or fewer differing bits."""
+    groups = simhash.near_duplicate_groups(read(spark, data_dir, "documents", ["doc_id", "text"]), shingle_words=4, most_bits=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from four fifths of the labels."""
     docs = read(spark, data_dir, "documents", ["doc_id", "text"])
