@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.llm import byte_bpe, exact_dedup, language_id, mixing, simhash, toxicity
+from fragility.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, simhash, toxicity, warc
 from fragility.llm.storage import stored
 from fragility.sources.tables import read
 
@@ -34,6 +34,19 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     )
 
 
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to seekable WARC bundles, and what their records say when read back."""
+    folder = warc.new_archive(spark)
+    index = warc.write_bundles(read(spark, data_dir, "pages", ["page_id", "url", "html"]), folder)
+    return warc.read_records(index, folder).drop("payload")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 or more, and the groups they form."""
+    found = embedding_dedup.near_duplicate_vectors(read(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def near_duplicate_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints of four-word shingles, and groups linked at four or fewer differing bits."""
     groups = simhash.near_duplicate_groups(read(spark, data_dir, "documents", ["doc_id", "text"]), shingle_words=4, most_bits=4)
@@ -44,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from four fifths of the labels."""
     docs = read(spark, data_dir, "documents", ["doc_id", "text"])
     model = toxicity.train(docs, read(spark, data_dir, "labels", ["doc_id", "toxic"]), _remainder(5) != 0)
-    scored = toxicity.score(docs, model, "doc_id long", ["doc_id"])
+    scored = toxicity.score(docs, model, ["doc_id"])
     return scored.select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )

@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fragility.llm.storage import stored
 from fragility.llm.text import slices, words
@@ -135,8 +136,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     return ToxicityModel(vocabulary, weights, bias)
 
 
-def score(docs: DataFrame, model: ToxicityModel, schema: str, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs`` (described by ``schema``) and ``toxicity``, from 0 to 1."""
+def score(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs``, and the toxicity of its column ``text`` from 0 to 1."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,4 +147,11 @@ def score(docs: DataFrame, model: ToxicityModel, schema: str, columns: list[str]
             g = np.bincount(at, sent.value.weights[column], batch.num_rows) + sent.value.bias
             yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(1 / (1 + np.exp(-g)))], names=[*columns, "toxicity"])
 
-    return docs.select(*columns, *{"text"}.difference(columns)).mapInArrow(run, f"{schema}, toxicity double")
+    schema = StructType([*(docs.schema[c] for c in columns), StructField("toxicity", DoubleType())])
+    return docs.select(*columns, *{"text"}.difference(columns)).mapInArrow(run, schema)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the documents that score 0.5 or more, all columns unchanged."""
+    scored = score(docs.select(F.struct("*").alias("row"), "text"), train(docs, labels, F.lit(True)), ["row"])
+    return scored.where("toxicity < 0.5").select("row.*")

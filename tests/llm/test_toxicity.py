@@ -25,7 +25,7 @@ def scores(spark, rows, labels, usable):
     docs = spark.createDataFrame(rows, DOCS)
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
     model = toxicity.train(docs, marks, usable)
-    return toxicity.score(docs, model, "doc_id long", ["doc_id"]).collect()
+    return toxicity.score(docs, model, ["doc_id"]).collect()
 
 
 def test_held_out_texts_are_told_apart(spark):
@@ -55,3 +55,11 @@ def test_risk_stays_with_the_prior():
     rows = np.flatnonzero(has)
     weights, bias = toxicity.fit_non_negative_pu(rows, np.zeros(len(rows), int), confirmed.astype(float), np.ones(4000), 1, 0.2, decay=0)
     assert 1 / (1 + np.exp(-bias - weights[0])) == pytest.approx(truth[has].mean(), abs=0.1)
+
+
+def test_toxic_documents_leave_with_all_columns_kept(spark):
+    rows, labels = corpus()
+    docs = spark.createDataFrame(rows + [(None, None, None, 5)], DOCS)
+    kept = toxicity.drop_toxic(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert kept.schema == docs.schema
+    assert 475 <= kept.count() <= 490
