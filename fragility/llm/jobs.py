@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, simhash, toxicity, warc
+from fragility.llm import byte_bpe, embedding_dedup, exact_dedup, katz, language_id, mixing, repeated_passages, simhash, toxicity, warc
 from fragility.llm.storage import stored
 from fragility.sources.tables import read
 
@@ -34,6 +34,18 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     )
 
 
+def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a backoff model learnt from four fifths of them."""
+    scores = katz.score_texts(read(spark, data_dir, "documents", ["doc_id", "text"]), _remainder(5) != 1)
+    return scores.withColumn("held_out", _remainder(5) == 1)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 or more bytes that stand elsewhere too."""
+    left = repeated_passages.remove_repeated(read(spark, data_dir, "documents", ["doc_id", "text"]))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to seekable WARC bundles, and what their records say when read back."""
     folder = warc.new_archive(spark)

@@ -26,22 +26,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.dataset as ds
 import xxhash
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragility.llm.storage import new_folder, shuffle_partitions, stored
-from fragility.llm.text import slices, words
+from fragility.llm.answers import ANSWER_TYPES, REQUEST, REQUEST_TYPES, Answers, answered, by_split, deal, record_batch, requests_by_kind, split_id
+from fragility.llm.storage import shuffle_partitions, stored
+from fragility.llm.text import words
 
 SLICE_BYTES = 12 << 20
 LEAST_PAIRS = 2
 DISCOUNTED = 5
 END = np.uint64(0x656E64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-REQUEST = "shard int, split long, kind string, keys binary, values binary"
-ANSWER = "split long, kind string, keys binary, values binary, owned binary, tallies array<long>"
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,114 +89,46 @@ def _discount(table: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts <= DISCOUNTED, table[np.minimum(counts, DISCOUNTED).astype(int)], 1.0)
 
 
-def _deal(split: int, kind: str, keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple]:
-    """Requests for sorted ``keys``, cut by their leading bits into one for each shard."""
-    bounds = [-(-(i << 64) // shards) for i in range(1, shards)]
-    cuts = [0, *np.searchsorted(keys, np.array(bounds, np.uint64)), len(keys)]
-    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if b > a:
-            yield shard, split, kind, keys[a:b].tobytes(), values[a:b].tobytes()
-
-
-def _table(rows: list[tuple], schema: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), schema.values())], names=list(schema))
-
-
-REQUEST_TYPES = {"shard": pa.int32(), "split": pa.int64(), "kind": pa.string(), "keys": pa.binary(), "values": pa.binary()}
-ANSWER_TYPES = {"split": pa.int64(), "kind": pa.string(), "keys": pa.binary(), "values": pa.binary(), "owned": pa.binary(), "tallies": pa.list_(pa.int64())}
-
-
 def _ask_counts(shards: int):
     """Each slice's distinct words and pairs with their numbers in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, batch in _by_split(batches):
+        for split, batch in by_split(batches, SLICE_BYTES):
             rows, tokens = token_hashes(batch.column("text"))
             training = batch.column("training").to_numpy(zero_copy_only=False)[rows].astype(float)
             for kind, keys in (("word", tokens), ("pair", pairs(tokens)[1])):
                 own, at = np.unique(keys, return_inverse=True)
-                asked = list(_deal(split, kind, own, np.bincount(at, training).astype(np.uint32), shards))
-                yield _table(asked, REQUEST_TYPES)
+                asked = list(deal(split, kind, own, np.bincount(at, training).astype(np.uint32), shards))
+                yield record_batch(asked, REQUEST_TYPES)
 
     return run
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in slices(batches, most_bytes=SLICE_BYTES):
-        ids = batch.column("split").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1), len(ids)]
-        for a, b in zip(cuts, cuts[1:]):
-            yield int(ids[a]), batch.slice(a, b - a)
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> dict[str, list[dict]]:
-    kinds: dict[str, list[dict]] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            kinds.setdefault(row["kind"], []).append(row)
-    return kinds
-
-
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answers every request of a shard with total counts: all words, and pairs from ``LEAST_PAIRS``."""
-    for kind, asked in _gather(batches).items():
+    for kind, asked in requests_by_kind(batches).items():
         keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in asked])
         own, first, at = np.unique(keys, return_index=True, return_inverse=True)
         totals = np.bincount(at, np.concatenate([np.frombuffer(r["values"], np.uint32) for r in asked])).astype(np.int64)
         owned = np.zeros(len(keys), bool)
         owned[first] = True
         tallies = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        yield _table([(None, kind, b"", b"", b"", [*tallies.tolist(), int(totals.sum())])], ANSWER_TYPES)
+        yield record_batch([(None, kind, b"", b"", b"", [*tallies.tolist(), int(totals.sum())])], ANSWER_TYPES)
         start = 0
         for row in asked:
             end = start + len(row["keys"]) // 8
             n = totals[at[start:end]]
             kept = n >= (LEAST_PAIRS if kind == "pair" else 1)
-            yield _table([(row["split"], kind, keys[start:end][kept].tobytes(), n[kept].tobytes(), owned[start:end][kept].tobytes(), None)], ANSWER_TYPES)
+            yield record_batch([(row["split"], kind, keys[start:end][kept].tobytes(), n[kept].tobytes(), owned[start:end][kept].tobytes(), None)], ANSWER_TYPES)
             start = end
 
 
-class Answers:
-    """What one split was told, for look-ups by key."""
-
-    def __init__(self, folder: str, split: int, value: type = np.int64):
-        store, path = fs.FileSystem.from_uri(folder)
-        self.tables = {}
-        if store.get_file_info(f"{path}/split={split}").type == fs.FileType.NotFound:
-            return
-        rows = ds.dataset(f"{path}/split={split}", filesystem=store, format="parquet").to_table(columns=["kind", "keys", "values", "owned"])
-        for kind in set(rows.column("kind").to_pylist()):
-            own = rows.filter(pc.equal(rows.column("kind"), kind))
-            keys, values, owned = (np.frombuffer(b"".join(own.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("values", value), ("owned", bool)))
-            order, at = np.unique(keys, return_index=True)
-            mine = np.zeros(len(order), bool)
-            mine[np.searchsorted(order, keys[owned])] = True
-            self.tables[kind] = order, values[at], mine
-
-    def find(self, kind: str, keys: np.ndarray, missing=0) -> np.ndarray:
-        if kind not in self.tables or not len(self.tables[kind][0]):
-            return np.full(len(keys), missing)
-        order, values, _ = self.tables[kind]
-        at = np.minimum(np.searchsorted(order, keys), len(order) - 1)
-        return np.where(order[at] == keys, values[at], missing)
-
-    def take_owned(self, kind: str, keys: np.ndarray) -> np.ndarray:
-        """Which ``keys`` this split has to account for; each is given out once."""
-        if kind not in self.tables or not len(self.tables[kind][0]):
-            return np.zeros(len(keys), bool)
-        order, _, mine = self.tables[kind]
-        at = np.minimum(np.searchsorted(order, keys), len(order) - 1)
-        taken = (order[at] == keys) & mine[at]
-        mine[at[taken]] = False
-        return taken
-
-
 def _ask_weights(folder: str, totals: Totals, shards: int):
     """For each word of a slice: what its pairs, as far as this split owns them, take of its distribution and of the words'."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told = None, None
-        for split, batch in _by_split(batches):
+        for split, batch in by_split(batches, SLICE_BYTES):
             if split != current:
                 current, told = split, Answers(folder, split)
             _, tokens = token_hashes(batch.column("text"))
@@ -212,14 +141,14 @@ def _ask_weights(folder: str, totals: Totals, shards: int):
             contexts = np.unique(tokens)
             at = np.searchsorted(contexts, before[mine])
             sums = np.stack([np.bincount(at, spent, len(contexts)), np.bincount(at, covered, len(contexts))], axis=1)
-            yield _table(list(_deal(split, "weight", contexts, sums, shards)), REQUEST_TYPES)
+            yield record_batch(list(deal(split, "weight", contexts, sums, shards)), REQUEST_TYPES)
 
     return run
 
 
 def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answers with the backoff weight of every context that has pairs of its own."""
-    for kind, asked in _gather(batches).items():
+    for kind, asked in requests_by_kind(batches).items():
         keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in asked])
         sums = np.concatenate([np.frombuffer(r["values"], np.float64).reshape(-1, 2) for r in asked])
         _, at = np.unique(keys, return_inverse=True)
@@ -228,19 +157,10 @@ def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in asked:
             end = start + len(row["keys"]) // 8
             some = spent[at[start:end]] > 0
-            yield _table([(row["split"], kind, keys[start:end][some].tobytes(), weights[at[start:end]][some].tobytes(), bytes(int(some.sum())), None)], ANSWER_TYPES)
+            yield record_batch([(row["split"], kind, keys[start:end][some].tobytes(), weights[at[start:end]][some].tobytes(), bytes(int(some.sum())), None)], ANSWER_TYPES)
             start = end
 
 
-def _answered(requests: DataFrame, shards: int, add) -> tuple[str, DataFrame]:
-    """Answers to ``requests``, as a table partitioned by split; its folder and the shards' tallies."""
-    spark = requests.sparkSession
-    folder = new_folder(spark, "answers")
-    answers = requests.repartitionById(shards, F.col("shard")).mapInArrow(add, ANSWER)
-    answers.repartition(F.col("split")).write.partitionBy("split").parquet(folder)
-    return folder if ":/" in folder else f"file://{folder}", spark.read.schema(ANSWER).parquet(folder).where("split is null")
-
-
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every text, in log10.
 
@@ -250,9 +170,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     if not docs.inputFiles():
         docs = stored(docs.select("doc_id", "text"), "texts")
     shards = shuffle_partitions(docs.sparkSession)
-    split = F.xxhash64(F.input_file_name(), F.input_file_block_start())
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(training, F.lit(False)).alias("training"), split.alias("split"))
-    counts, tallies = _answered(rows.mapInArrow(_ask_counts(shards), REQUEST), shards, _add_counts)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(training, F.lit(False)).alias("training"), split_id().alias("split"))
+    counts, tallies = answered(rows.mapInArrow(_ask_counts(shards), REQUEST), shards, _add_counts)
     summed = {kind: np.zeros(DISCOUNTED + 4) for kind in ("word", "pair")}
     for row in tallies.select("kind", F.posexplode("tallies")).groupBy("kind", "pos").agg(F.sum("col").alias("n")).collect():
         summed[row["kind"]][row["pos"]] = row["n"]
@@ -260,11 +179,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     word_discounts = discounts(summed["word"])
     kept = sum(word_discounts[r] * r * summed["word"][r] for r in range(1, DISCOUNTED + 1)) - sum(r * summed["word"][r] for r in range(1, DISCOUNTED + 1))
     totals = Totals(n, int(summed["word"][1:-1].sum()), -kept / n if n and kept < 0 else 1.0 if not n else 0.5 / n, word_discounts, discounts(summed["pair"]))
-    weights, _ = _answered(rows.mapInArrow(_ask_weights(counts, totals, shards), REQUEST), shards, _add_weights)
+    weights, _ = answered(rows.mapInArrow(_ask_weights(counts, totals, shards), REQUEST), shards, _add_weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told, backoff = None, None, None
-        for split, batch in _by_split(batches):
+        for split, batch in by_split(batches, SLICE_BYTES):
             if split != current:
                 current, told, backoff = split, Answers(counts, split), Answers(weights, split, np.float64)
             at, tokens = token_hashes(batch.column("text"))
