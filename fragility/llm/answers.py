@@ -2,19 +2,25 @@
 
 Each split of the input asks about its distinct keys. Requests are dealt to
 shards by the leading bits of the keys and answered there, where all requests
-for a key meet. Answers are written as a table partitioned by split, and the tasks that
-read the split again look up what they need. So neither texts nor whole tables of keys are
-shuffled or broadcast, and a common key costs each split one request.
+for a key meet. Answers hold values alone, in the order of the keys asked for.
+They are written as a table partitioned by split; a task that reads the split
+again works out the same keys and takes their values from there. So neither
+texts nor whole tables of keys are shuffled or broadcast, and a common key costs
+each slice of a split one request.
+
+The keys of a slice are marked by their hash. Should a split ever be cut into
+other slices when read again, the look-up stops with an error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import xxhash
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +28,10 @@ from pyspark.sql import functions as F
 from fragility.llm.storage import new_folder
 from fragility.llm.text import slices
 
-REQUEST = "shard int, split long, kind string, keys binary, values binary"
-ANSWER = "split long, kind string, keys binary, values binary, owned binary, tallies array<long>"
-REQUEST_TYPES = {"shard": pa.int32(), "split": pa.int64(), "kind": pa.string(), "keys": pa.binary(), "values": pa.binary()}
-ANSWER_TYPES = {"split": pa.int64(), "kind": pa.string(), "keys": pa.binary(), "values": pa.binary(), "owned": pa.binary(), "tallies": pa.list_(pa.int64())}
+REQUEST = "shard int, split long, mark long, kind string, keys binary, values binary"
+ANSWER = "shard int, split long, mark long, kind string, values binary, owned binary, tallies array<long>"
+REQUEST_TYPES = {"shard": pa.int32(), "split": pa.int64(), "mark": pa.int64(), "kind": pa.string(), "keys": pa.binary(), "values": pa.binary()}
+ANSWER_TYPES = {"shard": pa.int32(), "split": pa.int64(), "mark": pa.int64(), "kind": pa.string(), "values": pa.binary(), "owned": pa.binary(), "tallies": pa.list_(pa.int64())}
 
 
 def split_id() -> Column:
@@ -33,33 +39,70 @@ def split_id() -> Column:
     return F.xxhash64(F.input_file_name(), F.input_file_block_start())
 
 
-def deal(split: int, kind: str, keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple]:
-    """Requests for sorted ``keys``, cut by their leading bits into one for each shard."""
+def _mark(place: tuple[int, int], keys: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(keys.tobytes(), place[1]) - (1 << 63)
+
+
+def deal(place: tuple[int, int], kind: str, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Requests for the sorted distinct ``keys`` of a slice, cut by their leading bits into one for each shard."""
     bounds = [-(-(i << 64) // shards) for i in range(1, shards)]
-    cuts = [0, *np.searchsorted(keys, np.array(bounds, np.uint64)), len(keys)]
-    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if b > a:
-            yield shard, split, kind, keys[a:b].tobytes(), values[a:b].tobytes()
+    cuts, mark = [0, *np.searchsorted(keys, np.array(bounds, np.uint64)), len(keys)], _mark(place, keys)
+    return record_batch([
+        (shard, place[0], mark, kind, keys[a:b].tobytes(), values[a:b].tobytes()) for shard, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
+    ], REQUEST_TYPES)
 
 
 def record_batch(rows: list[tuple], schema: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), schema.values())], names=list(schema))
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, schema.values())], names=list(schema))
 
 
-def by_split(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+def by_split(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Slices of the splits, each with its split and its number within it."""
+    numbers: dict[int, int] = {}
     for batch in slices(batches, most_bytes=most_bytes):
         ids = batch.column("split").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1), len(ids)]
         for a, b in zip(cuts, cuts[1:]):
-            yield int(ids[a]), batch.slice(a, b - a)
+            split = int(ids[a])
+            numbers[split] = numbers.get(split, -1) + 1
+            yield (split, numbers[split]), batch.slice(a, b - a)
+
+
+@dataclass
+class Question:
+    """All requests of one kind that a shard got, one after the other."""
+
+    kind: str
+    rows: list[dict]
+
+    def __post_init__(self):
+        self.keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in self.rows])
+        _, first, self.at = np.unique(self.keys, return_index=True, return_inverse=True)
+        self.owned = np.zeros(len(self.keys), bool)
+        self.owned[first] = True
+
+    def totals(self, value: type, columns: int = 1) -> np.ndarray:
+        """Each distinct key's sum of the requests' values."""
+        values = np.concatenate([np.frombuffer(r["values"], value) for r in self.rows]).reshape(-1, columns)
+        return np.stack([np.bincount(self.at, column) for column in values.T], axis=1)
+
+    def answer(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Sends each request the ``values`` of its keys, and which keys it is the first to ask for."""
+        start = 0
+        for row in self.rows:
+            end = start + len(row["keys"]) // 8
+            yield record_batch([(row["shard"], row["split"], row["mark"], self.kind, values[self.at[start:end]].tobytes(), np.packbits(self.owned[start:end]).tobytes(), None)], ANSWER_TYPES)
+            start = end
 
 
-def requests_by_kind(batches: Iterator[pa.RecordBatch]) -> dict[str, list[dict]]:
+def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[Question]:
     kinds: dict[str, list[dict]] = {}
     for batch in batches:
         for row in batch.to_pylist():
             kinds.setdefault(row["kind"], []).append(row)
-    return kinds
+    while kinds:
+        yield Question(*kinds.popitem())
 
 
 def by_split_table(rows: DataFrame, name: str) -> str:
@@ -78,35 +121,23 @@ def split_rows(folder: str, split: int, columns: list[str]) -> pa.Table | None:
 
 
 class Answers:
-    """What one split was told, for look-ups by key."""
-
-    def __init__(self, folder: str, split: int, value: type = np.int64):
-        rows = split_rows(folder, split, ["kind", "keys", "values", "owned"])
-        self.tables = {}
-        for kind in set(rows.column("kind").to_pylist()) if rows else ():
-            own = rows.filter(pc.equal(rows.column("kind"), kind))
-            keys, values, owned = (np.frombuffer(b"".join(own.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("values", value), ("owned", bool)))
-            order, at = np.unique(keys, return_index=True)
-            mine = np.zeros(len(order), bool)
-            mine[np.searchsorted(order, keys[owned])] = True
-            self.tables[kind] = order, values[at], mine
-
-    def find(self, kind: str, keys: np.ndarray, missing=0) -> np.ndarray:
-        if kind not in self.tables or not len(self.tables[kind][0]):
-            return np.full(len(keys), missing)
-        order, values, _ = self.tables[kind]
-        at = np.minimum(np.searchsorted(order, keys), len(order) - 1)
-        return np.where(order[at] == keys, values[at], missing)
-
-    def take_owned(self, kind: str, keys: np.ndarray) -> np.ndarray:
-        """Which ``keys`` this split has to account for; each is given out once."""
-        if kind not in self.tables or not len(self.tables[kind][0]):
-            return np.zeros(len(keys), bool)
-        order, _, mine = self.tables[kind]
-        at = np.minimum(np.searchsorted(order, keys), len(order) - 1)
-        taken = (order[at] == keys) & mine[at]
-        mine[at[taken]] = False
-        return taken
+    """What the slices of one split were told. Values are of type ``value``."""
+
+    def __init__(self, folder: str, split: int, value: type = np.uint32):
+        rows = split_rows(folder, split, ["shard", "mark", "kind", "values", "owned"])
+        self.value, self.told = value, {}
+        for row in rows.sort_by("shard").to_pylist() if rows else ():
+            self.told.setdefault((row["kind"], row["mark"]), []).append((row["values"], row["owned"]))
+
+    def find(self, place: tuple[int, int], kind: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the sorted distinct ``keys`` of a slice: their values, and which ones this slice accounts for."""
+        told = [(np.frombuffer(values, self.value), owned) for values, owned in self.told.get((kind, _mark(place, keys)), ())]
+        if sum(len(values) for values, _ in told) != len(keys):
+            raise RuntimeError(f"split {place[0]} was cut into other slices when it was read again")
+        if not told:
+            return np.zeros(0, self.value), np.zeros(0, bool)
+        owned = [np.unpackbits(np.frombuffer(bits, np.uint8))[: len(values)].astype(bool) for values, bits in told]
+        return np.concatenate([values for values, _ in told]), np.concatenate(owned)
 
 
 def answered(requests: DataFrame, shards: int, add) -> tuple[str, DataFrame]:

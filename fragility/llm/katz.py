@@ -11,7 +11,7 @@ the input asks for the counts of its distinct words and pairs; requests are
 dealt to shards by hash, added up there, and answered in a table partitioned by
 split, from which the tasks that read the split again look up what they need.
 Two more readings follow: one adds up what each context has spent, each pair
-counted by one split alone; the last scores every token, from pair to word.
+counted by one slice alone; the last scores every token, from pair to word.
 
 Defined results for odd rows: a null text is empty and has only the end mark;
 rows count as documents of their own, whatever their id; without training text
@@ -30,11 +30,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragility.llm.answers import ANSWER_TYPES, REQUEST, REQUEST_TYPES, Answers, answered, by_split, deal, record_batch, requests_by_kind, split_id
+from fragility.llm.answers import ANSWER_TYPES, REQUEST, Answers, answered, by_split, deal, questions, record_batch, split_id
 from fragility.llm.storage import shuffle_partitions, stored
 from fragility.llm.text import words
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 LEAST_PAIRS = 2
 DISCOUNTED = 5
 END = np.uint64(0x656E64)
@@ -93,72 +93,64 @@ def _ask_counts(shards: int):
     """Each slice's distinct words and pairs with their numbers in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, batch in by_split(batches, SLICE_BYTES):
+        for place, batch in by_split(batches, SLICE_BYTES):
             rows, tokens = token_hashes(batch.column("text"))
             training = batch.column("training").to_numpy(zero_copy_only=False)[rows].astype(float)
             for kind, keys in (("word", tokens), ("pair", pairs(tokens)[1])):
                 own, at = np.unique(keys, return_inverse=True)
-                asked = list(deal(split, kind, own, np.bincount(at, training).astype(np.uint32), shards))
-                yield record_batch(asked, REQUEST_TYPES)
+                yield deal(place, kind, own, np.bincount(at, training).astype(np.uint32), shards)
 
     return run
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers every request of a shard with total counts: all words, and pairs from ``LEAST_PAIRS``."""
-    for kind, asked in requests_by_kind(batches).items():
-        keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in asked])
-        own, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        totals = np.bincount(at, np.concatenate([np.frombuffer(r["values"], np.uint32) for r in asked])).astype(np.int64)
-        owned = np.zeros(len(keys), bool)
-        owned[first] = True
+    """Answers with total counts, 0 for pairs below ``LEAST_PAIRS``, and tells how many keys have each count."""
+    for asked in questions(batches):
+        totals = asked.totals(np.uint32)[:, 0].astype(np.int64)
         tallies = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        yield record_batch([(None, kind, b"", b"", b"", [*tallies.tolist(), int(totals.sum())])], ANSWER_TYPES)
-        start = 0
-        for row in asked:
-            end = start + len(row["keys"]) // 8
-            n = totals[at[start:end]]
-            kept = n >= (LEAST_PAIRS if kind == "pair" else 1)
-            yield record_batch([(row["split"], kind, keys[start:end][kept].tobytes(), n[kept].tobytes(), owned[start:end][kept].tobytes(), None)], ANSWER_TYPES)
-            start = end
+        yield record_batch([(None, None, None, asked.kind, None, None, [*tallies.tolist(), int(totals.sum())])], ANSWER_TYPES)
+        yield from asked.answer(np.where(totals >= (LEAST_PAIRS if asked.kind == "pair" else 1), totals, 0).astype(np.uint32))
+
+
+class Slice:
+    """The tokens of one slice with what the corpus says about them."""
+
+    def __init__(self, place: tuple[int, int], texts: pa.Array, told: Answers, totals: Totals):
+        self.rows, tokens = token_hashes(texts)
+        self.before, both = pairs(tokens)
+        self.words, self.at = np.unique(tokens, return_inverse=True)
+        counts, _ = told.find(place, "word", self.words)
+        self.count = counts[self.at]
+        self.before_at = np.concatenate([np.searchsorted(self.words, [END]), self.at[:-1]])[: len(self.at)]
+        keys, self.first, at = np.unique(both, return_index=True, return_inverse=True)
+        seen, self.owned = told.find(place, "pair", keys)
+        kept = (seen * _discount(totals.pair_discounts, seen))[at]
+        self.pair = kept / np.maximum(1, counts[self.before_at])  # 0 for pairs that back off
+        self.word = totals.word_probability(self.count)
 
 
 def _ask_weights(folder: str, totals: Totals, shards: int):
-    """For each word of a slice: what its pairs, as far as this split owns them, take of its distribution and of the words'."""
+    """For each word of a slice: what its pairs, as far as this slice owns them, take of its distribution and of the words'."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told = None, None
-        for split, batch in by_split(batches, SLICE_BYTES):
-            if split != current:
-                current, told = split, Answers(folder, split)
-            _, tokens = token_hashes(batch.column("text"))
-            before, both = pairs(tokens)
-            keys, first = np.unique(both, return_index=True)
-            mine = first[told.take_owned("pair", keys)]
-            n = told.find("pair", both[mine])
-            spent = n * _discount(totals.pair_discounts, n) / np.maximum(1, told.find("word", before[mine]))
-            covered = totals.word_probability(told.find("word", tokens[mine]))
-            contexts = np.unique(tokens)
-            at = np.searchsorted(contexts, before[mine])
-            sums = np.stack([np.bincount(at, spent, len(contexts)), np.bincount(at, covered, len(contexts))], axis=1)
-            yield record_batch(list(deal(split, "weight", contexts, sums, shards)), REQUEST_TYPES)
+        for place, batch in by_split(batches, SLICE_BYTES):
+            if place[0] != current:
+                current, told = place[0], Answers(folder, place[0])
+            own = Slice(place, batch.column("text"), told, totals)
+            mine = own.first[own.owned]
+            mine = mine[own.pair[mine] > 0]
+            sums = [np.bincount(own.before_at[mine], taken[mine], len(own.words)) for taken in (own.pair, own.word)]
+            yield deal(place, "weight", own.words, np.stack(sums, axis=1), shards)
 
     return run
 
 
 def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers with the backoff weight of every context that has pairs of its own."""
-    for kind, asked in requests_by_kind(batches).items():
-        keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in asked])
-        sums = np.concatenate([np.frombuffer(r["values"], np.float64).reshape(-1, 2) for r in asked])
-        _, at = np.unique(keys, return_inverse=True)
-        spent, covered = np.bincount(at, sums[:, 0]), np.bincount(at, sums[:, 1])
-        weights, start = np.maximum(1 - spent, 1e-12) / np.maximum(1 - covered, 1e-12), 0
-        for row in asked:
-            end = start + len(row["keys"]) // 8
-            some = spent[at[start:end]] > 0
-            yield record_batch([(row["split"], kind, keys[start:end][some].tobytes(), weights[at[start:end]][some].tobytes(), bytes(int(some.sum())), None)], ANSWER_TYPES)
-            start = end
+    """Answers with the backoff weight of every context, 1 for those without pairs of their own."""
+    for asked in questions(batches):
+        spent, covered = asked.totals(np.float64, 2).T
+        yield from asked.answer(np.maximum(1 - spent, 1e-12) / np.maximum(1 - covered, 1e-12))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -183,14 +175,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told, backoff = None, None, None
-        for split, batch in by_split(batches, SLICE_BYTES):
-            if split != current:
-                current, told, backoff = split, Answers(counts, split), Answers(weights, split, np.float64)
-            at, tokens = token_hashes(batch.column("text"))
-            before, both = pairs(tokens)
-            n, seen = told.find("word", tokens), told.find("pair", both)
-            paired = seen * _discount(totals.pair_discounts, seen) / np.maximum(1, told.find("word", before))
-            p = np.where(seen > 0, paired, backoff.find("weight", before, 1.0) * totals.word_probability(n))
+        for place, batch in by_split(batches, SLICE_BYTES):
+            if place[0] != current:
+                current, told, backoff = place[0], Answers(counts, place[0]), Answers(weights, place[0], np.float64)
+            own = Slice(place, batch.column("text"), told, totals)
+            at, n = own.rows, own.count
+            weight, _ = backoff.find(place, "weight", own.words)
+            p = np.where(own.pair > 0, own.pair, weight[own.before_at] * own.word)
             base = (n + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
             size = batch.num_rows
             yield pa.RecordBatch.from_arrays([

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragility.llm.answers import ANSWER_TYPES, REQUEST, REQUEST_TYPES, Answers, answered, by_split, by_split_table, deal, record_batch, requests_by_kind, split_id, split_rows
+from fragility.llm.answers import REQUEST, Answers, answered, by_split, by_split_table, deal, questions, record_batch, split_id, split_rows
 from fragility.llm.storage import shuffle_partitions, stored
 
 WIDTH = 200
@@ -190,28 +190,19 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 def _ask(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, batch in by_split(batches, SLICE_BYTES):
+        for place, batch in by_split(batches, SLICE_BYTES):
             _, _, found, digests = text_contexts(batch.column("text"))
             for kind, keys in (("anchor", found[:, 2]), ("context", digests)):
                 own, n = np.unique(keys, return_counts=True)
-                yield record_batch(list(deal(split, kind, own, n.astype(np.uint32), shards)), REQUEST_TYPES)
+                yield deal(place, kind, own, n.astype(np.uint32), shards)
 
     return run
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total numbers of the keys that occur more than once."""
-    for kind, asked in requests_by_kind(batches).items():
-        keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in asked])
-        _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        totals = np.bincount(at, np.concatenate([np.frombuffer(r["values"], np.uint32) for r in asked])).astype(np.int64)
-        owned, start = np.zeros(len(keys), bool), 0
-        owned[first] = True
-        for row in asked:
-            end = start + len(row["keys"]) // 8
-            n = totals[at[start:end]]
-            yield record_batch([(row["split"], kind, keys[start:end][n > 1].tobytes(), n[n > 1].tobytes(), owned[start:end][n > 1].tobytes(), None)], ANSWER_TYPES)
-            start = end
+    """Answers with the keys' total numbers."""
+    for asked in questions(batches):
+        yield from asked.answer(asked.totals(np.uint32)[:, 0].astype(np.uint32))
 
 
 SPAN_TYPES = {"split": pa.int64(), "text_hash": pa.int64(), "first": pa.int64(), "last": pa.int64(), "anchor": pa.int64(), "context": pa.binary()}
@@ -223,15 +214,18 @@ def _spans(folder: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told = None, None
-        for split, batch in by_split(batches, SLICE_BYTES):
+        for place, batch in by_split(batches, SLICE_BYTES):
+            split = place[0]
             if split != current:
                 current, told = split, Answers(folder, split)
             joined, ends, found, digests = text_contexts(batch.column("text"))
-            anchors, copies = told.find("anchor", found[:, 2]), told.find("context", digests)
-            once = np.zeros(len(digests), bool)
-            distinct, first = np.unique(digests, return_index=True)
-            once[first] = told.take_owned("context", distinct)
-            compared = (anchors > copies) & ((copies == 0) | once)
+            keys, at = np.unique(found[:, 2], return_inverse=True)
+            anchors = told.find(place, "anchor", keys)[0][at]
+            keys, first, at = np.unique(digests, return_index=True, return_inverse=True)
+            copies, owned = told.find(place, "context", keys)
+            copies, once = copies[at], np.zeros(len(digests), bool)
+            once[first] = owned
+            compared = (anchors > copies) & once
             rows = np.flatnonzero((copies > 1) | compared)
             text = np.searchsorted(ends, found[rows, 0].astype(np.int64), side="right")
             begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
@@ -239,11 +233,11 @@ def _spans(folder: str):
             out = []
             for row, t in zip(rows.tolist(), text.tolist()):
                 a, b, anchor = (int(x) for x in found[row])
-                place = split, names[t], a - int(begins[t]), b - int(begins[t])
+                span = split, names[t], a - int(begins[t]), b - int(begins[t])
                 if copies[row] > 1:
-                    out.append((*place, None, None))
+                    out.append((*span, None, None))
                 if compared[row]:
-                    out.append((*place, anchor - (1 << 63), joined[a : b + WIDTH]) if not copies[row] else (None, None, None, None, anchor - (1 << 63), joined[a : b + WIDTH]))
+                    out.append((*span, anchor - (1 << 63), joined[a : b + WIDTH]) if copies[row] == 1 else (None, None, None, None, anchor - (1 << 63), joined[a : b + WIDTH]))
             if out:
                 yield record_batch(out, SPAN_TYPES)
 
@@ -304,7 +298,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told = None, None
-        for split, batch in by_split(batches, SLICE_BYTES):
+        for (split, _), batch in by_split(batches, SLICE_BYTES):
             if split != current:
                 current, told = split, Runs(folder, split)
             out = []
