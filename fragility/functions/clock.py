@@ -26,9 +26,19 @@ def is_clock(text: Column) -> Column:
     return F.coalesce(text.rlike(CLOCK_PATTERN), F.lit(False))
 
 
+# A multiple of 24: hours beyond it keep their place in the day.
+_HOUR_CYCLE = 24 * 10**9
+
+
+def _hours(text: Column) -> Column:
+    """Hours as a number that can be turned into seconds, however many digits the text has."""
+    long = F.pmod(F.right(text, F.lit(38)).try_cast("decimal(38,0)"), F.lit(_HOUR_CYCLE).cast("decimal(38,0)"))
+    return F.when(F.length(text) <= 10, text.try_cast("bigint")).otherwise(long.cast("bigint"))
+
+
 def service_seconds(text: Column) -> Column:
     """``h*3600 + m*60 + s`` for well-formed clock text, else NULL. ``07:75:00`` is accepted."""
-    h = F.split_part(text, F.lit(":"), F.lit(1)).try_cast("bigint")
+    h = _hours(F.split_part(text, F.lit(":"), F.lit(1)))
     m = F.split_part(text, F.lit(":"), F.lit(2)).try_cast("bigint")
     s = F.split_part(text, F.lit(":"), F.lit(3)).try_cast("bigint")
     return F.when(is_clock(text), h * 3600 + m * 60 + s)
@@ -45,7 +55,7 @@ def with_service_seconds(df: DataFrame, text: str, out: str = "sec") -> DataFram
     def field(i: int) -> Column:
         return F.get(F.col("_parts"), i).try_cast("bigint")
 
-    return parts.withColumn(out, F.when(F.col("_ok"), field(0) * 3600 + field(1) * 60 + field(2))).drop(
+    return parts.withColumn(out, F.when(F.col("_ok"), _hours(F.get(F.col("_parts"), 0)) * 3600 + field(1) * 60 + field(2))).drop(
         "_ok", "_parts"
     )
 

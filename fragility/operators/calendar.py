@@ -157,7 +157,7 @@ def pick_service_day(calendar: DataFrame, calendar_dates: DataFrame, weekday: in
         F.col("s").isNotNull() & F.col("e").isNotNull()
     ).agg(F.min("s").alias("lo"), F.max("e").alias("hi"))
     if year is not None:
-        span = span.select(
+        span = span.filter(F.col("lo").isNotNull()).select(
             F.greatest("lo", F.lit(_dt.date(year, 1, 1))).alias("lo"),
             F.least("hi", F.lit(_dt.date(year, 12, 31))).alias("hi"),
         )

@@ -20,18 +20,18 @@ STOP_KEYS = ["region_id", "window", "d", "mode", "route_id", "stop_id"]
 RECOVERY_CODE = "T3_RECOVERY_HEADWAY_GAP"
 
 
-def recovery_gap(observed: DataFrame, scheduled: DataFrame, event_days: DataFrame) -> DataFrame:
+def recovery_gap(observed: DataFrame, scheduled: DataFrame, event_days: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Median positive excess (minutes) of observed over scheduled median gaps per event and region.
 
     ``observed`` and ``scheduled`` are ``STOP_KEYS + [med_sec]``; ``event_days`` is
     ``(event_code, region_id, d)``. Pairs lacking either side are left out.
-    Returns ``(event_code, region_id, pairs, value_raw)``.
+    Returns ``(event_code, region_id, pairs, value_raw)``, split further by the stop keys in ``by``.
     """
     pairs = observed.select(*STOP_KEYS, F.col("med_sec").alias("obs")).join(
         scheduled.select(*STOP_KEYS, F.col("med_sec").alias("sched")), STOP_KEYS
     )
-    excess = pairs.select("region_id", "d", F.greatest(F.col("obs") - F.col("sched"), F.lit(0.0)).alias("excess"))
+    excess = pairs.select("region_id", "d", *(by or []), F.greatest(F.col("obs") - F.col("sched"), F.lit(0.0)).alias("excess"))
     during = excess.join(event_days.select("event_code", "region_id", "d"), ["region_id", "d"])
-    return during.groupBy("event_code", "region_id").agg(
+    return during.groupBy("event_code", "region_id", *(by or [])).agg(
         F.count("*").alias("pairs"), (exact_median("excess") / 60.0).alias("value_raw")
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.functions.clock import WINDOWS, windows_of
+from fragility.functions.clock import WINDOWS, windows_of, with_service_seconds
 from fragility.functions.stats import dow_sunday0, exact_median, round2
 from fragility.operators import calendar as cal
 from fragility.operators import headway as hw
@@ -194,17 +194,19 @@ def event_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recovery_headway_gap(spark: SparkSession, data_dir: str, observed_calls: DataFrame) -> DataFrame:
-    """Recovery indicator per hazard event and region from observed arrivals.
+def observed_calls(t: Tables) -> DataFrame:
+    """Recorded arrivals as ``(mode, trip_id, stop_id, d, obs_sec)``; readings without clock text are left out."""
+    seconds = with_service_seconds(t.observed_stop_times, "observed_time", "obs_sec")
+    return seconds.filter(F.col("obs_sec").isNotNull()).select("mode", "trip_id", "stop_id", F.col("service_date").alias("d"), "obs_sec")
 
-    ``observed_calls`` is ``(mode, trip_id, stop_id, d, obs_sec)``: the observed
-    arrival, in seconds of service day ``d``, of a trip at a stop. Scheduled
-    gaps use the services running on each event date (computed once per
+
+def _recovery_medians(tt: Timetable, events: DataFrame, observed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Observed and scheduled median gaps per stop on the events' dates, and those dates.
+
+    Scheduled gaps use the services running on each date (computed once per
     service pattern); observed gaps use the observed times, both per route
     and stop in each clock window, kept when 0 < gap <= 60 min.
     """
-    tt = Timetable(spark, data_dir)
-    events = hazard_events(tt.t)
     span = F.when(
         F.col("time_start") <= F.col("time_end"), F.sequence(F.col("time_start"), F.col("time_end"))
     ).otherwise(F.array().cast("array<date>"))
@@ -216,7 +218,7 @@ def recovery_headway_gap(spark: SparkSession, data_dir: str, observed_calls: Dat
     sched_calls = hw.calls_on_patterns(tt.calls(), pattern_services)
     scheduled = hw.to_dates(hw.route_medians(hw.gaps(sched_calls, sched_keys), sched_keys), pattern_dates)
 
-    obs = observed_calls.join(F.broadcast(spine.select("d")), "d").select(
+    obs = observed.join(F.broadcast(spine.select("d")), "d").select(
         "mode", "trip_id", "stop_id", "d", F.col("obs_sec").alias("sec"),
         F.explode(windows_of(F.col("obs_sec"))).alias("window"),
     )
@@ -224,9 +226,29 @@ def recovery_headway_gap(spark: SparkSession, data_dir: str, observed_calls: Dat
     obs_calls = obs.join(tt.assignment.select("region_id", "mode", "stop_id"), ["mode", "stop_id"]).join(
         trips, ["mode", "trip_id"]
     )
-    observed = hw.route_medians(hw.gaps(obs_calls, rc.STOP_KEYS), rc.STOP_KEYS)
-    out = rc.recovery_gap(observed, scheduled, days)
+    return hw.route_medians(hw.gaps(obs_calls, rc.STOP_KEYS), rc.STOP_KEYS), scheduled, days
+
+
+def recovery_headway_gap(spark: SparkSession, data_dir: str, observed: DataFrame | None = None) -> DataFrame:
+    """Recovery indicator per hazard event and region: how much longer observed gaps are than scheduled ones.
+
+    ``observed`` is shaped like ``observed_calls``, which is the default.
+    """
+    tt = Timetable(spark, data_dir)
+    events = hazard_events(tt.t)
+    found, scheduled, days = _recovery_medians(tt, events, observed_calls(tt.t) if observed is None else observed)
+    out = rc.recovery_gap(found, scheduled, days)
     return events.select("event_code", "region_id").join(out, ["event_code", "region_id"], "left").select(
         "event_code", F.col("region_id").cast("int"), F.lit(rc.RECOVERY_CODE).alias("indicator_code"),
         F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), F.col("value_raw").cast("double"),
     )
+
+
+def route_recovery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recovery gap of each route during each hazard event, with the number of compared stops and windows."""
+    tt = Timetable(spark, data_dir)
+    found, scheduled, days = _recovery_medians(tt, hazard_events(tt.t), observed_calls(tt.t))
+    out = rc.recovery_gap(found, scheduled, days, by=["mode", "route_id"])
+    return out.select(
+        "event_code", F.col("region_id").cast("int"), "mode", "route_id", F.col("pairs").cast("bigint"), F.col("value_raw").alias("gap_min")
+    )

@@ -131,7 +131,14 @@ def equal_width_histogram(values: DataFrame, by: list[str], col: str, bins: int
         F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     spine = stats.select(*by, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    b = F.least(F.floor((F.col(col) - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins))
+    near = F.floor((F.col(col) - F.col("lo")) / F.col("w")).cast("int") + 1
+    # Division can land one bin off at an edge; the reported edges decide.
+    b = F.least(
+        F.when(F.col(col) >= F.col("lo") + near * F.col("w"), near + 1)
+        .when(F.col(col) < F.col("lo") + (near - 1) * F.col("w"), near - 1)
+        .otherwise(near),
+        F.lit(bins),
+    )
     counts = (
         values.join(stats, by)
         .select(*by, b.alias("bin"))

@@ -82,6 +82,8 @@ CHUNK_LINES = 1_000_000
 
 # Private-use character standing in for a line break while splitting fields.
 _LINE_BREAK = "\ue000"
+_CARRIAGE_RETURN = "\ue001"
+_LONGEST_FIELD = 2**31 - 1
 
 
 @F.pandas_udf(T.StructType([
@@ -109,8 +111,12 @@ def split_row(text: str, delimiter: str = ",") -> list:
     """Fields of one CSV record: ``"`` quotes, ``""`` escapes a quote, empty fields are None."""
     if text is None:
         return None
-    row = next(csv.reader([text.replace("\n", _LINE_BREAK)], delimiter=delimiter), [])
-    return [f.replace(_LINE_BREAK, "\n") if f != "" else None for f in row]
+    if '"' not in text:
+        return [f or None for f in text.split(delimiter)] if text else []
+    # The reader takes line ends for ends of records, and limits the length of fields.
+    csv.field_size_limit(_LONGEST_FIELD)
+    row = next(csv.reader([text.replace("\n", _LINE_BREAK).replace("\r", _CARRIAGE_RETURN)], delimiter=delimiter), [])
+    return [f.replace(_LINE_BREAK, "\n").replace(_CARRIAGE_RETURN, "\r") or None for f in row]
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
