@@ -103,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
         "hash", "doc_id", (F.coalesce(F.col("toxic") > 0, F.lit(False)) & (place < MOST_TOXIC / n_toxic)).alias("toxic"), (place < MOST_UNLABELLED / n).alias("unlabelled")
     ).where("toxic or unlabelled")
     picked = flags.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.max("unlabelled").alias("unlabelled"), F.min("doc_id").alias("doc_id"))
-    sample = stored(rows.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic", "unlabelled"), "toxicity-sample")
+    sample = stored(rows.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic", "unlabelled"), "toxicity-sample")
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
