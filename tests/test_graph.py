@@ -74,7 +74,7 @@ def test_betweenness_equals_brute_force(spark, weighted, seed):
         for rid, es in region_edges.items() for (a, b, w) in es
     ]
     df = spark.createDataFrame(rows, EDGE_DDL)
-    got = gr.edge_betweenness(df, weight="km" if weighted else None, sources_per_batch=3).collect()
+    got = gr.edge_betweenness(df, weight="km" if weighted else None, batches=3).collect()
     for rid, es in region_edges.items():
         want = brute_force([(a, b, round(w * 1e6)) for a, b, w in es], weighted)
         for r in got:
@@ -121,20 +121,25 @@ def test_sample_size_bounds():
     assert gr.sample_size(1_000_000) == 1500
 
 
-@pytest.mark.parametrize("weighted", [False, True])
-def test_graphs_above_the_task_bound_iterate_to_the_same_scores(spark, weighted):
-    region_edges = {7: random_graph(5, 8, 11), 9: random_graph(15, 6, 7)}
-    rows = [
-        (rid, {"lon": a[0], "lat": a[1]}, {"lon": b[0], "lat": b[1]}, w)
-        for rid, es in region_edges.items() for (a, b, w) in es
-    ]
-    df = spark.createDataFrame(rows, EDGE_DDL)
-    weight = "km" if weighted else None
-    in_task = {(r.region_id, r.u, r.v): r.score for r in gr.edge_betweenness(df, weight=weight).collect()}
-    iterated = gr.edge_betweenness(df, weight=weight, max_edges=1)
-    grouped = gr.frontier_betweenness(df, gr.betweenness_sources(df), weighted, sources_per_round=4)
-    for result in (iterated, grouped):
-        got = {(r.region_id, r.u, r.v): r.score for r in result.collect()}
-        assert set(got) == set(in_task)
-        for k, v in in_task.items():
-            assert got[k] == pytest.approx(v, abs=1e-9)
+def test_critical_shares_of_a_line(spark, monkeypatch):
+    """Five nodes in a row: edge scores by length are 4, 6, 6, 4, so the 90th percentile is 6."""
+    from fragility.plans import roads
+
+    km = [1.0, 2.0, 3.0, 4.0]
+    line = [(1, {"lon": float(i), "lat": 0.0}, {"lon": i + 1.0, "lat": 0.0}, k) for i, k in enumerate(km)]
+    monkeypatch.setattr(roads, "_edges", lambda *_: spark.createDataFrame(line, EDGE_DDL))
+    by_count = roads.critical_edge_share(spark, "").first()
+    assert (by_count.edges, by_count.p90, by_count.share_pct) == (4, 6.0, 50.0)
+    for job in (roads.critical_length_share, roads.critical_length_share_sampled):  # a small graph is sampled in whole
+        by_length = job(spark, "").first()
+        assert (by_length.edges, by_length.p90) == (4, 6.0)
+        assert by_length.value_raw == pytest.approx(50.0) and by_length.value_norm == pytest.approx(0.5)
+
+
+def test_sampled_scores_are_scaled_up(spark):
+    """A star of 300 arms: every edge carries 300 pairs, and 200 of 301 sources estimate that."""
+    arms = [(1, {"lon": 0.0, "lat": 0.0}, {"lon": 1.0, "lat": float(i)}, 1.0) for i in range(300)]
+    got = gr.edge_betweenness(spark.createDataFrame(arms, EDGE_DDL), sample_seed=42)
+    assert got.count() == 300
+    mean = got.agg(F.avg("score")).first()[0]
+    assert mean == pytest.approx(300.0, rel=0.02)
