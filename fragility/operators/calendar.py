@@ -32,7 +32,9 @@ def _as_date(value) -> _dt.date:
 def date_list(spark: SparkSession, dates: Iterable) -> DataFrame:
     """Spine ``(d, dow)`` of the given dates (duplicates removed)."""
     ds = sorted({_as_date(x) for x in dates})
-    return spark.createDataFrame([(x,) for x in ds], "d date").withColumn("dow", dow_sunday0(F.col("d")))
+    # Built from literals, the spine has a size that the planner knows, so joins with it are broadcast.
+    listed = F.array(*[F.lit(x) for x in ds]).cast("array<date>")
+    return spark.range(1).select(F.explode(listed).alias("d")).withColumn("dow", dow_sunday0(F.col("d")))
 
 
 def date_range(spark: SparkSession, start, end, weekdays: Iterable[int] | None = None) -> DataFrame:

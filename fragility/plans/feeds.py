@@ -7,15 +7,16 @@ stores the typed tables, rejects and the load report.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragility.session import checkpointed
 from fragility.sources import feeds as fd
+from fragility.sources import store
 from fragility.sources.tables import Tables
 
+QUARANTINE_COLUMNS = ["feed", "member", "first_line", "last_line", "reason", "record"]
+
 # Plain decimal notation, optional exponent, optional surrounding white space.
 DECIMAL_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
@@ -82,13 +83,9 @@ def feed_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "header_columns", F.size(fd.split_fields(F.col("text"), F.col("delimiter"))).cast("int")
     )
     feeds = lines.select("feed").distinct()
-    expected = feeds.crossJoin(
-        F.broadcast(lines.sparkSession.createDataFrame([(m,) for m in fd.EXPECTED_MEMBERS], "member string"))
-    )
+    expected = feeds.withColumn("member", F.explode(F.array(*[F.lit(m) for m in fd.EXPECTED_MEMBERS])))
     out = expected.join(stats, fd.FILE_KEYS, "left").join(header.drop("text"), fd.FILE_KEYS, "left")
-    enc = F.when(F.col("lines").isNull(), F.lit(None).cast("string")).when(F.col("all_utf8"), "utf-8").when(
-        F.col("all_cp1253"), "cp1253"
-    ).otherwise("utf-8")
+    enc = F.when(F.col("lines").isNotNull(), _guessed_encoding(F.col("all_utf8"), F.col("all_cp1253")))
     return out.select(
         "feed", "member", F.col("lines").isNotNull().alias("present"), F.col("bytes").cast("bigint"),
         enc.alias("encoding"), F.col("lines").cast("bigint"), "delimiter", "header_columns",
@@ -97,15 +94,58 @@ def feed_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _screened(feed_text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(numbered lines, data records with a ``rejected`` flag) of every member."""
+    """(numbered lines, data records with the ``reason`` they are rejected for, if any) of every member."""
     numbered = fd.numbered_lines(fd.decoded_lines(feed_text))
     split = fd.split_records(fd.records(numbered, with_tail=False))
     bad = F.lit(False)
     for member, (_, columns) in fd.MEMBER_TABLES.items():
         _, any_bad = fd.typed_fields(columns)
         bad = F.when(F.col("member") == member, any_bad).otherwise(bad)
-    too_many = F.size("fields") > F.size("header")
-    return numbered, split.withColumn("rejected", too_many | bad)
+    return numbered, split.withColumn("reason", fd.rejection(bad))
+
+
+def feed_archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected records of every feed member, with the reason and the lines they span."""
+    _, screened = _screened(_feed_text(spark, data_dir))
+    return screened.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def _guessed_encoding(utf8: F.Column, cp1253: F.Column) -> F.Column:
+    return F.when(~utf8 & cp1253, "cp1253").otherwise("utf-8")
+
+
+def _suspect_and_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header lines (position 0) and data lines with an odd number of quotes, decoded as their member's encoding."""
+    raw = _feed_text(spark, data_dir)
+    members = fd.decoded_lines(raw).groupBy(*fd.FILE_KEYS).agg(
+        F.min("line_no").alias("header_line"),
+        _guessed_encoding(F.bool_and("utf8"), F.bool_and("cp1253")).alias("encoding"),
+    )
+    # Quotes are ASCII, so each byte shown as one character tells their number in any of the encodings.
+    odd = F.regexp_count(F.decode("line", "ISO-8859-1"), F.lit('"')) % 2 == 1
+    lines = raw.filter(odd | (F.col("line_no") <= 1)).join(members, fd.FILE_KEYS)
+    position = F.col("line_no") - F.col("header_line")
+    return lines.filter(odd | (position == 0)).select(
+        *fd.FILE_KEYS, "line_no", position.alias("position"), fd.decode_as("line", "encoding").alias("text")
+    )
+
+
+def feed_suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line with unbalanced quotes, its position among the member's data lines, and its text."""
+    return _suspect_and_header_lines(spark, data_dir).filter(F.col("position") > 0)
+
+
+def write_suspect_lines(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Each member's suspect lines below its header, one text file a member, as the next snapshot of ``root``."""
+    path = f"{root.rstrip('/')}/{store.next_snapshot(spark, root)}"
+    lines = checkpointed(_suspect_and_header_lines(spark, data_dir))
+    damaged = lines.filter(F.col("position") > 0).select(*fd.FILE_KEYS).distinct()
+    (
+        lines.join(damaged, fd.FILE_KEYS, "left_semi").repartition(*fd.FILE_KEYS)
+        .sortWithinPartitions(*fd.FILE_KEYS, "line_no").select(*fd.FILE_KEYS, "text")
+        .write.mode("errorifexists").partitionBy(*fd.FILE_KEYS).text(path)
+    )
+    return path
 
 
 def feed_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +158,7 @@ def feed_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
         *fd.FILE_KEYS, F.size(fd.split_fields(F.col("record"), F.lit(","))).cast("int").alias("header_columns")
     )
     loads = screened.groupBy(*fd.FILE_KEYS).agg(
-        F.count_if(~F.col("rejected")).alias("rows_loaded"), F.count_if(F.col("rejected")).alias("rows_rejected")
+        F.count_if(F.col("reason").isNull()).alias("rows_loaded"), F.count("reason").alias("rows_rejected")
     )
     out = per_file.join(header_width, fd.FILE_KEYS, "left").join(loads, fd.FILE_KEYS, "left")
     zero = F.lit(0).cast("bigint")
@@ -133,39 +173,55 @@ def feed_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Load every member of every feed in ``data_dir``'s feed_text into typed tables below ``out_dir``.
 
-    One Parquet table per member (``stop_times``, ``stops``, ...), partitioned
-    by ``feed``; only the partitions of the feeds being loaded are replaced
-    (dynamic partition overwrite), so other feeds stay and a rerun or a
-    restart leaves no repeated rows. Rejected records go to ``quarantine``
-    with feed, member, first line number and reason. Returns the load report,
-    which is also written as ``load_report``.
+    One table per known member (``stop_times``, ``stops``, ...), records of
+    other members in ``other_records``, rejected ones in ``quarantine``. Every
+    load writes a snapshot of its own and ``load_report`` last. Readers take
+    each feed from its newest load with a finished report, so a load replaces
+    all that its feeds held before, other feeds stay, and a load that stopped
+    half-way does not count. Returns the load report.
     """
-    feed_text = _feed_text(spark, data_dir)
-    _, screened = _screened(feed_text)
+    _, screened = _screened(_feed_text(spark, data_dir))
     screened = checkpointed(screened)
-    def replace_feeds(df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed").parquet(
-            f"{out_dir}/{name}"
-        )
+    good = screened.filter(F.col("reason").isNull())
+    tables = {
+        table: good.filter(F.col("member") == member).select("feed", *fd.typed_fields(columns)[0])
+        for member, (table, columns) in fd.MEMBER_TABLES.items()
+    }
+    tables["other_records"] = good.filter(~F.col("member").isin(list(fd.MEMBER_TABLES))).select(
+        "feed", "member", "first_line", "last_line", "record"
+    )
+    tables["quarantine"] = screened.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    tables["load_report"] = feed_archive_load(spark, data_dir)
+    snapshot = store.next_snapshot(spark, *[f"{out_dir}/{name}" for name in tables])
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").partitionBy("feed").parquet(f"{out_dir}/{name}/{snapshot}")
+    return spark.read.schema(tables["load_report"].schema).parquet(f"{out_dir}/load_report/{snapshot}")
 
-    for member, (table, columns) in fd.MEMBER_TABLES.items():
-        values, _ = fd.typed_fields(columns)
-        replace_feeds(screened.filter((F.col("member") == member) & ~F.col("rejected")).select("feed", *values), table)
-    replace_feeds(screened.filter(F.col("rejected")).select("feed", "member", "first_line", "last_line", "record"),
-                  "quarantine")
-    report = feed_archive_load(spark, data_dir)
-    replace_feeds(report, "load_report")
-    return report
+
+def _stored_rows(spark: SparkSession, out_dir: str, table: str, ddl: str) -> DataFrame:
+    """Rows of a feed table from each feed's newest finished load."""
+    finished = [int(name.split("=")[1]) for name in store.finished_snapshots(spark, f"{out_dir}/load_report")]
+    if not finished:
+        return spark.createDataFrame([], ddl)
+
+    def read(name: str, columns: str) -> DataFrame:
+        rows = spark.read.schema(f"{columns}, snapshot int").parquet(f"{out_dir}/{name}")
+        return rows.filter(F.col("snapshot").isin(finished))
+
+    newest = read("load_report", "feed string").groupBy("feed").agg(F.max("snapshot").alias("snapshot"))
+    return read(table, ddl).join(newest, ["feed", "snapshot"], "left_semi").drop("snapshot")
 
 
 def read_feed_table(spark: SparkSession, out_dir: str, member: str) -> DataFrame:
     """A stored member table with its declared types; empty but typed when nothing was stored."""
-    table, _ = fd.MEMBER_TABLES[member]
-    empty = fd.empty_table(spark, member)
-    path = f"{out_dir}/{table}"
-    if path.startswith("/") and not os.path.exists(path):
-        return empty
-    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+    table, columns = fd.MEMBER_TABLES[member]
+    return _stored_rows(spark, out_dir, table, ", ".join(["feed string"] + [f"{n} {t}" for n, t in columns]))
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored rejected records of each feed's newest load."""
+    ddl = "feed string, member string, first_line long, last_line long, reason string, record string"
+    return _stored_rows(spark, out_dir, "quarantine", ddl)
 
 
 def feed_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:

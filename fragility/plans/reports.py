@@ -11,6 +11,7 @@ from fragility.functions.stats import exact_median, exact_quantiles, round2
 from fragility.operators import headway as hw
 from fragility.operators import calendar as cal
 from fragility.plans.timetable import Timetable, _dates, stop_headway_medians
+from fragility.sources import store
 from fragility.sources.tables import Tables
 
 KEYS = ["region_id", "window", "mode", "route_id"]
@@ -175,6 +176,29 @@ def route_headway_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
     )
 
 
+def write_route_reports(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
+    """The three route listings as ordered CSV files with headers, each the next snapshot of a folder below ``root``."""
+    order = ["region_id", "window", "mode"]
+    reports = {
+        "route_medians": (route_median_report, "med_minutes"),
+        "typical_route_medians": (typical_route_median_report, "med_minutes"),
+        "route_deltas": (route_delta_comparison, "delta_min"),
+    }
+    return {
+        name: store.write_ordered_csv(report(spark, data_dir), f"{root}/{name}", [*order, F.desc(value), "route_id"])
+        for name, (report, value) in reports.items()
+    }
+
+
+def write_stop_map(spark: SparkSession, data_dir: str, root: str, date: str = cal.SINGLE_WEEKDAY) -> tuple[str, str]:
+    """The stop layer as a table and each region's GeoJSON document as a text file, as snapshots below ``root``."""
+    documents = f"{root}/geojson/{store.next_snapshot(spark, f'{root}/geojson')}"
+    stop_headway_geojson(spark, data_dir, date).select("region_id", "geojson").write.mode("errorifexists").partitionBy(
+        "region_id"
+    ).text(documents)
+    return store.write_snapshot(stop_point_layer(spark, data_dir, date), f"{root}/stop_points"), documents
+
+
 def stop_point_layer(spark: SparkSession, data_dir: str, date: str = cal.SINGLE_WEEKDAY) -> DataFrame:
     """``(region_id, stop_id, mode, med_min, point)``: one-date stop medians with stop coordinates."""
     med = stop_headway_medians(spark, data_dir, date)

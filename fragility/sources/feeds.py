@@ -73,10 +73,17 @@ MEMBER_TABLES = {
     "calendar_dates.txt": ("calendar_dates", [
         ("service_id", "string"), ("date", "string"), ("exception_type", "bigint"),
     ]),
+    "shapes.txt": ("shapes", [
+        ("shape_id", "string"), ("shape_pt_lat", "double"), ("shape_pt_lon", "double"),
+        ("shape_pt_sequence", "bigint"), ("shape_dist_traveled", "double"),
+    ]),
 }
 
 FILE_KEYS = ["feed", "member"]
 
+# An integer field: optional sign and ASCII digits, nothing around them.
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+
 # Lines per chunk of the two-level running count; a chunk is one window partition.
 CHUNK_LINES = 1_000_000
 
@@ -119,6 +126,12 @@ def split_row(text: str, delimiter: str = ",") -> list:
     return [f.replace(_LINE_BREAK, "\n").replace(_CARRIAGE_RETURN, "\r") or None for f in row]
 
 
+@F.pandas_udf(T.StringType())
+def decode_as(lines: pd.Series, encoding: pd.Series) -> pd.Series:
+    """Bytes as text in the given encoding, undecodable bytes dropped, less one trailing carriage return."""
+    return pd.Series([b.decode(e, "ignore").removesuffix("\r") for b, e in zip(lines, encoding)], dtype=object)
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def split_fields(text: pd.Series, delimiter: pd.Series) -> pd.Series:
     """Vectorised ``split_row`` over a column of records and a column of delimiters."""
@@ -245,7 +258,7 @@ def typed_fields(columns: list[tuple[str, str]]):
         if typ == "string":
             values.append(raw.alias(name))
         else:
-            v = raw.try_cast(typ)
+            v = raw.try_cast(typ) if typ != "bigint" else F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(typ))
             values.append(v.alias(name))
             if typ == "bigint":
                 bad.append(raw.isNotNull() & v.isNull())
@@ -255,6 +268,11 @@ def typed_fields(columns: list[tuple[str, str]]):
     return values, any_bad
 
 
+def rejection(any_bad: Column) -> Column:
+    """Why a record of ``split_records`` is set aside, or NULL: too many fields, else a bad integer."""
+    return F.when(F.size("fields") > F.size("header"), "too_many_fields").when(any_bad, "bad_integer")
+
+
 def parse_member(split: DataFrame, member: str, synonyms_used: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed rows ``(feed, <columns>)`` and rejects of one member, from ``split_records`` output.
 
@@ -264,13 +282,10 @@ def parse_member(split: DataFrame, member: str, synonyms_used: bool = True) -> t
     _, columns = MEMBER_TABLES[member]
     values, any_bad = typed_fields(columns)
     rows = split.filter(F.col("member") == member)
-    too_many = F.size("fields") > F.size("header")
-    screened = rows.select("feed", "first_line", "last_line", "record", too_many.alias("too_many"), any_bad.alias("bad"),
-                         *values)
-    ok = screened.filter(~F.col("too_many") & ~F.col("bad")).select("feed", *[n for n, _ in columns])
-    rejected = screened.filter(F.col("too_many") | F.col("bad")).select(
-        "feed", F.lit(member).alias("member"), "first_line", "last_line", "record",
-        F.when(F.col("too_many"), F.lit("too_many_fields")).otherwise(F.lit("non_integer")).alias("reason"),
+    screened = rows.select("feed", "member", "first_line", "last_line", "record", rejection(any_bad).alias("reason"), *values)
+    ok = screened.filter(F.col("reason").isNull()).select("feed", *[n for n, _ in columns])
+    rejected = screened.filter(F.col("reason").isNotNull()).select(
+        "feed", "member", "first_line", "last_line", "reason", "record"
     )
     return ok, rejected
 

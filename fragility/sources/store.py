@@ -47,6 +47,14 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("members", T.IntegerType()),
 ])
 
+IMPACT_KEYS = ["event_code", "region_id"]
+IMPACT_SCHEMA = T.StructType([
+    T.StructField("event_code", T.StringType()),
+    T.StructField("region_id", T.IntegerType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 _PREFIX = "snapshot="
 
 
@@ -56,6 +64,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whichever file system it names."""
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def finished_snapshots(spark: SparkSession, root: str) -> list[str]:
     """Names of the snapshots of ``root`` whose write finished, oldest first."""
     fs, p, jvm = _fs(spark, root)
@@ -90,18 +104,29 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{done[-1]}")
 
 
-def write_snapshot(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next snapshot of ``root`` and return its path.
+def next_snapshot(spark: SparkSession, *roots: str) -> str:
+    """Name of the next snapshot folder of all ``roots``.
 
     The number is above every snapshot folder present, finished or not, so an
     unfinished folder left by a stopped job is never written into or read.
     """
-    nums = _all_snapshot_numbers(df.sparkSession, root)
-    path = f"{root.rstrip('/')}/{_PREFIX}{(max(nums) + 1 if nums else 1):06d}"
+    return f"{_PREFIX}{max((n for root in roots for n in _all_snapshot_numbers(spark, root)), default=0) + 1:06d}"
+
+
+def write_snapshot(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next snapshot of ``root`` and return its path."""
+    path = f"{root.rstrip('/')}/{next_snapshot(df.sparkSession, root)}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def replace_metrics(existing: DataFrame, incoming: DataFrame, keys: list[str], owned: list[str]) -> DataFrame:
+    """``incoming`` in place of the ``owned`` metrics of the ``keys`` it covers; all other rows stay."""
+    covered = incoming.select(*keys).distinct().withColumn("_covered", F.lit(True))
+    kept = existing.join(covered, keys, "left").filter(F.col("_covered").isNull() | ~F.col("metric").isin(owned))
+    return kept.select(*existing.columns).unionByName(incoming.select(*existing.columns))
+
+
 def upsert(existing: DataFrame, incoming: DataFrame, keys: list[str], update_cols: list[str]) -> DataFrame:
     """Keyed merge: new keys are inserted; on a match only ``update_cols`` take the incoming values.
 
@@ -139,11 +164,16 @@ def upsert_snapshot(spark: SparkSession, root: str, incoming: DataFrame, schema:
     return write_snapshot(upsert(current, rows, keys, update_cols), root)
 
 
-def write_ordered_csv(df: DataFrame, path: str, order: list) -> None:
-    """One ordered CSV file with a header; quotes are escaped by doubling and spaces kept."""
+def write_ordered_csv(df: DataFrame, root: str, order: list) -> str:
+    """One ordered CSV file with a header as the next snapshot of ``root``; returns the snapshot's path.
+
+    Quotes are escaped by doubling and spaces kept.
+    """
+    path = f"{root.rstrip('/')}/{next_snapshot(df.sparkSession, root)}"
     (
-        df.orderBy(*order).coalesce(1).write.mode("overwrite")
+        df.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists")
         .option("header", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return path

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fragility.plans.feeds import stop_times_rows
 from fragility.sources import feeds as fd
+from fragility.sources import store
 from fragility.streaming.sources import parquet_stream, run_folder
 
 FEED_TEXT_SCHEMA = T.StructType([
@@ -83,11 +84,9 @@ def start_stop_times_stream(spark: SparkSession, source: str, out_dir: str, max_
 def current_stop_times(spark: SparkSession, out_dir: str) -> DataFrame:
     """Typed stop_times rows of every complete feed loaded so far."""
     empty = fd.empty_table(spark, MEMBER)
-    try:
-        stored = spark.read.schema(empty.schema).parquet(f"{out_dir}/stop_times")
-    except Exception:
+    if not store.exists(spark, f"{out_dir}/stop_times"):
         return empty
-    return stored.select(*empty.columns)
+    return spark.read.schema(empty.schema).parquet(f"{out_dir}/stop_times").select(*empty.columns)
 
 
 def feed_text_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:

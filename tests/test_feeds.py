@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import glob
 import os
 from collections import defaultdict
 
@@ -234,14 +235,60 @@ def test_member_profile(spark, any_dir):
         assert (r.odd_quote_lines, r.first_odd_line) == (len(odd), min(odd) if odd else None)
 
 
-def test_written_tables_replace_only_loaded_feeds(spark, odd_dir, scratch_dir):
-    out = os.path.join(scratch_dir, "feeds")
-    feed_jobs.write_feed_tables(spark, odd_dir, out)
-    first = rows(feed_jobs.read_feed_table(spark, out, "stop_times.txt"))
-    feed_jobs.write_feed_tables(spark, odd_dir, out)
-    assert rows(feed_jobs.read_feed_table(spark, out, "stop_times.txt")) == first
-    assert rows(feed_jobs.feed_stop_times_load(spark, odd_dir)) == first
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert quarantine.count() == 2
-    empty = feed_jobs.read_feed_table(spark, out, "routes.txt")
-    assert empty.count() == 0 and "route_type" in empty.columns
+def _feed_folder(spark, root, members: dict) -> str:
+    """A data folder whose feed_text holds the given invented members: {(feed, member): lines}."""
+    data = [(f, m, no, line.encode()) for (f, m), lines in members.items() for no, line in enumerate(lines, 1)]
+    spark.createDataFrame(data, "feed string, member string, line_no long, line binary").write.parquet(f"{root}/feed_text.parquet")
+    return root
+
+
+def test_a_reload_replaces_all_of_its_feeds_and_no_others(spark, scratch_dir):
+    first = _feed_folder(spark, f"{scratch_dir}/first", {
+        ("a", "routes.txt"): ["route_id,route_type", "007,3", "8,tram"],
+        ("a", "shapes.txt"): ["shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence", "s,1.5,2.5,1"],
+        ("b", "routes.txt"): ["route_id,route_type", "9,3", "9,3,3"],
+        ("b", "notes.txt"): ["note", "kept as it is"],
+    })
+    out = f"{scratch_dir}/out"
+    assert feed_jobs.read_feed_table(spark, out, "routes.txt").count() == 0
+    report = rows(feed_jobs.write_feed_tables(spark, first, out))
+    assert len(report) == 4
+
+    def stored(member):
+        return sorted((r.feed, r[1]) for r in feed_jobs.read_feed_table(spark, out, member).collect())
+
+    def rejected():
+        return sorted((r.feed, r.first_line, r.reason) for r in feed_jobs.read_quarantine(spark, out).collect())
+
+    assert stored("routes.txt") == [("a", "007"), ("b", "9")] and stored("shapes.txt") == [("a", "s")]
+    assert rejected() == [("a", 3, "bad_integer"), ("b", 3, "too_many_fields")]
+    assert spark.read.parquet(f"{out}/other_records").first().record == "kept as it is"
+
+    corrected = _feed_folder(spark, f"{scratch_dir}/second", {("a", "stops.txt"): ["stop_id", "1"]})
+    for _ in range(2):
+        feed_jobs.write_feed_tables(spark, corrected, out)
+        assert stored("routes.txt") == [("b", "9")] and stored("shapes.txt") == [] and stored("stops.txt") == [("a", "1")]
+        assert rejected() == [("b", 3, "too_many_fields")]
+
+
+def test_quarantine_and_suspect_lines_agree_with_the_reports(spark, any_dir):
+    report = {(r.feed, r.member): r for r in feed_jobs.feed_archive_load(spark, any_dir).collect()}
+    bad = feed_jobs.feed_archive_quarantine(spark, any_dir).groupBy("feed", "member").count().collect()
+    assert {(r.feed, r.member): r["count"] for r in bad} == {k: r.rows_rejected for k, r in report.items() if r.rows_rejected}
+    suspects = feed_jobs.feed_suspect_lines(spark, any_dir).collect()
+    by_member = {}
+    for r in suspects:
+        assert r.text.count('"') % 2 == 1
+        by_member.setdefault((r.feed, r.member), []).append(r.position)
+    for r in feed_jobs.feed_member_profile(spark, any_dir).filter("present").collect():
+        found = by_member.get((r.feed, r.member), [])
+        assert (len(found), min(found, default=None)) == (r.odd_quote_lines, r.first_odd_line)
+
+
+def test_suspect_lines_are_written_below_their_header(spark, scratch_dir):
+    data = _feed_folder(spark, f"{scratch_dir}/in", {
+        ("a", "stops.txt"): ["stop_id,stop_name", '1,"open', "2,fine", '3,again"'], ("a", "trips.txt"): ["trip_id", "1"],
+    })
+    path = feed_jobs.write_suspect_lines(spark, data, f"{scratch_dir}/suspects")
+    written = [p for p in glob.glob(f"{path}/*/*/*.txt")]
+    assert len(written) == 1 and open(written[0]).read().splitlines() == ["stop_id,stop_name", '1,"open', '3,again"']

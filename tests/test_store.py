@@ -86,9 +86,10 @@ def test_indicator_store_rerun_keeps_rows(spark, mid_dir, scratch_dir):
 
 def test_minmax_spans_zero_to_one(spark, mid_dir):
     got = ind.minmax_indicator_normalization(spark, mid_dir)
-    for code, lo, hi in got.groupBy("indicator_code").agg(F.min("value_minmax"), F.max("value_minmax")).collect():
-        if lo is not None:
-            assert lo == 0.0 and hi in (0.0, 1.0) or hi == 1.0
+    spans = got.groupBy("indicator_code").agg(F.min("value_minmax"), F.max("value_minmax"), F.countDistinct("value_raw")).collect()
+    assert len(spans) == len(ind.INDICATOR_CODES)
+    for _, lo, hi, different in spans:
+        assert (lo, hi) == ((0.0, 1.0) if different > 1 else (None, None))
 
 
 def test_criticality_store_fails_for_region_without_graph(spark, mid_dir, scratch_dir):
