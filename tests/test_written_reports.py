@@ -32,7 +32,7 @@ def test_hot_periods_end_at_cool_and_missing_days(spark):
 def test_heat_impacts_replace_only_their_own_metrics(spark, mid_dir, scratch_dir):
     computed = climate.heat_event_impacts(spark, mid_dir)
     event = computed.first()
-    old = [
+    old = [  # figures made up for the test
         (event.event_code, event.region_id, "days_tmax_ge_37c", 1.0), (event.event_code, event.region_id, "deaths", 2.0),
         ("OTHER", 1, "tmax_mean_c", 3.0),
     ]
