@@ -122,6 +122,13 @@ def calls_on_patterns(base_calls: DataFrame, pattern_services: DataFrame) -> Dat
     return base_calls.join(pattern_services, ["mode", "service_id"])
 
 
+def calls_on_patterns_and_all(base_calls: DataFrame, pattern_services: DataFrame) -> DataFrame:
+    """Calls once per pattern of their service, and once more with a NULL pattern that stands for all services."""
+    listed = pattern_services.groupBy("mode", "service_id").agg(F.collect_set("pattern").alias("patterns"))
+    patterns = F.concat(F.array(F.lit(None).cast("long")), F.coalesce("patterns", F.array().cast("array<long>")))
+    return base_calls.join(listed, ["mode", "service_id"], "left").withColumn("pattern", F.explode(patterns)).drop("patterns")
+
+
 def to_dates(per_pattern: DataFrame, pattern_dates: DataFrame) -> DataFrame:
     """Fan results keyed by ``pattern`` out to the pattern's dates (``d``)."""
     return per_pattern.join(F.broadcast(pattern_dates), "pattern").drop("pattern")

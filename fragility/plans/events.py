@@ -2,15 +2,14 @@
 
 For each hazard event and clock window: the all-services network headway and
 the typical-weekday headway over the event's Tuesday-Thursday dates, falling
-back per window to fixed dates when the event dates give nothing. All events
-and the fallback dates are computed in one pass: daily route medians are
-computed once over the union of all their dates (per service pattern), and each
-event picks its own dates from that result with an equi-join.
+back per window to fixed dates when the event dates give nothing. One pass over
+the calls gives the network medians of all services and of every service
+pattern on any of the dates; each event picks its own from them by an equi-join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragility.functions.clock import WINDOWS, windows_of, with_service_seconds
@@ -18,7 +17,9 @@ from fragility.functions.stats import dow_sunday0, exact_median, round2
 from fragility.operators import calendar as cal
 from fragility.operators import headway as hw
 from fragility.operators import recovery as rc
-from fragility.plans.timetable import Timetable, day_medians
+from fragility.plans import climate
+from fragility.plans.timetable import Timetable
+from fragility.sources import store
 from fragility.sources.tables import Tables
 
 EVENT_WEEKDAYS = (2, 3, 4)  # Tuesday, Wednesday, Thursday (Sunday = 0)
@@ -42,58 +43,53 @@ def event_dates(events: DataFrame, weekdays=EVENT_WEEKDAYS) -> DataFrame:
     )
 
 
-def _spine(spark: SparkSession, ev_dates: DataFrame, fallback) -> DataFrame:
-    fb = cal.date_list(spark, fallback).select("d")
-    return ev_dates.select("d").unionByName(fb).distinct().withColumn("dow", dow_sunday0(F.col("d")))
+def _network_medians(tt: Timetable, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(region_id, window, pattern, med_sec)`` in one pass over the calls, and the patterns' dates.
 
-
-def _all_services_minutes(tt: Timetable) -> DataFrame:
-    return tt.route_medians().groupBy("region_id", "window").agg(
-        round2(exact_median("med_sec") / 60.0).alias("all_min")
-    )
+    The NULL pattern holds the medians over all services.
+    """
+    pattern_dates, pattern_services = tt.patterns(days)
+    keys = ["region_id", "window", "pattern", "mode", "route_id"]
+    routes = hw.route_medians(hw.gaps(hw.calls_on_patterns_and_all(tt.calls(), pattern_services), keys + ["stop_id"]), keys)
+    return routes.groupBy("region_id", "window", "pattern").agg(exact_median("med_sec").alias("med_sec")), pattern_dates
 
 
 def _summary(spark: SparkSession, data_dir: str, fallback, use_event_dates: bool) -> DataFrame:
     tt = Timetable(spark, data_dir)
     events = hazard_events(tt.t)
-    ev_dates = event_dates(events)
-    spine = _spine(spark, ev_dates, fallback) if use_event_dates else cal.date_list(spark, fallback)
-    per_day = day_medians(tt.daily_route_medians(spine), ["region_id", "window", "d"])
-
-    fb_days = cal.date_list(spark, fallback).select("d")
-    fallback_min = per_day.join(F.broadcast(fb_days), "d").groupBy("region_id", "window").agg(
-        round2(exact_median("day_med_sec") / 60.0).alias("fallback_min")
+    fixed = cal.date_list(spark, fallback)
+    listed = F.array(*[F.lit(str(d)).cast("date") for d in sorted(set(fallback))])
+    asked = events.select("event_code", "region_id", F.explode(listed).alias("d"), F.lit("fallback").alias("dates"))
+    days = fixed
+    if use_event_dates:
+        own = event_dates(events)
+        asked = asked.unionByName(own.withColumn("dates", F.lit("event")))
+        days = fixed.select("d").unionByName(own.select("d")).distinct().withColumn("dow", dow_sunday0(F.col("d")))
+    medians, pattern_dates = _network_medians(tt, days)
+    asked = asked.join(F.broadcast(pattern_dates), "d").select("event_code", "region_id", "dates", "pattern").unionByName(
+        events.select("event_code", "region_id", F.lit("all").alias("dates"), F.lit(None).cast("long").alias("pattern"))
     )
-    rows = events.select("event_code", "region_id", F.explode(F.array(*[F.lit(w) for w in WINDOW_NAMES])).alias("window"))
-    rows = rows.join(_all_services_minutes(tt), ["region_id", "window"], "left").join(
-        fallback_min, ["region_id", "window"], "left"
+    found = medians.withColumnsRenamed({"region_id": "in_region", "pattern": "on_pattern"})
+    per_event = asked.join(
+        found, (F.col("region_id") == F.col("in_region")) & F.col("pattern").eqNullSafe(F.col("on_pattern"))
+    ).groupBy("event_code", "region_id", "window").agg(*[
+        round2(exact_median(F.when(F.col("dates") == dates, F.col("med_sec"))) / 60.0).alias(f"{dates}_min")
+        for dates in ("all", "fallback", "event")
+    ])
+    rows = events.select("event_code", "region_id", F.explode(F.array(*[F.lit(w) for w in WINDOW_NAMES])).alias("window")).join(
+        per_event, ["event_code", "region_id", "window"], "left"
     )
-    if use_event_dates:
-        event_min = ev_dates.join(per_day, ["region_id", "d"]).groupBy("event_code", "region_id", "window").agg(
-            round2(exact_median("day_med_sec") / 60.0).alias("event_min")
-        )
-        rows = rows.join(event_min, ["event_code", "region_id", "window"], "left")
-    else:
-        rows = rows.withColumn("event_min", F.lit(None).cast("double"))
-
-    weekday_min = F.coalesce("event_min", "fallback_min")
-    source = (
-        F.when(F.col("event_min").isNotNull(), F.lit("event"))
-        .when(F.col("fallback_min").isNotNull(), F.lit("fallback"))
-    )
-    t3_all = rows.select(
-        "event_code", "region_id", "window", F.lit("T3_all").alias("variant"),
-        F.lit("all_services").alias("date_source"), F.col("all_min").alias("minutes"),
-    )
-    t3w = rows.select(
-        "event_code", "region_id", "window", F.lit("T3W_MULTI").alias("variant"),
-        source.alias("date_source"), weekday_min.alias("minutes"),
-    )
-    out = t3_all.unionByName(t3w)
-    return out.select(
-        "event_code", F.col("region_id").cast("int"), "window", "variant", "date_source",
-        F.col("minutes").cast("double"),
+
+    dates_used = F.when(F.col("event_min").isNotNull(), "event").when(F.col("fallback_min").isNotNull(), "fallback")
+
+    def variant(name: str, date_source: Column, minutes: Column) -> Column:
+        return F.struct(F.lit(name).alias("variant"), date_source.alias("date_source"), minutes.cast("double").alias("minutes"))
+
+    both = F.array(
+        variant("T3_all", F.lit("all_services"), F.col("all_min")),
+        variant("T3W_MULTI", dates_used, F.coalesce("event_min", "fallback_min")),
     )
+    return rows.select("event_code", F.col("region_id").cast("int").alias("region_id"), "window", F.inline(both))
 
 
 def event_transport_summary(spark: SparkSession, data_dir: str, fallback=None) -> DataFrame:
@@ -102,6 +98,12 @@ def event_transport_summary(spark: SparkSession, data_dir: str, fallback=None) -
     return out.orderBy("event_code", "region_id", "window", "variant")
 
 
+def write_event_transport_summary(spark: SparkSession, data_dir: str, root: str, fallback=None) -> str:
+    """The event summary as one ordered CSV file with a header, the next snapshot of ``root``."""
+    order = ["event_code", "region_id", "window", "variant"]
+    return store.write_ordered_csv(event_transport_summary(spark, data_dir, fallback), root, order)
+
+
 def event_transport_summary_fallback_only(spark: SparkSession, data_dir: str, fallback=None) -> DataFrame:
     """As the event summary, with typical-weekday values always from the fallback dates."""
     out = _summary(spark, data_dir, fallback or cal.TYPICAL_WEEKDAYS, use_event_dates=False)
@@ -252,3 +254,38 @@ def route_recovery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "event_code", F.col("region_id").cast("int"), "mode", "route_id", F.col("pairs").cast("bigint"), F.col("value_raw").alias("gap_min")
     )
+
+
+REPORT_ORDER = ["time_start", "event_code", "region_name"]
+
+
+def hazard_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hazard event with its region's name and what was measured during it, for publication.
+
+    Heat, headway on the event's own weekdays and the recovery gap are NULL
+    where nothing was measured; such events keep their row.
+    """
+    t = Tables(spark, data_dir)
+    keys = ["event_code", "region_id"]
+    events = t.hazard_windows.dropDuplicates(keys).withColumn("region_id", F.col("region_id").cast("int"))
+    names = t.admin_areas.select(F.col("region_id").cast("int").alias("region_id"), "region_name")
+    heat = climate.heat_event_impacts(spark, data_dir).groupBy(*keys).agg(*[
+        F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in ("tmax_mean_c", "tmax_area_max_c")
+    ])
+    on_own_dates = event_transport_summary(spark, data_dir).filter((F.col("variant") == "T3W_MULTI") & (F.col("date_source") == "event"))
+    headway = on_own_dates.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("window") == window, F.col("minutes"))).alias(f"{window.lower()}_headway_min") for window in WINDOW_NAMES
+    ])
+    recovery = recovery_headway_gap(spark, data_dir).select(*keys, F.col("value_raw").alias("recovery_gap_min"), F.col("pairs").alias("recovery_pairs"))
+    rows = events.join(names, "region_id", "left")
+    for measured in (heat, headway, recovery):
+        rows = rows.join(measured, keys, "left")
+    return rows.select(
+        *keys, "region_name", "hazard", "time_start", "time_end", "description", "tmax_mean_c", "tmax_area_max_c",
+        "am_headway_min", "pm_headway_min", "recovery_gap_min", F.coalesce("recovery_pairs", F.lit(0)).cast("bigint").alias("recovery_pairs"),
+    ).orderBy(*REPORT_ORDER)
+
+
+def write_hazard_event_report(spark: SparkSession, data_dir: str, root: str) -> str:
+    """The event listing as one ordered CSV file with a header, the next snapshot of ``root``."""
+    return store.write_ordered_csv(hazard_event_report(spark, data_dir), root, REPORT_ORDER)

@@ -7,8 +7,11 @@ import datetime as dt
 import glob
 import json
 
-from fragility.plans import climate, indicators, reports
+import pytest
+
+from fragility.plans import climate, events, indicators, reports
 from fragility.sources import store
+from fragility.sources.tables import Tables
 from tests.helpers import rows
 
 
@@ -73,3 +76,43 @@ def test_indicator_report_names_dates_and_units(spark, small_dir, scratch_dir):
     assert [(r["region_name"], r["indicator_code"]) for r in got] == sorted((r["region_name"], r["indicator_code"]) for r in got)
     typical = next(r for r in got if r["indicator_code"].startswith("T3W_MULTI"))
     assert typical["unit"] == "minutes" and "2024-11-19, 2024-11-20" in typical["source"]
+
+
+def test_event_report_keeps_unmeasured_events_and_joins_each_measure(spark, small_dir, scratch_dir):
+    head, *lines = _csv_rows(events.write_hazard_event_report(spark, small_dir, scratch_dir))
+    got = {(r["event_code"], int(r["region_id"])): r for r in (dict(zip(head, line)) for line in lines)}
+    hazards = events.hazard_events(Tables(spark, small_dir)).collect()
+    assert len(lines) == len(got) == len(hazards)
+    assert [line[head.index("time_start")] for line in lines] == sorted(str(r.time_start) for r in hazards)
+
+    want = {key: {} for key in got}
+    for r in climate.heat_event_impacts(spark, small_dir).collect():
+        if r.metric in ("tmax_mean_c", "tmax_area_max_c"):
+            want[r.event_code, r.region_id][r.metric] = r.value
+    for r in events.event_transport_summary(spark, small_dir).collect():
+        if r.variant == "T3W_MULTI" and r.date_source == "event":
+            want[r.event_code, r.region_id][f"{r.window.lower()}_headway_min"] = r.minutes
+    for r in events.recovery_headway_gap(spark, small_dir).collect():
+        want[r.event_code, r.region_id] |= {"recovery_gap_min": r.value_raw, "recovery_pairs": r.pairs}
+    measures = ["tmax_mean_c", "tmax_area_max_c", "am_headway_min", "pm_headway_min", "recovery_gap_min", "recovery_pairs"]
+    for key, row in got.items():
+        assert [float(row[m]) if row[m] else None for m in measures] == [want[key].get(m) for m in measures]
+
+
+def test_event_summary_is_written_in_order(spark, small_dir, scratch_dir):
+    _, *lines = _csv_rows(events.write_event_transport_summary(spark, small_dir, scratch_dir))
+    assert [line[:4] for line in lines] == sorted([line[:4] for line in lines]) and lines
+
+
+def test_index_scores_are_named_labelled_and_ordered(spark, small_dir):
+    got = indicators.index_score_report(spark, small_dir).collect()
+    label = {"TRANSPORT": "official", "TRANSPORT_T3W": "weekday", "TRANSPORT_T3W_MULTI": "typical_weekday"}
+    assert all(r.scenario == label[r.system_code] for r in got)
+    names = {r.region_id: r.region_name for r in Tables(spark, small_dir).admin_areas.collect()}
+    assert [(r.region_name, r.system_code) for r in got] == sorted((name, code) for name in names.values() for code in label)
+    assert all(r.region_name == names[r.region_id] for r in got)
+    values = {(r.region_id, r.indicator_code): r.value_norm for r in indicators.transport_indicators(spark, small_dir).collect()}
+    headway = {system: code for system, code, _ in indicators.INDEX_SYSTEMS}
+    for r in got:
+        members = [values[r.region_id, code] for code in (*indicators.SHARED_MEMBERS, headway[r.system_code])]
+        assert r.index_value == (None if None in members else pytest.approx(sum(members) / 3))
