@@ -72,31 +72,28 @@ def _crosses_ray(e: Column, px: Column, py: Column) -> Column:
     return straddles & (px < x_at)
 
 
-def ring_on_boundary(ring: Column, px: Column, py: Column) -> Column:
-    return F.exists(ring_edges(ring), lambda e: _on_segment(e, px, py))
-
-
-def ring_interior(ring: Column, px: Column, py: Column) -> Column:
-    """Even-odd test: True when (px, py) is inside the ring (boundary undecided)."""
-    crossings = F.aggregate(
-        ring_edges(ring),
-        F.lit(0),
-        lambda acc, e: acc + F.when(_crosses_ray(e, px, py), 1).otherwise(0),
-    )
-    return F.pmod(crossings, F.lit(2)) == 1
+def _crosses_upright(e: Column, px: Column, py: Column) -> Column:
+    """Edge crosses the vertical ray from (px, py) towards +y (half-open rule)."""
+    ax, ay, bx, by = e["a"]["lon"], e["a"]["lat"], e["b"]["lon"], e["b"]["lat"]
+    straddles = (ax > px) != (bx > px)
+    y_at = (by - ay) * (px - ax) / F.when(bx != ax, bx - ax) + ay
+    return straddles & (py < y_at)
 
 
-def polygon_covers(rings: Column, px: Column, py: Column) -> Column:
-    """Point in polygon, boundary inclusive: in the outer ring, not strictly inside a hole."""
-    outer = F.get(rings, 0)
-    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
-    in_outer = ring_on_boundary(outer, px, py) | ring_interior(outer, px, py)
-    in_hole = F.exists(holes, lambda h: ring_interior(h, px, py) & ~ring_on_boundary(h, px, py))
-    return F.coalesce(in_outer & ~in_hole, F.lit(False))
+def covered_near(edges: Column, inside: Column, rx: Column, ry: Column, px: Column, py: Column) -> Column:
+    """Whether a polygon covers (px, py), boundary included, from its edges near by alone.
 
+    ``inside`` tells the side of a place (rx, ry) off the boundary. The way from
+    there runs along the point's latitude, then along the place's meridian;
+    every edge that it crosses changes sides. ``edges`` must hold all that it can meet.
+    """
+    def changes(e: Column) -> Column:
+        level = _crosses_ray(e, px, py) != _crosses_ray(e, rx, py)
+        upright = _crosses_upright(e, rx, py) != _crosses_upright(e, rx, ry)
+        return F.coalesce(level, F.lit(False)) != F.coalesce(upright, F.lit(False))
 
-def multipolygon_covers(polygons: Column, px: Column, py: Column) -> Column:
-    return F.exists(polygons, lambda rings: polygon_covers(rings, px, py))
+    odd = F.pmod(F.size(F.filter(edges, changes)), F.lit(2)) == 1
+    return F.exists(edges, lambda e: _on_segment(e, px, py)) | (inside != odd)
 
 
 def _radii(lat_deg: Column) -> tuple[Column, Column]:
@@ -136,19 +133,6 @@ def metres_per_degree(lat_deg: float) -> tuple[float, float]:
     return n * math.cos(math.radians(lat_deg)) * math.pi / 180, m * math.pi / 180
 
 
-def multipolygon_parts(regions_df, geom_col: str = "geom"):
-    """One row per polygon of each multipolygon, with its outer-ring bounding box."""
-    parts = regions_df.select("*", F.posexplode(geom_col).alias("part_no", "rings")).drop(geom_col)
-    outer = F.get(F.col("rings"), 0)
-    return parts.select(
-        "*",
-        F.array_min(F.transform(outer, lambda p: p["lon"])).alias("min_lon"),
-        F.array_max(F.transform(outer, lambda p: p["lon"])).alias("max_lon"),
-        F.array_min(F.transform(outer, lambda p: p["lat"])).alias("min_lat"),
-        F.array_max(F.transform(outer, lambda p: p["lat"])).alias("max_lat"),
-    )
-
-
 def grid_cells(min_lon: Column, max_lon: Column, min_lat: Column, max_lat: Column, cell_deg: float) -> Column:
     """All grid cells ``struct(cx, cy)`` of size ``cell_deg`` touched by a bounding box."""
     c = F.lit(float(cell_deg))

@@ -1,73 +1,69 @@
 """Spatial joins of points to regions, and region extents.
 
 Spark has no spatial index, and a bare geometric predicate in a join
-condition becomes a nested loop. Points and polygon parts are therefore
-matched on grid cells (an equi-join Spark can hash or broadcast), and only
-the candidate pairs get the exact point-in-polygon test.
+condition becomes a nested loop. Regions are therefore cut into grid cells,
+each with the boundary edges that pass through it, and points meet them by an
+equi-join on the cell. A point is tested against its own cell's edges alone,
+however detailed the rest of the boundary is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragility.functions import geo
 
 DEFAULT_CELL_DEG = 0.02
+# Where in a cell, as a share of its width, its side is taken: off the places where round coordinates fall.
+REFERENCE = 0.41421356
 
 
-def region_parts(regions: DataFrame) -> DataFrame:
-    """``(region_id, part_no, rings, min_lon, max_lon, min_lat, max_lat)`` per polygon."""
-    return geo.multipolygon_parts(regions.select("region_id", "geom"))
+def region_cells(regions: DataFrame, cell_deg: float) -> DataFrame:
+    """``(region_id, poly_no, cx, cy, inside, edges)`` for every grid cell that a region's polygons reach.
 
-
-def boundary_cells(parts: DataFrame, cell_deg: float) -> DataFrame:
-    """``(region_id, poly_no, cell)`` for every grid cell a ring edge's bounding box touches.
-
-    A cell not listed for a polygon holds no piece of its boundary, so all of
-    that cell lies on one side of the boundary.
-    """
-    edges = parts.select(
-        "region_id", "poly_no", F.explode(F.flatten(F.transform("rings", geo.ring_edges))).alias("e")
-    )
-    a, b = F.col("e.a"), F.col("e.b")
-    x0, x1 = F.least(a["lon"], b["lon"]), F.greatest(a["lon"], b["lon"])
-    y0, y1 = F.least(a["lat"], b["lat"]), F.greatest(a["lat"], b["lat"])
-    return edges.select(
-        "region_id", "poly_no", F.explode(geo.grid_cells(x0, x1, y0, y1, cell_deg)).alias("cell")
-    ).distinct()
-
-
-def interior_cell_status(parts: DataFrame, cells: DataFrame, cell_deg: float) -> DataFrame:
-    """``(region_id, poly_no, cell, inside)`` for cells no boundary edge touches.
-
-    Every point of such a cell shares the status of its centre. The centre's
-    status is the parity of ring crossings to its right on the centre line of
-    its cell row, so each edge is cut once per row it spans and a cell is
-    compared only with the crossings of its own row, never with every edge of
-    the polygon.
+    ``edges`` are the ring edges that pass through the cell, NULL where none
+    does and the whole cell lies inside. ``inside`` is the side of the cell's
+    ``reference`` place: the parity of ring crossings to its right, from one list of
+    crossings per polygon and cell row.
     """
     c = float(cell_deg)
-    edges = parts.select(
-        "region_id", "poly_no", F.explode(F.flatten(F.transform("rings", geo.ring_edges))).alias("e")
+    rings = regions.select("region_id", F.posexplode("geom").alias("poly_no", "rings"))
+    edges = rings.select("region_id", "poly_no", F.explode(F.flatten(F.transform("rings", geo.ring_edges))).alias("e"))
+    ax, ay, bx, by = F.col("e.a.lon"), F.col("e.a.lat"), F.col("e.b.lon"), F.col("e.b.lat")
+    south, north = F.least(ay, by), F.greatest(ay, by)
+    in_rows = edges.select("region_id", "poly_no", "e", F.explode(F.sequence(F.floor(south / c), F.floor(north / c))).alias("cy"))
+
+    def lon_at(lat: Column) -> Column:
+        return (bx - ax) * (lat - ay) / F.when(by != ay, by - ay) + ax
+
+    # The part of the edge within the row, a little wider for rounding.
+    enters, leaves = lon_at(F.greatest(south, F.col("cy") * c)), lon_at(F.least(north, (F.col("cy") + 1) * c))
+    west = F.when(ay == by, F.least(ax, bx)).otherwise(F.least(enters, leaves)) - c * 1e-9
+    east = F.when(ay == by, F.greatest(ax, bx)).otherwise(F.greatest(enters, leaves)) + c * 1e-9
+    keys = ["region_id", "poly_no", "cx", "cy"]
+    touched = in_rows.select(
+        "region_id", "poly_no", F.explode(F.sequence(F.floor(west / c), F.floor(east / c))).alias("cx"), "cy", "e"
+    ).groupBy(*keys).agg(F.collect_list("e").alias("edges"))
+
+    row_lat = (F.col("cy") + REFERENCE) * c
+    crossings = in_rows.filter((ay > row_lat) != (by > row_lat)).groupBy("region_id", "poly_no", "cy").agg(
+        F.collect_list(lon_at(row_lat)).alias("xs")
     )
-    ay, by = F.col("e.a.lat"), F.col("e.b.lat")
-    rows = edges.select(
-        "region_id", "poly_no", "e",
-        F.explode(F.sequence(F.floor(F.least(ay, by) / c), F.floor(F.greatest(ay, by) / c))).alias("cy"),
+    between = F.sequence(F.floor(F.array_min("xs") / c), F.floor(F.array_max("xs") / c))
+    sides = crossings.select("region_id", "poly_no", "cy", "xs", F.explode(between).alias("cx")).select(
+        *keys, (F.pmod(F.size(F.filter("xs", lambda x: x > (F.col("cx") + REFERENCE) * c)), F.lit(2)) == 1).alias("inside")
     )
-    yc = (F.col("cy") + 0.5) * c
-    ax, bx = F.col("e.a.lon"), F.col("e.b.lon")
-    # Half-open rule, as in the point-in-polygon test: an edge counts when its ends straddle the line.
-    crossings = rows.filter((ay > yc) != (by > yc)).select(
-        "region_id", "poly_no", "cy", ((bx - ax) * (yc - ay) / (by - ay) + ax).alias("x")
+    reached = sides.join(touched, keys, "full").withColumn("inside", F.coalesce("inside", F.lit(False)))
+    return reached.filter(F.col("inside") | F.col("edges").isNotNull())
+
+
+def covered(px: Column, py: Column, cell_deg: float) -> Column:
+    """Whether the polygon of a joined row of ``region_cells`` covers a point of its cell."""
+    rx, ry = ((F.col(i) + REFERENCE) * float(cell_deg) for i in ("cx", "cy"))
+    return F.when(F.col("edges").isNull(), F.col("inside")).otherwise(
+        geo.covered_near(F.col("edges"), F.col("inside"), rx, ry, px, py)
     )
-    centres = cells.select("region_id", "poly_no", "cell", F.col("cell.cy").alias("cy"),
-                           ((F.col("cell.cx") + 0.5) * c).alias("xc"))
-    right = centres.join(crossings, ["region_id", "poly_no", "cy"], "left").groupBy(
-        "region_id", "poly_no", "cell"
-    ).agg(F.count_if(F.col("x") > F.col("xc")).alias("n"))
-    return right.select("region_id", "poly_no", "cell", (F.pmod(F.col("n"), F.lit(2)) == 1).alias("inside"))
 
 
 def points_in_regions(
@@ -83,36 +79,12 @@ def points_in_regions(
     do not. Each point lies in one grid cell, so a (point, polygon) pair is
     met at most once; a point inside two polygons of one region yields two
     rows, so callers deduplicate on their own keys.
-
-    A point in a cell that no boundary edge touches shares the status of the
-    cell's centre (``interior_cell_status``); only points in boundary cells
-    get their own exact test.
     """
-    parts = region_parts(regions).withColumnRenamed("part_no", "poly_no")
-    pcells = parts.select(
-        "region_id", "poly_no", "min_lon", "max_lon", "min_lat", "max_lat",
-        F.explode(
-            geo.grid_cells(F.col("min_lon"), F.col("max_lon"), F.col("min_lat"), F.col("max_lat"), cell_deg)
-        ).alias("cell"),
-    )
-    pts = points.filter(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumn(
-        "cell", geo.cell_of(F.col(lon), F.col(lat), cell_deg)
-    )
     px, py = F.col(lon), F.col(lat)
-    cols = points.columns
-    candidates = pts.join(pcells, "cell").filter(
-        px.between(F.col("min_lon"), F.col("max_lon")) & py.between(F.col("min_lat"), F.col("max_lat"))
-    ).join(
-        boundary_cells(parts, cell_deg).withColumn("on_boundary", F.lit(True)), ["region_id", "poly_no", "cell"], "left"
-    )
-    rings = parts.select("region_id", "poly_no", "rings")
-    interior = candidates.filter(F.col("on_boundary").isNull())
-    status = interior_cell_status(parts, interior.select("region_id", "poly_no", "cell").distinct(), cell_deg)
-    by_cell = interior.join(status, ["region_id", "poly_no", "cell"]).filter(F.col("inside"))
-    exact = candidates.filter(F.col("on_boundary").isNotNull()).join(rings, ["region_id", "poly_no"]).filter(
-        geo.polygon_covers(F.col("rings"), px, py)
-    )
-    return by_cell.select(*cols, "region_id").unionByName(exact.select(*cols, "region_id"))
+    here = geo.cell_of(px, py, cell_deg)
+    placed = points.withColumns({"point_cx": here["cx"], "point_cy": here["cy"]}).filter(px.isNotNull() & py.isNotNull())
+    met = placed.join(region_cells(regions, cell_deg), (F.col("point_cx") == F.col("cx")) & (F.col("point_cy") == F.col("cy")))
+    return met.filter(covered(px, py, cell_deg)).select(*points.columns, "region_id")
 
 
 def stop_region_assignment(stops: DataFrame, regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
