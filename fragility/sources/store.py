@@ -155,6 +155,17 @@ def insert_missing(existing: DataFrame, incoming: DataFrame, keys: list[str]) ->
     return existing.unionByName(new.select(*existing.columns))
 
 
+def append_checked(existing: DataFrame, incoming: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``existing`` with the rows of ``incoming`` that have a ``value``; ``ValueError`` when a key would then occur twice."""
+    new = incoming.filter(F.col(value).isNotNull()).select(*existing.columns)
+    taken = new.select(*keys).join(existing.select(*keys), keys, "left_semi")
+    repeated = new.groupBy(*keys).count().filter("count > 1").select(*keys)
+    clashes = taken.unionByName(repeated).limit(5).collect()
+    if clashes:
+        raise ValueError(f"keys present already, nothing to append: {[tuple(r) for r in clashes]}")
+    return existing.unionByName(new)
+
+
 def upsert_snapshot(spark: SparkSession, root: str, incoming: DataFrame, schema: T.StructType, keys: list[str],
                     update_cols: list[str]) -> str:
     """Merge ``incoming`` into the newest snapshot of ``root`` and write the result as the next one."""

@@ -292,3 +292,20 @@ def test_suspect_lines_are_written_below_their_header(spark, scratch_dir):
     path = feed_jobs.write_suspect_lines(spark, data, f"{scratch_dir}/suspects")
     written = [p for p in glob.glob(f"{path}/*/*/*.txt")]
     assert len(written) == 1 and open(written[0]).read().splitlines() == ["stop_id,stop_name", '1,"open', '3,again"']
+
+
+def test_parse_report_tells_what_each_policy_reads(spark, scratch_dir):
+    data = _feed_folder(spark, f"{scratch_dir}/in", {
+        ("a", "stops.txt"): ["id,name", "1,x", "2,y"],
+        ("a", "trips.txt"): ["id,name", '1,"a,b"', "2,y,z"],
+        ("b", "stops.txt"): ["id,name", "1,x", '2,"open'],
+    })
+    got = {(r.feed, r.member): r for r in feed_jobs.feed_parse_report(spark, data).collect()}
+
+    def policies(feed, member):
+        r = got[feed, member]
+        return (r.strict_ok, r.strict_rows), (r.skip_bad_ok, r.skip_bad_rows), (r.no_quoting_ok, r.no_quoting_rows)
+
+    assert policies("a", "stops.txt") == ((True, 2), (True, 2), (True, 2))
+    assert policies("a", "trips.txt") == ((False, None), (True, 1), (False, None))
+    assert policies("b", "stops.txt") == ((False, None), (False, None), (True, 2))

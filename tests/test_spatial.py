@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fragility.operators import exposure as ex
 from fragility.operators.spatial import points_in_regions
+from fragility.sources.regions import read_regions
 from tests.test_exposure import covered
 
 REGION = "region_id int, geom array<array<array<struct<lon:double,lat:double>>>>"
@@ -68,3 +70,16 @@ def test_clipped_lengths_match_pieces_between_all_crossings(spark):
         for region, polygons in regions.items():
             want = covered(x, np.full(n, ay), polygons).sum() / n * (bx - ax)
             assert abs(got.get((i, region), 0.0) - want) < 20 * (bx - ax) / n
+
+
+def test_regions_are_read_from_geojson(spark, scratch_dir):
+    def feature(code, kind, coordinates):
+        return {"type": "Feature", "properties": {"iso_code": code, "level": 2}, "geometry": {"type": kind, "coordinates": coordinates}}
+
+    square = [[[23, 38], [24, 38.5], [24, 39], [23, 38]]]
+    places = [feature("A", "Polygon", square), feature("B", "MultiPolygon", [square, square]), feature("C", "Point", [1, 2])]
+    with open(f"{scratch_dir}/regions.geojson", "w") as f:
+        json.dump({"type": "FeatureCollection", "features": [*places, {"type": "Feature", "properties": None, "geometry": None}]}, f, indent=1)
+    got = {r.iso_code: [[[(p.lon, p.lat) for p in ring] for ring in rings] for rings in r.geom] for r in read_regions(spark, scratch_dir).collect()}
+    want = [[tuple(map(float, p)) for p in square[0]]]
+    assert got == {"A": [want], "B": [want, want]}

@@ -102,3 +102,14 @@ def test_criticality_store_fails_for_region_without_graph(spark, mid_dir, scratc
     with pytest.raises(ValueError):
         ind.store_critical_length_share(spark, mid_dir, root, regions=sorted(all_regions))
     assert len(store.finished_snapshots(spark, os.path.join(root, "indicator_value"))) == 1
+
+
+def test_append_takes_values_only_and_refuses_known_keys(spark):
+    def frame(*rows_):
+        return spark.createDataFrame(rows_, "region int, code string, v double")
+
+    old = frame((1, "a", 1.0))
+    assert rows(store.append_checked(old, frame((2, "a", 2.0), (1, "a", None)), ["region", "code"], "v")) == [(1, "a", 1.0), (2, "a", 2.0)]
+    for clash in (frame((1, "a", 3.0)), frame((2, "a", 2.0), (2, "a", 4.0))):
+        with pytest.raises(ValueError, match="present already"):
+            store.append_checked(old, clash, ["region", "code"], "v")
