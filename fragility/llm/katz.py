@@ -1,6 +1,6 @@
 """Text scores from a Katz backoff model of word pairs over the whole corpus.
 
-A word pair seen r >= 2 times after its first word's n occurrences has the
+A word pair seen r times after its first word's n occurrences has the
 probability d r / n, with Good-Turing discounts d; any other pair backs off to
 the second word's own probability times a weight that makes the first word's
 distribution sum to exactly 1. Single words are discounted alike, and what that
@@ -35,7 +35,6 @@ from fragility.llm.storage import shuffle_partitions, stored
 from fragility.llm.text import words
 
 SLICE_BYTES = 6 << 20
-LEAST_PAIRS = 2
 DISCOUNTED = 5
 END = np.uint64(0x656E64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -104,12 +103,12 @@ def _ask_counts(shards: int):
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers with total counts, 0 for pairs below ``LEAST_PAIRS``, and tells how many keys have each count."""
+    """Answers with total counts, and tells how many keys have each count."""
     for asked in questions(batches):
         totals = asked.totals(np.uint32)[:, 0].astype(np.int64)
         tallies = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
         yield record_batch([(None, None, None, asked.kind, None, None, [*tallies.tolist(), int(totals.sum())])], ANSWER_TYPES)
-        yield from asked.answer(np.where(totals >= (LEAST_PAIRS if asked.kind == "pair" else 1), totals, 0).astype(np.uint32))
+        yield from asked.answer(totals.astype(np.uint32))
 
 
 class Slice:

@@ -35,7 +35,7 @@ def slow_scores(texts, training):
     cut = lambda d, c: d[c] if c <= 5 else 1.0
     single = {w: c * cut(d_word, c) / n for w, c in words.items()}
     unknown = 1 - sum(single.values())
-    kept = {p: c * cut(d_pair, c) / words[p[0]] for p, c in pairs.items() if c >= 2}
+    kept = {p: c * cut(d_pair, c) / words[p[0]] for p, c in pairs.items()}
     weight = {}
     for w in words:
         own = {b: p for (a, b), p in kept.items() if a == w}
@@ -64,6 +64,12 @@ def test_scores_equal_a_model_in_dictionaries(spark, scratch_dir):
             assert row[1:] == pytest.approx(right, rel=1e-9)
 
 
+def test_pairs_seen_once_have_their_own_probability(spark):
+    docs = spark.createDataFrame([(0, "a b", "", 0), (1, "a b", "", 0)], DOCS)
+    found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert found[1] == pytest.approx(3 * log10(0.5))  # half of each single count goes to unseen pairs
+
+
 def test_no_training_text_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "", 0), (None, None, "", 0)], DOCS)
     assert {r.n_known for r in score_texts(docs, F.lit(False)).collect()} == {0}
