@@ -3,14 +3,15 @@
 A word pair seen r times after its first word's n occurrences has the
 probability d r / n, with Good-Turing discounts d; any other pair backs off to
 the second word's own probability times a weight that makes the first word's
-distribution sum to exactly 1. Single words are discounted alike, and what that
-frees is the probability of the one unknown word.
+distribution sum to exactly 1. Where all pairs of a word are too common for a
+discount, one more occurrence is added to n, and other words share it. Single
+words are treated alike, and what is left is the probability of the one unknown word.
 
 Counts never pass through one task, and texts are never shuffled. Each split of
 the input asks for the counts of its distinct words and pairs; requests are
 dealt to shards by hash, added up there, and answered in a table partitioned by
 split, from which the tasks that read the split again look up what they need.
-Two more readings follow: one adds up what each context has spent, each pair
+Two more readings follow: one adds up what each context leaves, each pair
 counted by one slice alone; the last scores every token, from pair to word.
 
 Defined results for odd rows: a null text is empty and has only the end mark;
@@ -38,6 +39,8 @@ SLICE_BYTES = 6 << 20
 DISCOUNTED = 5
 END = np.uint64(0x656E64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# What a context leaves to other words, in occurrences for each unit of their own probability, and the occurrences added to it.
+LEFT = np.dtype([("left", np.float64), ("added", np.uint8)])
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,23 +74,29 @@ def discounts(tallies: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Totals:
-    """Numbers of training tokens and distinct words, and the discounts of words and pairs."""
+    """Numbers of training tokens and distinct words, what the unknown word gets, and the discounts of words and pairs."""
 
     tokens: int
     words: int
-    unknown: float
+    left: float
+    added: int
     word_discounts: np.ndarray
     pair_discounts: np.ndarray
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        known = counts * _discount(self.word_discounts, counts) / max(1, self.tokens)
-        return np.where(counts > 0, known, self.unknown)
+        return np.where(counts > 0, counts * _discount(self.word_discounts, counts), self.left) / (self.tokens + self.added)
 
 
 def _discount(table: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts <= DISCOUNTED, table[np.minimum(counts, DISCOUNTED).astype(int)], 1.0)
 
 
+def room(freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Occurrences left to the unseen, given those that discounts free, and how many of them had to be added."""
+    added = freed <= 0
+    return np.where(added, 1.0, freed), added
+
+
 def _ask_counts(shards: int):
     """Each slice's distinct words and pairs with their numbers in training texts."""
 
@@ -121,15 +130,15 @@ class Slice:
         counts, _ = told.find(place, "word", self.words)
         self.count = counts[self.at]
         self.before_at = np.concatenate([np.searchsorted(self.words, [END]), self.at[:-1]])[: len(self.at)]
-        keys, self.first, at = np.unique(both, return_index=True, return_inverse=True)
-        seen, self.owned = told.find(place, "pair", keys)
-        kept = (seen * _discount(totals.pair_discounts, seen))[at]
-        self.pair = kept / np.maximum(1, counts[self.before_at])  # 0 for pairs that back off
+        self.before_count = counts[self.before_at]
+        keys, self.first, self.pair_at = np.unique(both, return_index=True, return_inverse=True)
+        self.seen, self.owned = told.find(place, "pair", keys)
+        self.kept = self.seen * _discount(totals.pair_discounts, self.seen)  # 0 for pairs that back off
         self.word = totals.word_probability(self.count)
 
 
 def _ask_weights(folder: str, totals: Totals, shards: int):
-    """For each word of a slice: what its pairs, as far as this slice owns them, take of its distribution and of the words'."""
+    """For each word of a slice: the occurrences that discounts free from its pairs, as far as this slice owns them, and what their second words have of the words' distribution."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told = None, None
@@ -137,19 +146,26 @@ def _ask_weights(folder: str, totals: Totals, shards: int):
             if place[0] != current:
                 current, told = place[0], Answers(folder, place[0])
             own = Slice(place, batch.column("text"), told, totals)
-            mine = own.first[own.owned]
-            mine = mine[own.pair[mine] > 0]
-            sums = [np.bincount(own.before_at[mine], taken[mine], len(own.words)) for taken in (own.pair, own.word)]
+            mine = own.owned & (own.seen > 0)
+            at = own.first[mine]
+            sums = [np.bincount(own.before_at[at], part, len(own.words)) for part in ((own.seen - own.kept)[mine], own.word[at])]
             yield deal(place, "weight", own.words, np.stack(sums, axis=1), shards)
 
     return run
 
 
-def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers with the backoff weight of every context, 1 for those without pairs of their own."""
-    for asked in questions(batches):
-        spent, covered = asked.totals(np.float64, 2).T
-        yield from asked.answer(np.maximum(1 - spent, 1e-12) / np.maximum(1 - covered, 1e-12))
+def _add_weights(unknown: float):
+    """Answers with what every context leaves to the words that were not seen after it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked in questions(batches):
+            freed, covered = asked.totals(np.float64, 2).T
+            answers = np.empty(len(freed), LEFT)
+            left, answers["added"] = room(freed)
+            answers["left"] = left / np.maximum(1 - covered, unknown)  # the unknown word is never covered; only rounding gets below it
+            yield from asked.answer(answers)
+
+    return run
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -168,19 +184,21 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         summed[row["kind"]][row["pos"]] = row["n"]
     n = int(summed["word"][-1])
     word_discounts = discounts(summed["word"])
-    kept = sum(word_discounts[r] * r * summed["word"][r] for r in range(1, DISCOUNTED + 1)) - sum(r * summed["word"][r] for r in range(1, DISCOUNTED + 1))
-    totals = Totals(n, int(summed["word"][1:-1].sum()), -kept / n if n and kept < 0 else 1.0 if not n else 0.5 / n, word_discounts, discounts(summed["pair"]))
-    weights, _ = answered(rows.mapInArrow(_ask_weights(counts, totals, shards), REQUEST), shards, _add_weights)
+    left, added = room(sum((1 - word_discounts[r]) * r * summed["word"][r] for r in range(1, DISCOUNTED + 1)))
+    totals = Totals(n, int(summed["word"][1:-1].sum()), float(left), int(added), word_discounts, discounts(summed["pair"]))
+    unknown = float(totals.word_probability(np.zeros(1))[0])
+    weights, _ = answered(rows.mapInArrow(_ask_weights(counts, totals, shards), REQUEST), shards, _add_weights(unknown))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, told, backoff = None, None, None
         for place, batch in by_split(batches, SLICE_BYTES):
             if place[0] != current:
-                current, told, backoff = place[0], Answers(counts, place[0]), Answers(weights, place[0], np.float64)
+                current, told, backoff = place[0], Answers(counts, place[0]), Answers(weights, place[0], LEFT)
             own = Slice(place, batch.column("text"), told, totals)
             at, n = own.rows, own.count
-            weight, _ = backoff.find(place, "weight", own.words)
-            p = np.where(own.pair > 0, own.pair, weight[own.before_at] * own.word)
+            context = backoff.find(place, "weight", own.words)[0][own.before_at]
+            kept = own.kept[own.pair_at]
+            p = np.where(kept > 0, kept, context["left"] * own.word) / (own.before_count + context["added"])
             base = (n + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
             size = batch.num_rows
             yield pa.RecordBatch.from_arrays([

@@ -19,7 +19,7 @@ def corpus():
     words = [f"W{i}" for i in range(60)] + ["É"]
     p = 1 / np.arange(1, 62)
     texts = [" ".join(rng.choice(words, rng.integers(1, 40), p=p / p.sum())) for _ in range(300)]
-    return texts + [None, "", "never seen words", "w1 w2 " * 20000] + [texts[0]] * 20
+    return texts + [None, "", "never seen words", "w1 w2 " * 20000] + [texts[0]] * 20 + ["set phrase"] * 12 + ["set w1"]
 
 
 def slow_scores(texts, training):
@@ -33,9 +33,11 @@ def slow_scores(texts, training):
     d_word, d_pair = discounts(tally(words)), discounts(tally(pairs))
     n = sum(words.values())
     cut = lambda d, c: d[c] if c <= 5 else 1.0
-    single = {w: c * cut(d_word, c) / n for w, c in words.items()}
+    size = lambda counts: sum(counts) + (min(counts) > 5)  # one more where nothing is discounted
+    single = {w: c * cut(d_word, c) / size(words.values()) for w, c in words.items()}
     unknown = 1 - sum(single.values())
-    kept = {p: c * cut(d_pair, c) / words[p[0]] for p, c in pairs.items()}
+    sizes = {w: size([c for (a, _), c in pairs.items() if a == w]) for w in words}
+    kept = {p: c * cut(d_pair, c) / sizes[p[0]] for p, c in pairs.items()}
     weight = {}
     for w in words:
         own = {b: p for (a, b), p in kept.items() if a == w}
@@ -70,6 +72,13 @@ def test_pairs_seen_once_have_their_own_probability(spark):
     assert found[1] == pytest.approx(3 * log10(0.5))  # half of each single count goes to unseen pairs
 
 
+def test_common_phrases_leave_room_for_other_words(spark):
+    docs = spark.createDataFrame([(i, "a b", "", 0) for i in range(10)] + [(10, "a c", "", 0)], DOCS)
+    found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 10).collect()}
+    # Each pair has 10 of 11 occurrences; c takes its share of the last one: 1/31 of the 21/31 that b leaves.
+    assert found[10] == pytest.approx(log10(10 / 11) + log10(1 / 11 / 21) + log10(10 / 31))
+
+
 def test_no_training_text_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "", 0), (None, None, "", 0)], DOCS)
     assert {r.n_known for r in score_texts(docs, F.lit(False)).collect()} == {0}
