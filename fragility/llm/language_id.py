@@ -150,7 +150,8 @@ def judge(model: LanguageModels, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
 def train(docs: DataFrame, usable: Column) -> LanguageModels:
     """Models from the rows of ``docs`` for which ``usable`` (over doc_id) holds."""
     rows = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    total = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Distinct texts count, as copies are taken once.
+    total = {r.lang: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not total:
         return LanguageModels([])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)

@@ -93,16 +93,17 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     spark = docs.sparkSession
     marks = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = docs.where(usable).select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    marked = stored(rows.select("doc_id", "hash").join(marks, "doc_id", "left"), "toxicity-marks")
-    n, n_toxic, n_clean = marked.agg(F.count(F.lit(1)), F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
+    marked = rows.select("doc_id", "hash").join(marks, "doc_id", "left")
+    # Rates and prior are of distinct texts, as the sample is, so copies take no room in it.
+    distinct_texts = stored(marked.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")), "toxicity-marks")
+    n, n_toxic, n_clean = distinct_texts.agg(F.count(F.lit(1)), F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
     if not n_toxic:
         return ToxicityModel([], np.zeros(0), -np.inf)
     prior = min(0.9, max(1e-4, n_toxic / (n_toxic + n_clean)))
     place = F.pmod(F.col("hash"), F.lit(1 << 30)) / float(1 << 30)
-    flags = marked.select(
-        "hash", "doc_id", (F.coalesce(F.col("toxic") > 0, F.lit(False)) & (place < MOST_TOXIC / n_toxic)).alias("toxic"), (place < MOST_UNLABELLED / n).alias("unlabelled")
+    picked = distinct_texts.select(
+        "doc_id", (F.coalesce(F.col("toxic") > 0, F.lit(False)) & (place < MOST_TOXIC / n_toxic)).alias("toxic"), (place < MOST_UNLABELLED / n).alias("unlabelled")
     ).where("toxic or unlabelled")
-    picked = flags.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.max("unlabelled").alias("unlabelled"), F.min("doc_id").alias("doc_id"))
     sample = stored(rows.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic", "unlabelled"), "toxicity-sample")
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

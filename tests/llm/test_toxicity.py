@@ -41,6 +41,18 @@ def test_held_out_texts_are_told_apart(spark):
     assert by_id[1000] == by_id[1001]
 
 
+def test_copies_take_no_room_in_the_sample(spark):
+    """One toxic text, made up for the test like all others, has 200,000 copies."""
+    rows, labels = corpus()
+    copies = spark.range(1000, 201_000).selectExpr("id AS doc_id", "'utter rot' AS text", "'' AS toxic", "0 AS toxicity")
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int").union(copies.selectExpr("doc_id", "1"))
+    docs = spark.createDataFrame(rows, DOCS)
+    model = toxicity.train(docs.union(copies), marks, F.lit(True))
+    assert {"numpty", "blockhead", "twit", "nincompoop"} <= set(model.words)
+    right = [(r.toxicity >= 0.5) == (r.doc_id % 5 == 0) for r in toxicity.score(docs, model, ["doc_id"]).collect()]
+    assert np.mean(right) > 0.97
+
+
 def test_without_toxic_examples_all_is_clean(spark):
     rows, labels = corpus()
     assert {r.toxicity for r in scores(spark, rows[:20], [(1, 0)], F.lit(True))} == {0.0}
