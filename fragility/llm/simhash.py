@@ -10,8 +10,8 @@ bounded tiles, and each tile returns a link per fingerprint at most, enough to
 keep its groups connected.
 
 Defined results for odd rows: a null text is an empty one; texts without words
-have fingerprint zero; rows that repeat an id are one document, and so
-are all rows without an id, which come after all others; an empty table gives an empty result.
+have fingerprint zero; rows that repeat both id and text are copies of one document;
+a missing id comes after all others; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -54,14 +54,19 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (long) of every whole text."""
+    """doc_id, fingerprint (long) and text_hash of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = pa.array([fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found, batch.column("text_hash")], names=["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash())
+    return rows.mapInArrow(run, "doc_id long, fingerprint long, text_hash long")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
 
 
 def _cells(most_bits: int) -> Column:
@@ -81,7 +86,7 @@ def _links(most_bits: int):
         values = rows["fingerprint"].to_numpy().view(np.uint64)
         total = np.bitwise_count(values).astype(np.int64)
         order = np.argsort(total, kind="stable")
-        values, total, nodes = values[order], total[order], rows["node"].to_numpy()[order]
+        values, total, nodes = values[order], total[order], rows["fingerprint"].to_numpy()[order]
         upto = np.searchsorted(total, total + most_bits, side="right")
         labels = np.arange(len(values))
         for at in range(0, len(values), 256):
@@ -95,23 +100,31 @@ def _links(most_bits: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
-    """doc_id, fingerprint and component_id, the smallest id reachable by links of ``most_bits`` or fewer bits."""
+def _groups(docs: DataFrame, shingle_words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all texts; and for each distinct one (``of``) id and text_hash of its group's first document."""
     found = stored(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = stored(found.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("node")), "distinct-fingerprints")
-    dealt = tiles(nodes.withColumn("cell", F.explode(_cells(most_bits))), "cell", "fingerprint", TILE_ROWS)
-    links = dealt.select("cell", "tile_a", "tile_b", "fingerprint", "node").groupBy("cell", "tile_a", "tile_b").applyInPandas(_links(most_bits), "a long, b long")
+    nodes = stored(found.groupBy("fingerprint").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_hash")).alias("first")), "distinct-fingerprints")
+    dealt = tiles(nodes.select("fingerprint", F.explode(_cells(most_bits)).alias("cell")), "cell", "fingerprint", TILE_ROWS)
+    links = dealt.select("cell", "tile_a", "tile_b", "fingerprint").groupBy("cell", "tile_a", "tile_b").applyInPandas(_links(most_bits), "a long, b long")
     groups = components(links)
-    named = stored(
-        nodes.join(groups, "node", "left").select(F.col("fingerprint").alias("of"), F.coalesce("component", "node").alias("component_id")), "fingerprint-groups"
+    members = stored(
+        nodes.join(groups, F.col("fingerprint") == F.col("node"), "left").select(F.col("fingerprint").alias("of"), F.coalesce("component", "fingerprint").alias("component"), "first"),
+        "group-members",
     )
-    return found.join(named, F.col("fingerprint") == F.col("of")).select(
-        "doc_id", "fingerprint", F.when(F.col("component_id") != NO_ID, F.col("component_id")).alias("component_id")
+    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    return found, stored(members.drop("first").join(firsts, "component").select("of", "first.*"), "fingerprint-groups")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
+    """doc_id, fingerprint and component_id, the smallest id reachable by links of ``most_bits`` or fewer bits."""
+    found, named = _groups(docs, shingle_words, most_bits)
+    return found.join(named.select("of", "id"), F.col("fingerprint") == F.col("of")).select(
+        "doc_id", "fingerprint", F.when(F.col("id") != NO_ID, F.col("id")).alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id, all columns unchanged."""
-    kept = near_duplicate_groups(docs, shingle_words, most_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    return rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["id"]).select("row.*")
+    kept = _groups(docs, shingle_words, most_bits)[1].select("id", "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), _text_hash())
+    return rows.join(kept, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")

@@ -65,6 +65,12 @@ def test_odd_ids(spark):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [(None, "first"), (None, "second"), (None, "first"), (3, "third"), (3, "fourth"), (3, "third")]
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in texts], DOCS)
+    assert sorted(r.text for r in drop_near_copies(docs).collect()) == ["first", "fourth", "second", "third"]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(260, 259), (5, 5), (9, 8), (8, 9)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
