@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.llm import byte_bpe, embedding_dedup, exact_dedup, katz, language_id, mixing, repeated_passages, simhash, toxicity, warc
+from fragility.llm import byte_bpe, collocations, embedding_dedup, exact_dedup, katz, language_id, mixing, repeated_passages, simhash, toxicity, warc
 from fragility.llm.storage import stored
 from fragility.sources.tables import read
 
@@ -94,3 +94,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
     mixed = mixing.mix(rows.withColumn("row", F.struct("doc_id")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur 100 times or more."""
+    return collocations.collocations(read(spark, data_dir, "documents", ["text", "lang"]))

@@ -28,3 +28,16 @@ def words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     flat, rows = lists.flatten(), pc.list_parent_indices(lists)
     filled = pc.greater(pc.binary_length(flat), 0)
     return rows.filter(filled).to_numpy(zero_copy_only=False), flat.filter(filled)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """Batches cut and joined so that each table holds up to ``most_bytes`` of ``column``, or one row."""
+    held, full = [], 0
+    for part in slices(batches, column, most_bytes):
+        size = pc.sum(pc.binary_length(part.column(column))).as_py() or 0
+        if held and full + size > most_bytes:
+            yield pa.Table.from_batches(held)
+            held, full = [], 0
+        held, full = [*held, part], full + size
+    if held:
+        yield pa.Table.from_batches(held)
