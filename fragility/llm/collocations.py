@@ -44,15 +44,27 @@ NAMED = {"bucket": pa.int32(), "lang": pa.string(), "hidden": pa.int64(), "keys"
 COUNTED = {"lang": pa.string(), "n_words": pa.int32(), "phrase": pa.string(), "key": pa.int64(), "n": pa.int64()}
 
 
+def words_and_breaks(texts: pa.Array) -> pa.Array:
+    """The words of texts in lower case, with a dot wherever a piece or text ends."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.large_string())), LARGE("."), LARGE(""))
+    found = pc.ascii_split_whitespace(pc.replace_substring_regex(ended, BREAKS, " . ")).flatten()
+    return found.filter(pc.greater(pc.binary_length(found), 0))
+
+
 def word_ids(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Every word's place in the list of distinct words, 0 where a piece or text ends, and that list."""
-    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.large_string())), LARGE("."), LARGE(""))
-    lists = pc.ascii_split_whitespace(pc.replace_substring_regex(ended, BREAKS, " . ")).combine_chunks()
-    found = lists.flatten()
-    coded = found.filter(pc.greater(pc.binary_length(found), 0)).dictionary_encode()
-    ids = coded.indices.to_numpy().astype(np.int64) + 1
-    ids[ids == pc.index(coded.dictionary, ".").as_py() + 1] = 0
-    return ids, pa.concat_arrays([pa.array([""], coded.dictionary.type), coded.dictionary])
+    coded = pa.chunked_array([words_and_breaks(chunk).dictionary_encode() for chunk in texts.chunks]).unify_dictionaries()
+    words = coded.chunk(0).dictionary
+    ids = np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks]).astype(np.int64) + 1
+    ids[ids == pc.index(words, ".").as_py() + 1] = 0
+    return ids, pa.concat_arrays([pa.array([""], words.type), words])
+
+
+def tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order and their numbers. Sorts in place."""
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.diff(first, append=len(keys))
 
 
 def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -96,7 +108,7 @@ def _name(lengths: tuple[int, ...], support: int, sizes: dict[str, int], buckets
                 continue
             least = -(-support * size // sizes[lang])
             ids, words = word_ids(texts)
-            keys, n = np.unique(np.concatenate([k for *_, k in phrases(ids, words, lang, lengths, pairs and pairs.value)]), return_counts=True)
+            keys, n = tallied(np.concatenate([k for *_, k in phrases(ids, words, lang, lengths, pairs and pairs.value)]))
             keys, surplus = keys[n >= least], (n[n >= least] - least + 1).astype(np.uint32)
             cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
             rows = [
