@@ -34,7 +34,7 @@ from fragility.llm.storage import stored
 from fragility.llm.text import gathered
 
 BREAKS = r"[.,;:!?\n-\r]"
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 96 << 20
 # Texts for each task that unites the phrases of all shards.
 BUCKET_BYTES = 32 << 20
 BITMAP_BITS = 27
@@ -51,20 +51,28 @@ def words_and_breaks(texts: pa.Array) -> pa.Array:
     return found.filter(pc.greater(pc.binary_length(found), 0))
 
 
-def word_ids(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+def word_ids(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Every word's place in the list of distinct words, 0 where a piece or text ends, and that list."""
-    coded = pa.chunked_array([words_and_breaks(chunk).dictionary_encode() for chunk in texts.chunks]).unify_dictionaries()
-    words = coded.chunk(0).dictionary
-    ids = np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks]).astype(np.int64) + 1
-    ids[ids == pc.index(words, ".").as_py() + 1] = 0
-    return ids, pa.concat_arrays([pa.array([""], words.type), words])
+    coded = words_and_breaks(texts).dictionary_encode()
+    ids = coded.indices.to_numpy().astype(np.int64) + 1
+    ids[ids == pc.index(coded.dictionary, ".").as_py() + 1] = 0
+    return ids, pa.concat_arrays([pa.array([""], coded.dictionary.type), coded.dictionary])
 
 
 def tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` in order and their numbers. Sorts in place."""
     keys.sort()
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.diff(first, append=len(keys))
+    return keys[first], np.diff(first, append=len(keys)).astype(np.uint32)
+
+
+def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts in order, and the sums of their numbers."""
+    keys, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(n, first, dtype=np.int64) if len(keys) else n
 
 
 def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -107,8 +115,8 @@ def _name(lengths: tuple[int, ...], support: int, sizes: dict[str, int], buckets
             if not size:
                 continue
             least = -(-support * size // sizes[lang])
-            ids, words = word_ids(texts)
-            keys, n = tallied(np.concatenate([k for *_, k in phrases(ids, words, lang, lengths, pairs and pairs.value)]))
+            found = (phrases(*word_ids(chunk), lang, lengths, pairs and pairs.value) for chunk in texts.chunks)
+            keys, n = added([tallied(np.concatenate([k for *_, k in chunk])) for chunk in found])
             keys, surplus = keys[n >= least], (n[n >= least] - least + 1).astype(np.uint32)
             cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
             rows = [
@@ -129,33 +137,35 @@ def _unite(support: int):
             for row in batch.to_pylist():
                 named.setdefault((row["bucket"], row["lang"]), []).append(row)
         for rows in named.values():
-            keys, at = np.unique(np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows]), return_inverse=True)
-            seen = np.bincount(at, np.concatenate([np.frombuffer(r["surplus"], np.uint32) for r in rows]), len(keys))
+            keys, seen = added([(np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["surplus"], np.uint32)) for r in rows])
             yield pa.RecordBatch.from_arrays([pa.array(keys[seen + sum(r["hidden"] for r in rows) >= support].view(np.int64))], names=["key"])
 
     return run
 
 
-def _count(lengths: tuple[int, ...], wanted, pairs, shard_bytes: int):
-    """Exact counts of a shard's wanted phrases; the empty phrase stands for all words."""
+def chosen(texts: pa.Array, lang: str, lengths: tuple[int, ...], wanted: np.ndarray, pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Exact counts of the wanted phrases of some texts; the empty phrase stands for all words."""
+    ids, words = word_ids(texts)
+    yield pa.RecordBatch.from_pylist([{"lang": lang, "n_words": 0, "phrase": "", "key": 0, "n": int((ids > 0).sum())}], pa.schema(COUNTED))
+    for length, starts, keys in phrases(ids, words, lang, lengths, pairs):
+        held = in_bitmap(wanted, keys)
+        starts, keys = starts[held], keys[held]
+        names = ids[starts]
+        for i in range(1, length):
+            _, names = np.unique((names << 32) | ids[starts + i], return_inverse=True)
+        _, first, n = np.unique(names, return_index=True, return_counts=True)
+        text = pc.binary_join_element_wise(*(words.take(pa.array(ids[starts[first] + i])) for i in range(length)), LARGE(" "))
+        yield pa.RecordBatch.from_arrays([
+            pa.array([lang] * len(first), pa.string()), pa.array(np.full(len(first), length, np.int32)), text.cast(pa.string()), pa.array(keys[first].view(np.int64)), pa.array(n)
+        ], schema=pa.schema(COUNTED))
+
 
+def _count(lengths: tuple[int, ...], wanted, pairs, shard_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, texts in by_language(batches, shard_bytes):
-            ids, words = word_ids(texts)
-            found = [pa.array([0], pa.int32()), pa.array([""]), pa.array([0]), pa.array([int((ids > 0).sum())])]
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), *found], schema=pa.schema(COUNTED))
-            for length, starts, keys in phrases(ids, words, lang, lengths, pairs and pairs.value):
-                held = in_bitmap(wanted.value, keys)
-                starts, keys = starts[held], keys[held]
-                names = ids[starts]
-                for i in range(1, length):
-                    _, names = np.unique((names << 32) | ids[starts + i], return_inverse=True)
-                _, first, n = np.unique(names, return_index=True, return_counts=True)
-                text = pc.binary_join_element_wise(*(words.take(pa.array(ids[starts[first] + i])) for i in range(length)), LARGE(" "))
-                size = len(first)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * size, pa.string()), pa.array(np.full(size, length, np.int32)), text.cast(pa.string()), pa.array(keys[first].view(np.int64)), pa.array(n)
-                ], schema=pa.schema(COUNTED))
+            found = pa.Table.from_batches([b for chunk in texts.chunks for b in chosen(chunk, lang, lengths, wanted.value, pairs and pairs.value)])
+            summed = found.group_by(["lang", "n_words", "phrase", "key"]).aggregate([("n", "sum")])
+            yield from summed.rename_columns(list(COUNTED)).to_batches()
 
     return run
 

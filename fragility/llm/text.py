@@ -31,9 +31,9 @@ def words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def gathered(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = SLICE_BYTES) -> Iterator[pa.Table]:
-    """Batches cut and joined so that each table holds up to ``most_bytes`` of ``column``, or one row, in chunks of an eighth of that."""
+    """Batches joined so that each table holds up to ``most_bytes`` of ``column``, or one row, in chunks of up to ``SLICE_BYTES``."""
     held, full = [], 0
-    for part in slices(batches, column, -(-most_bytes // 8)):
+    for part in slices(batches, column, min(most_bytes, SLICE_BYTES)):
         size = pc.sum(pc.binary_length(part.column(column))).as_py() or 0
         if held and full + size > most_bytes:
             yield pa.Table.from_batches(held)
