@@ -3,8 +3,9 @@
 Frequent phrases are found by partitioning. The texts are read in shards that
 fit a task. A phrase that reaches the support over all texts reaches, in at
 least one shard, that share of it which the shard has of the language's bytes;
-so each shard names all phrases that reach its own lowered support. Their union
-is counted exactly over all texts. Single words and pairs come first; longer
+so each shard names all phrases that reach its own lowered support, from half of
+it on, which tells more about phrases that other shards leave out. Their union is
+counted exactly over all texts. Single words and pairs come first; longer
 phrases are then mined only where all their pairs are frequent.
 
 Shards name phrases by 64-bit hashes with counts. Where these counts and all that
@@ -107,14 +108,14 @@ def by_language(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator
 
 
 def _name(lengths: tuple[int, ...], support: int, sizes: dict[str, int], buckets: int, pairs, shard_bytes: int):
-    """The phrases that reach a shard's part of the support, dealt to buckets by their leading bits."""
+    """The phrases that reach half of a shard's part of the support, dealt to buckets by their leading bits."""
     bounds = np.array([-(-(i << 64) // buckets) for i in range(1, buckets)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, size, texts in by_language(batches, shard_bytes):
             if not size:
                 continue
-            least = -(-support * size // sizes[lang])
+            least = -(-support * size // (2 * sizes[lang]))
             found = (phrases(*word_ids(chunk), lang, lengths, pairs and pairs.value) for chunk in texts.chunks)
             keys, n = added([tallied(np.concatenate([k for *_, k in chunk])) for chunk in found])
             keys, surplus = keys[n >= least], (n[n >= least] - least + 1).astype(np.uint32)
