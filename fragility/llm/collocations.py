@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragility.llm.bitmaps import bitmap_of, in_bitmap
 from fragility.llm.storage import stored
 from fragility.llm.text import gathered
 
@@ -38,7 +39,6 @@ BREAKS = r"[.,;:!?\n-\r]"
 SHARD_BYTES = 96 << 20
 # Texts for each task that unites the phrases of all shards.
 BUCKET_BYTES = 32 << 20
-BITMAP_BITS = 27
 LARGE = partial(pa.scalar, type=pa.large_string())
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NAMED = {"bucket": pa.int32(), "lang": pa.string(), "hidden": pa.int64(), "keys": pa.binary(), "surplus": pa.binary()}
@@ -76,11 +76,6 @@ def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return keys[first], np.add.reduceat(n, first, dtype=np.int64) if len(keys) else n
 
 
-def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) % 2 == 1
-
-
 def phrases(ids: np.ndarray, words: pa.Array, lang: str, lengths: tuple[int, ...], pairs: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each of ``lengths``: where phrases of so many words start, and their hashes. ``pairs`` is a bitmap of the pairs that may occur in them."""
     hashed = np.array([xxhash.xxh3_64_intdigest(w) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)[ids]
@@ -171,15 +166,6 @@ def _count(lengths: tuple[int, ...], wanted, pairs, shard_bytes: int):
     return run
 
 
-def bitmap_of(keys: DataFrame) -> np.ndarray:
-    """The leading bits of all keys as a bitmap of 2**BITMAP_BITS bits (16 MB)."""
-    bits = np.zeros((1 << BITMAP_BITS) // 32768 * 4096, np.uint8)
-    place = F.shiftrightunsigned("key", 64 - BITMAP_BITS) + 1  # Spark's bitmaps begin at 1
-    for row in keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator():
-        bits[(row["part"] - 1) * 4096 : row["part"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
-
-
 def frequent_phrases(docs: DataFrame, support: int, longest: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """lang, n_words, phrase and n of every phrase of up to ``longest`` words that occurs ``support`` times or more.
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.llm import byte_bpe, collocations, embedding_dedup, exact_dedup, katz, language_id, mixing, repeated_passages, simhash, toxicity, warc
+from fragility.llm import byte_bpe, collocations, embedding_dedup, exact_dedup, katz, language_id, mixing, repeated_passages, repeated_windows, simhash, toxicity, warc
 from fragility.llm.storage import stored
 from fragility.sources.tables import read
 
@@ -99,3 +99,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language that occur 100 times or more."""
     return collocations.collocations(read(spark, data_dir, "documents", ["text", "lang"]))
+
+
+def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the words of 20-word windows that stood earlier in the table."""
+    left = repeated_windows.remove_repeated_windows(read(spark, data_dir, "documents", ["doc_id", "text"]))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
