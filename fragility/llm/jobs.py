@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragility.llm import byte_bpe, collocations, embedding_dedup, exact_dedup, katz, language_id, mixing, repeated_passages, repeated_windows, simhash, toxicity, warc
+from fragility.llm import byte_bpe, collocations, embedding_dedup, exact_dedup, katz, language_id, mixing, repeated_passages, repeated_windows, simhash, token_alignment, toxicity, warc
 from fragility.llm.storage import stored
 from fragility.sources.tables import read
 
@@ -105,3 +105,13 @@ def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the words of 20-word windows that stood earlier in the table."""
     left = repeated_windows.remove_repeated_windows(read(spark, data_dir, "documents", ["doc_id", "text"]))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary align in every document.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(read(spark, data_dir, "documents", ["doc_id", "text"]), *files)
