@@ -42,7 +42,8 @@ BUCKET_BYTES = 32 << 20
 LARGE = partial(pa.scalar, type=pa.large_string())
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NAMED = {"bucket": pa.int32(), "lang": pa.string(), "hidden": pa.int64(), "keys": pa.binary(), "surplus": pa.binary()}
-COUNTED = {"lang": pa.string(), "n_words": pa.int32(), "phrase": pa.string(), "key": pa.int64(), "n": pa.int64()}
+COUNTED = {"n_words": pa.int32(), "phrase": pa.string(), "key": pa.int64(), "n": pa.int64()}
+DEALT = pa.schema([("bucket", pa.int32()), ("lang", pa.string()), ("counts", pa.list_(pa.struct(COUNTED.items())))])
 
 
 def words_and_breaks(texts: pa.Array) -> pa.Array:
@@ -142,7 +143,7 @@ def _unite(support: int):
 def chosen(texts: pa.Array, lang: str, lengths: tuple[int, ...], wanted: np.ndarray, pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Exact counts of the wanted phrases of some texts; the empty phrase stands for all words."""
     ids, words = word_ids(texts)
-    yield pa.RecordBatch.from_pylist([{"lang": lang, "n_words": 0, "phrase": "", "key": 0, "n": int((ids > 0).sum())}], pa.schema(COUNTED))
+    yield pa.RecordBatch.from_pylist([{"n_words": 0, "phrase": "", "key": 0, "n": int((ids > 0).sum())}], pa.schema(COUNTED))
     for length, starts, keys in phrases(ids, words, lang, lengths, pairs):
         held = in_bitmap(wanted, keys)
         starts, keys = starts[held], keys[held]
@@ -152,16 +153,42 @@ def chosen(texts: pa.Array, lang: str, lengths: tuple[int, ...], wanted: np.ndar
         _, first, n = np.unique(names, return_index=True, return_counts=True)
         text = pc.binary_join_element_wise(*(words.take(pa.array(ids[starts[first] + i])) for i in range(length)), LARGE(" "))
         yield pa.RecordBatch.from_arrays([
-            pa.array([lang] * len(first), pa.string()), pa.array(np.full(len(first), length, np.int32)), text.cast(pa.string()), pa.array(keys[first].view(np.int64)), pa.array(n)
+            pa.array(np.full(len(first), length, np.int32)), text.cast(pa.string()), pa.array(keys[first].view(np.int64)), pa.array(n)
         ], schema=pa.schema(COUNTED))
 
 
-def _count(lengths: tuple[int, ...], wanted, pairs, shard_bytes: int):
+def added_counts(counts: pa.Table) -> pa.Table:
+    return counts.group_by(["n_words", "phrase", "key"]).aggregate([("n", "sum")]).rename_columns(list(COUNTED))
+
+
+def _count(lengths: tuple[int, ...], buckets: int, wanted, pairs, shard_bytes: int):
+    """A shard's counts of wanted phrases, one row for each bucket."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, texts in by_language(batches, shard_bytes):
-            found = pa.Table.from_batches([b for chunk in texts.chunks for b in chosen(chunk, lang, lengths, wanted.value, pairs and pairs.value)])
-            summed = found.group_by(["lang", "n_words", "phrase", "key"]).aggregate([("n", "sum")])
-            yield from summed.rename_columns(list(COUNTED)).to_batches()
+            found = added_counts(pa.Table.from_batches([b for chunk in texts.chunks for b in chosen(chunk, lang, lengths, wanted.value, pairs and pairs.value)]))
+            bucket = (found.column("key").to_numpy().view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            counts = found.take(pa.array(order)).to_struct_array().combine_chunks()
+            lists = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), counts)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order][first]), pa.array([lang] * len(first), pa.string()), lists], schema=DEALT)
+
+    return run
+
+
+def _add(support: int):
+    """All shards' counts of the phrases of a bucket, where they reach the support."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, list[pa.RecordBatch]] = {}
+        for batch in batches:
+            for i, lang in enumerate(batch.column("lang").to_pylist()):
+                counts.setdefault(lang, []).append(pa.RecordBatch.from_struct_array(batch.column("counts")[i].values))
+        for lang, parts in counts.items():
+            found = added_counts(pa.Table.from_batches(parts))
+            found = found.filter(pc.greater_equal(found.column("n"), support))
+            yield from found.add_column(0, "lang", pa.array([lang] * len(found), pa.string())).to_batches()
 
     return run
 
@@ -181,8 +208,8 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int, shard_bytes: i
             break
         named = rows.mapInArrow(_name(lengths, support, sizes, buckets, pairs, shard_bytes), "bucket int, lang string, hidden long, keys binary, surplus binary")
         wanted = context.broadcast(bitmap_of(named.repartition(buckets, "bucket").mapInArrow(_unite(support), "key long")))
-        counts = rows.mapInArrow(_count(lengths, wanted, pairs, shard_bytes), "lang string, n_words int, phrase string, key long, n long")
-        summed = counts.groupBy("lang", "n_words", "phrase", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+        counts = rows.mapInArrow(_count(lengths, buckets, wanted, pairs, shard_bytes), "bucket int, lang string, counts array<struct<n_words: int, phrase: string, key: long, n: long>>")
+        summed = counts.repartition(buckets, "bucket").mapInArrow(_add(support), "lang string, n_words int, phrase string, key long, n long")
         summed = stored(summed, "phrases")
         pairs = context.broadcast(bitmap_of(summed.where("n_words = 2").select("key")))
         found = summed if found is None else found.union(summed.where("n_words > 0"))

@@ -117,7 +117,7 @@ def _strings(repeated, common):
             ahead = np.flatnonzero(np.append(True, np.diff(same[order]) != 0)[: len(order)])
             lead = order[np.repeat(ahead, np.diff(ahead, append=len(order)))]
             copy[order] = (doc[order] != doc[lead]) | (digest[order] != digest[lead]) | (first[order] != first[lead])
-            keys = np.where(copy, digest, keys.view(np.int64))
+            keys = np.where(copy, (doc + first) * MIX.view(np.int64), keys.view(np.int64))
             strings = pc.if_else(pa.array(copy), pa.scalar(None, pa.large_string()), strings)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, doc, digest, first, last)] + [strings], schema=pa.schema(STRINGS))
 
