@@ -26,14 +26,26 @@ def is_clock(text: Column) -> Column:
     return F.coalesce(text.rlike(CLOCK_PATTERN), F.lit(False))
 
 
-# A multiple of 24: hours beyond it keep their place in the day.
-_HOUR_CYCLE = 24 * 10**9
+# Hours with more digits can't be turned into seconds exactly.
+_EXACT_DIGITS = 14
 
 
 def _hours(text: Column) -> Column:
-    """Hours as a number that can be turned into seconds, however many digits the text has."""
-    long = F.pmod(F.right(text, F.lit(38)).try_cast("decimal(38,0)"), F.lit(_HOUR_CYCLE).cast("decimal(38,0)"))
-    return F.when(F.length(text) <= 10, text.try_cast("bigint")).otherwise(long.cast("bigint"))
+    """Hours as a number that can be turned into seconds, however many digits the text has.
+
+    Longer numbers keep their hour of the day. Their day becomes a negative one drawn
+    from its hash, so times of different days stay far apart.
+    """
+    digits = F.ltrim(text, F.lit("0"))
+    # 10**k is 16 modulo 24 from k = 3 on, so leading digits count by their sum modulo 3.
+    lead = F.substring(digits, F.lit(1), F.greatest(F.length(digits) - 30, F.lit(0)))
+    share = F.length(F.regexp_replace(lead, "[^147]", "")) + 2 * F.length(F.regexp_replace(lead, "[^258]", ""))
+    number = F.right(digits, F.lit(30)).try_cast("decimal(38,0)") + 16 * F.pmod(share, F.lit(3))
+    hour = F.pmod(number, F.lit(24).cast("decimal(38,0)"))
+    day = F.pmod(F.xxhash64(lead, number - hour), F.lit(2**44)) + 1
+    return F.when(F.length(text) <= _EXACT_DIGITS, text.try_cast("bigint")).when(
+        F.length(digits) <= _EXACT_DIGITS, F.concat(F.lit("0"), digits).try_cast("bigint")
+    ).otherwise(hour.cast("bigint") - 24 * day)
 
 
 def service_seconds(text: Column) -> Column:

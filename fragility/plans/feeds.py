@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fragility.operators import headway as hw
+from fragility.operators.spatial import stop_region_assignment
 from fragility.session import checkpointed
 from fragility.sources import feeds as fd
 from fragility.sources import store
@@ -45,12 +47,13 @@ def feed_stop_times_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def feed_stops_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops of each raw feed with both coordinates parsable as decimals, and their points."""
-    split = fd.split_records(fd.member_records(_feed_text(spark, data_dir), ["stops.txt"]), synonyms=None)
+def stops_rows(feed_text: DataFrame) -> DataFrame:
+    """Stops of every feed in ``feed_text`` with both coordinates parsable as decimals, and their points."""
+    split = fd.split_records(fd.member_records(feed_text, ["stops.txt"]), synonyms=None)
     values, _ = fd.typed_fields([("stop_id", "string"), ("stop_name", "string"),
                                  ("stop_lat", "string"), ("stop_lon", "string")])
-    s = split.select("feed", *values)
+    _, any_bad = fd.typed_fields(fd.MEMBER_TABLES["stops.txt"][1])
+    s = split.filter(fd.rejection(any_bad).isNull()).select("feed", *values)
     ok = F.coalesce(F.col("stop_lat").rlike(DECIMAL_PATTERN) & F.col("stop_lon").rlike(DECIMAL_PATTERN), F.lit(False))
     lat = F.trim(F.col("stop_lat")).cast("double")
     lon = F.trim(F.col("stop_lon")).cast("double")
@@ -60,6 +63,27 @@ def feed_stops_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_stops_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops of each raw feed with both coordinates, and their points (rejected records left out)."""
+    return stops_rows(_feed_text(spark, data_dir))
+
+
+def route_headways(feed_text: DataFrame, areas: DataFrame) -> DataFrame:
+    """Median gap per (region, window, feed, route) on the timetables inside ``feed_text``."""
+    calls, _ = stop_times_rows(feed_text)
+    trips, _ = fd.parse_member(fd.split_records(fd.member_records(feed_text, ["trips.txt"])), "trips.txt")
+    stops = stops_rows(feed_text).select(F.col("feed").alias("mode"), "stop_id", "stop_lat", "stop_lon")
+    known = trips.filter(F.col("route_id").isNotNull()).withColumnRenamed("feed", "mode").dropDuplicates(["mode", "trip_id", "route_id"])
+    windowed = hw.calls(calls.withColumnRenamed("feed", "mode"), known, stop_region_assignment(stops, areas))
+    return hw.route_medians(hw.gaps(windowed, [*hw.ROUTE_KEYS, "stop_id"]), hw.ROUTE_KEYS)
+
+
+def raw_feed_route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route headways of every further feed straight from its raw files, to compare new feeds with the loaded ones."""
+    found = route_headways(_feed_text(spark, data_dir), Tables(spark, data_dir).admin_areas)
+    return found.select(F.col("region_id").cast("int"), "window", F.col("mode").alias("feed"), "route_id", F.col("med_sec").cast("double"), "n_gaps")
+
+
 def feed_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and expected member: presence, size, encoding guess, delimiter, header width, odd-quote lines."""
     lines = fd.decoded_lines(_feed_text(spark, data_dir))

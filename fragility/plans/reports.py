@@ -177,15 +177,14 @@ def route_headway_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
 
 
 def write_route_reports(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
-    """The three route listings as ordered CSV files with headers, each the next snapshot of a folder below ``root``."""
-    order = ["region_id", "window", "mode"]
+    """The three route listings, each the next snapshot of a folder below ``root``: an ordered CSV file per region and window."""
     reports = {
         "route_medians": (route_median_report, "med_minutes"),
         "typical_route_medians": (typical_route_median_report, "med_minutes"),
         "route_deltas": (route_delta_comparison, "delta_min"),
     }
     return {
-        name: store.write_ordered_csv(report(spark, data_dir), f"{root}/{name}", [*order, F.desc(value), "route_id"])
+        name: store.write_grouped_csv(report(spark, data_dir), f"{root}/{name}", ["region_id", "window"], ["mode", F.desc(value), "route_id"])
         for name, (report, value) in reports.items()
     }
 

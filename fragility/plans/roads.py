@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from fragility.functions.stats import capped_norm
 from fragility.operators import exposure as ex
+from fragility.operators import flooding as fl
 from fragility.operators import graph as gr
 from fragility.operators import roads as rd
+from fragility.session import checkpointed
+from fragility.sources import store
 from fragility.sources.tables import Tables
 
 T2_CODE = "T2_VULN_CENTRAL_EDGES_SHARE"
@@ -29,9 +32,10 @@ def road_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def _edges(spark: SparkSession, data_dir: str, regions=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return rd.road_graph_edges(rd.major_road_lines(t.road_ways), t.admin_areas)
+    areas = t.admin_areas if regions is None else t.admin_areas.filter(F.col("region_id").isin(list(regions)))
+    return rd.road_graph_edges(rd.major_road_lines(t.road_ways), areas)
 
 
 def road_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +82,9 @@ def _length_share(scores: DataFrame) -> DataFrame:
     ).withColumn("value_norm", capped_norm(F.col("value_raw"), 100.0))
 
 
-def critical_length_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road criticality: % of road km on edges at or above the p90 of length-weighted betweenness."""
-    return _length_share(gr.edge_betweenness(_edges(spark, data_dir), weight="km"))
+def critical_length_share(spark: SparkSession, data_dir: str, regions=None) -> DataFrame:
+    """Road criticality of the given regions (default: all): % of road km on edges at or above the p90 of length-weighted betweenness."""
+    return _length_share(gr.edge_betweenness(_edges(spark, data_dir, regions), weight="km"))
 
 
 def critical_length_share_sampled(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -123,3 +127,22 @@ def flood_exposure_share(spark: SparkSession, data_dir: str, metres: float = EXP
         total.alias("total_km"), F.coalesce(F.col("exposed_km"), F.lit(0.0)).alias("exposed_km"),
         raw.alias("value_raw"), (raw / 100.0).alias("value_norm"),
     )
+
+
+def _network(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return fl.network_lines(rd.major_road_lines(t.road_ways), t.admin_areas, t.water_ways)
+
+
+def road_flood_disconnection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's major-road network falls apart when all lines that meet a waterway are cut."""
+    return fl.disconnection(checkpointed(_network(spark, data_dir))).select(
+        F.col("region_id").cast("int"), "nodes", "lines", "cut_lines", "components_before", "components_after",
+        "largest_before", "largest_after", "pairs_lost",
+    )
+
+
+def write_flood_cuts(spark: SparkSession, data_dir: str, root: str) -> str:
+    """The lines that a flood cuts, as the next snapshot of ``root``: region_id, road_id and line_no."""
+    cut = _network(spark, data_dir).where("cut").select(F.col("region_id").cast("int"), "road_id", "line_no")
+    return store.write_snapshot(cut, root)

@@ -23,8 +23,6 @@ steps are:
 
 from __future__ import annotations
 
-import csv
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,12 +85,6 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Lines per chunk of the two-level running count; a chunk is one window partition.
 CHUNK_LINES = 1_000_000
 
-# Private-use character standing in for a line break while splitting fields.
-_LINE_BREAK = "\ue000"
-_CARRIAGE_RETURN = "\ue001"
-_LONGEST_FIELD = 2**31 - 1
-
-
 @F.pandas_udf(T.StructType([
     T.StructField("text", T.StringType()), T.StructField("utf8", T.BooleanType()),
     T.StructField("cp1253", T.BooleanType()),
@@ -115,15 +107,36 @@ def _decode(lines: pd.Series) -> pd.DataFrame:
 
 
 def split_row(text: str, delimiter: str = ",") -> list:
-    """Fields of one CSV record: ``"`` quotes, ``""`` escapes a quote, empty fields are None."""
+    """Fields of one CSV record: ``"`` quotes, ``""`` escapes a quote, empty fields are None.
+
+    A field is quoted when it begins with a quote. After the closing quote its text
+    goes on, bare, to the next delimiter; other quotes and line ends are ordinary text.
+    """
     if text is None:
         return None
     if '"' not in text:
         return [f or None for f in text.split(delimiter)] if text else []
-    # The reader takes line ends for ends of records, and limits the length of fields.
-    csv.field_size_limit(_LONGEST_FIELD)
-    row = next(csv.reader([text.replace("\n", _LINE_BREAK).replace("\r", _CARRIAGE_RETURN)], delimiter=delimiter), [])
-    return [f.replace(_LINE_BREAK, "\n").replace(_CARRIAGE_RETURN, "\r") or None for f in row]
+    fields, at = [], 0
+    while True:
+        quoted = ""
+        if text.startswith('"', at):
+            at, parts = at + 1, []
+            while (end := text.find('"', at)) >= 0:
+                parts.append(text[at:end])
+                at = end + 1
+                if not text.startswith('"', at):
+                    break
+                parts.append('"')
+                at += 1
+            else:
+                parts.append(text[at:])
+                at = len(text)
+            quoted = "".join(parts)
+        end = text.find(delimiter, at)
+        fields.append(quoted + text[at : end if end >= 0 else None] or None)
+        if end < 0:
+            return fields
+        at = end + len(delimiter)
 
 
 @F.pandas_udf(T.StringType())

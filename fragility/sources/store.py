@@ -175,6 +175,31 @@ def upsert_snapshot(spark: SparkSession, root: str, incoming: DataFrame, schema:
     return write_snapshot(upsert(current, rows, keys, update_cols), root)
 
 
+# Quotes are escaped by doubling, spaces kept, and an empty text is told from a missing one.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "emptyValue": '""', "lineSep": "\n",
+}
+
+
+def write_grouped_csv(df: DataFrame, root: str, by: list[str], order: list) -> str:
+    """One ordered CSV file with a header for each group ``by``, as the next snapshot of ``root``.
+
+    Groups are written side by side, each to a folder that carries its values.
+    """
+    path = f"{root.rstrip('/')}/{next_snapshot(df.sparkSession, root)}"
+    df.repartition(*by).sortWithinPartitions(*by, *order).write.mode("errorifexists").partitionBy(*by).options(**CSV_OPTIONS).csv(path)
+    return path
+
+
+def read_grouped_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A listing of ``write_grouped_csv`` with the columns and types it was written from."""
+    # What stands for a missing value while reading: a code point that Unicode keeps out of texts.
+    options = CSV_OPTIONS | {"multiLine": True, "emptyValue": "", "nullValue": "\uffff"}
+    options.pop("lineSep")
+    return spark.read.schema(schema).options(**options).csv(path).select(*schema.names)
+
+
 def write_ordered_csv(df: DataFrame, root: str, order: list) -> str:
     """One ordered CSV file with a header as the next snapshot of ``root``; returns the snapshot's path.
 

@@ -13,12 +13,20 @@ from fragility.sources.feeds import split_row
 
 
 def test_hours_of_any_length_keep_their_time_of_day(spark):
-    hours = ["7", "25", "99999999999999999", "9" * 30]
+    hours = ["7", "25", "24000000007", "0" * 40 + "7", "99999999999999999", "9" * 30, "1" + "0" * 37, "8" * 55]
     df = spark.createDataFrame([(f"{h}:10:05",) for h in hours], "t string")
     for out in (df.select(service_seconds(F.col("t")).alias("sec")), with_service_seconds(df, "t")):
         assert [r.sec % 86400 for r in out.collect()] == [int(h) % 24 * 3600 + 605 for h in hours]
 
 
+def test_times_of_far_days_are_not_neighbours(spark):
+    times = ["07:10:00", "24000000007:00:00", "1" + "0" * 20 + "07:20:00", "1" + "0" * 20 + "07:30:00", "1" + "0" * 50 + "07:40:00"]
+    df = with_service_seconds(spark.createDataFrame([(t,) for t in times], "t string"), "t")
+    sec = {r.t: r.sec for r in df.collect()}
+    near = [(a, b) for a in times for b in times if a < b and abs(sec[a] - sec[b]) <= 3600]
+    assert near == [(times[2], times[3])] and abs(sec[times[2]] - sec[times[3]]) == 600
+
+
 def test_values_on_a_bin_edge_open_the_next_bin(spark):
     values = [5.19 + i * 0.05 for i in range(30)] + [5.24, 6.69]
     rows = equal_width_histogram(spark.createDataFrame([(1, v) for v in values], "g int, v double"), ["g"], "v").collect()

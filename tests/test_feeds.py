@@ -9,6 +9,8 @@ from collections import defaultdict
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fragility.plans import feeds as feed_jobs
 from fragility.sources import feeds as fd
@@ -179,6 +181,8 @@ def test_stops_load(spark, any_dir):
         for r in recs[1:]:
             x = fields(r[4])
             get = lambda n: x[header.index(n)] if n in header and header.index(n) < len(x) else None
+            if len(x) > len(header) or as_int(get("location_type"))[1]:
+                continue
             try:
                 lat, lon = float(get("stop_lat")), float(get("stop_lon"))
             except (TypeError, ValueError):
@@ -188,6 +192,34 @@ def test_stops_load(spark, any_dir):
     assert got == sorted(want, key=repr)
 
 
+def test_rejected_stops_are_left_out(spark):
+    lines = ["stop_id,stop_name,stop_lat,stop_lon,location_type", "1,a,38.0,23.0,0", "2,b,38.0,23.0,0,more", "3,c,38.0,23.0,platform", "4,d,38.0,23.0"]
+    text = spark.createDataFrame([("f", "stops.txt", i + 1, line.encode()) for i, line in enumerate(lines)], "feed string, member string, line_no long, line binary")
+    assert sorted(r.stop_id for r in feed_jobs.stops_rows(text).collect()) == ["1", "4"]
+
+
+def test_route_headways_straight_from_raw_lines(spark):
+    members = {  # a made-up feed around one square region
+        "stops.txt": ["stop_id,stop_name,stop_lat,stop_lon", "01,a,38.5,23.5", "1,b,38.5,23.5", "9,far,50.0,23.5", "5,none,,"],
+        "trips.txt": ["route_id,service_id,trip_id", "r,s,t1", "r,s,t2", "r,s,t3", ",s,t4", "q,s,t5,too,many", "r,s,t1"],
+        "stop_times.txt": ["trip_id,arrival_time,departure_time,stop_id,stop_sequence"] + [f"{t},{c},{c},{s},1" for t, c, s in [
+            ("t1", "07:00:00", "01"), ("t2", "07:10:00", "01"), ("t2", "07:10:00", "01"), ("t3", "31:30:00", "01"), ("t3", "07:40:00", "01"),
+            ("t1", "07:05:00", "1"), ("t4", "07:06:00", "01"), ("t5", "07:07:00", "01"), ("t1", "07:02:00", "9"), ("t9", "07:03:00", "01"), ("t1", "x", "01"),
+        ]],
+    }
+    lines = [(feed, m, i + 1, line.encode()) for feed in ("f", "g") for m, text in members.items() if (feed, m) != ("g", "trips.txt") for i, line in enumerate(text)]
+    ring = [(23.0, 38.0), (24.0, 38.0), (24.0, 39.0), (23.0, 39.0), (23.0, 38.0)]
+    areas = spark.createDataFrame([(7, [[ring]])], "region_id int, geom array<array<array<struct<lon:double,lat:double>>>>")
+    text = spark.createDataFrame(lines, "feed string, member string, line_no long, line binary")
+    assert [tuple(r) for r in feed_jobs.route_headways(text, areas).collect()] == [(7, "AM", "f", "r", 1200.0, 2)]
+
+
+@given(st.text(st.sampled_from('",ab; \ue000\ue001'), max_size=25))
+@settings(max_examples=500, deadline=None)
+def test_records_split_as_the_csv_module_does(text):
+    assert fd.split_row(text) == [f or None for f in next(csv.reader([text]), [])]
+
+
 def test_archive_load_accounts_for_every_line(spark, any_dir):
     data = files(_data(spark, any_dir))
     got = {(r.feed, r.member): r for r in feed_jobs.feed_archive_load(spark, any_dir).collect()}

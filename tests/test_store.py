@@ -102,6 +102,9 @@ def test_criticality_store_fails_for_region_without_graph(spark, mid_dir, scratc
     with pytest.raises(ValueError):
         ind.store_critical_length_share(spark, mid_dir, root, regions=sorted(all_regions))
     assert len(store.finished_snapshots(spark, os.path.join(root, "indicator_value"))) == 1
+    one = min(edges_regions)
+    alone = ind.store_critical_length_share(spark, mid_dir, os.path.join(scratch_dir, "one"), regions=[one])
+    assert [r.region_id for r in spark.read.parquet(alone).collect()] == [one]
 
 
 def test_append_takes_values_only_and_refuses_known_keys(spark):

@@ -53,14 +53,28 @@ def test_heat_scan_is_limited_to_the_events(spark, mid_dir):
     assert "GreaterThanOrEqual(ts" in scan and "LessThan(ts" in scan
 
 
-def test_route_reports_are_written_in_order(spark, small_dir, scratch_dir):
+def test_route_reports_are_written_by_region_and_window(spark, small_dir, scratch_dir):
     paths = reports.write_route_reports(spark, small_dir, scratch_dir)
-    head, *lines = _csv_rows(paths["route_medians"])
     want = reports.route_median_report(spark, small_dir)
-    assert head == want.columns
-    assert [line[:4] for line in lines] == [[str(r.region_id), r.window, r["mode"], r.route_id] for r in want.collect()]
+    by_file = {}
+    for r in want.collect():
+        by_file.setdefault((r.region_id, r.window), []).append(r.route_id)
+    for (region, window), routes in by_file.items():
+        head, *lines = _csv_rows(f"{paths['route_medians']}/region_id={region}/window={window}")
+        assert head == want.columns[2:] and [line[1] for line in lines] == routes
+    assert len(glob.glob(f"{paths['route_medians']}/*/*/*.csv")) == len(by_file)
+    listings = {"route_medians": want, "typical_route_medians": reports.typical_route_median_report(spark, small_dir), "route_deltas": reports.route_delta_comparison(spark, small_dir)}
     again = reports.write_route_reports(spark, small_dir, scratch_dir)
-    assert all(_csv_rows(again[name]) == _csv_rows(path) for name, path in paths.items())
+    for name, listing in listings.items():
+        assert rows(store.read_grouped_csv(spark, again[name], listing.schema)) == rows(listing)
+
+
+def test_written_groups_read_back_unchanged(spark, scratch_dir):
+    texts = ['a,b', 'say "so"', "two\nlines", "cr\rlf\r\n", "", None, " spaces ", "\\", '"', "É"]  # made up for the test
+    df = spark.createDataFrame([(i % 3, "AM", t, i / 7, i) for i, t in enumerate(texts)], "g int, w string, t string, x double, n long")
+    path = store.write_grouped_csv(df, scratch_dir, ["g", "w"], ["n"])
+    back = store.read_grouped_csv(spark, path, df.schema)
+    assert back.dtypes == df.dtypes and rows(back) == rows(df)
 
 
 def test_stop_map_is_written_as_table_and_documents(spark, small_dir, scratch_dir):
