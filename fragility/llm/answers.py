@@ -8,7 +8,8 @@ again works out the same keys and takes their values from there. So neither
 texts nor whole tables of keys are shuffled or broadcast, and a common key costs
 each slice of a split one request.
 
-The keys of a slice are marked by their hash. Should a split ever be cut into
+Of all requests for a key, the first by split and mark owns it, however often
+and in whatever order they arrive. The keys of a slice are marked by their hash. Should a split ever be cut into
 other slices when read again, the look-up stops with an error.
 """
 
@@ -77,6 +78,8 @@ class Question:
     rows: list[dict]
 
     def __post_init__(self):
+        # In an order that requests have of themselves: they arrive in another one when answers are worked out again.
+        self.rows.sort(key=lambda r: (r["split"], r["mark"]))
         self.keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in self.rows])
         _, first, self.at = np.unique(self.keys, return_index=True, return_inverse=True)
         self.owned = np.zeros(len(self.keys), bool)

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragility.llm.answers import ANSWER_TYPES, REQUEST, Answers, answered, by_split, deal, questions, record_batch, split_id
-from fragility.llm.storage import shuffle_partitions, stored
+from fragility.llm.storage import scanned_alike, shards_for
 from fragility.llm.text import words
 
 SLICE_BYTES = 6 << 20
@@ -174,9 +174,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     The model learns from the rows for which ``training`` holds. ``base_score``
     is that of single words with half a count added to each.
     """
-    if not docs.inputFiles():
-        docs = stored(docs.select("doc_id", "text"), "texts")
-    shards = shuffle_partitions(docs.sparkSession)
+    docs = scanned_alike(docs, "texts")
+    shards = shards_for(docs)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(training, F.lit(False)).alias("training"), split_id().alias("split"))
     counts, tallies = answered(rows.mapInArrow(_ask_counts(shards), REQUEST), shards, _add_counts)
     summed = {kind: np.zeros(DISCOUNTED + 4) for kind in ("word", "pair")}

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragility.llm.answers import REQUEST, Answers, answered, by_split, by_split_table, deal, questions, record_batch, split_id, split_rows
-from fragility.llm.storage import shuffle_partitions, stored
+from fragility.llm.storage import scanned_alike, shards_for, stored
 
 WIDTH = 200
 GRAM = 32
@@ -286,9 +286,8 @@ class Runs:
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the bytes that are ``kept`` of every text."""
-    if not docs.inputFiles():
-        docs = stored(docs.select("doc_id", "text"), "texts")
-    shards = shuffle_partitions(docs.sparkSession)
+    docs = scanned_alike(docs, "texts")
+    shards = shards_for(docs)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), split_id().alias("split"))
     counts, _ = answered(rows.mapInArrow(_ask(shards), REQUEST), shards, _count)
     spans = stored(rows.mapInArrow(_spans(counts), "split long, text_hash long, first long, last long, anchor long, context binary"), "spans")

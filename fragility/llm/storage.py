@@ -27,3 +27,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def shuffle_partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Of a table's files, for each task that answers questions about it.
+BYTES_PER_SHARD = 10 << 20
+
+
+def scanned_alike(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` if it only reads, filters and projects files, so that every reading has the same splits; else stored."""
+    node = docs._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.children().head()
+    return docs if node.nodeName() == "LogicalRelation" else stored(docs, name)
+
+
+def shards_for(docs: DataFrame) -> int:
+    """How many tasks should share questions about a table that is read from files."""
+    leaf = docs._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+    return 1 + int(str(leaf.stats().sizeInBytes())) // BYTES_PER_SHARD

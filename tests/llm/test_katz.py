@@ -59,7 +59,8 @@ def test_scores_equal_a_model_in_dictionaries(spark, scratch_dir):
     docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS)
     docs.repartition(5).write.parquet(f"{scratch_dir}/docs")
     expected = slow_scores(texts, [t for i, t in enumerate(texts) if i % 5 != 1])
-    for table in (docs, spark.read.parquet(f"{scratch_dir}/docs")):
+    files = spark.read.parquet(f"{scratch_dir}/docs")
+    for table in (docs, files, files.repartition(3), files.where("doc_id < 50").union(files.where("doc_id >= 50"))):
         found = sorted(map(tuple, score_texts(table, F.col("doc_id") % 5 != 1).collect()))
         assert [r[0] for r in found] == list(range(len(texts)))
         for row, right in zip(found, expected):
