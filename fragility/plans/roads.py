@@ -10,6 +10,7 @@ from fragility.operators import exposure as ex
 from fragility.operators import flooding as fl
 from fragility.operators import graph as gr
 from fragility.operators import roads as rd
+from fragility.operators.quantiles import exact_quantile
 from fragility.session import checkpointed
 from fragility.sources import store
 from fragility.sources.tables import Tables
@@ -54,9 +55,8 @@ def edge_betweenness_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_p90(scores: DataFrame) -> DataFrame:
-    r = scores.withColumn("score", F.round("score", 6))
-    p90 = r.groupBy("region_id").agg(F.percentile("score", F.lit(0.9)).alias("p90"))
-    return r.join(F.broadcast(p90), "region_id")
+    r = checkpointed(scores.withColumn("score", F.round("score", 6)))
+    return r.join(exact_quantile(r, "region_id", "score", 0.9).withColumnRenamed("quantile", "p90"), "region_id")
 
 
 def critical_edge_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,13 @@ def critical_edge_share(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("region_id", "edges", "p90", "share_pct")
 
 
+def critical_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(region_id, road_id, whole, part)``: km of every road edge, and those on critical ones."""
+    edges = _edges(spark, data_dir)
+    s = _with_p90(gr.edge_betweenness(edges, weight="km")).join(edges.select("region_id", "u", "v", "road_id"), ["region_id", "u", "v"])
+    return s.select("region_id", "road_id", F.col("km").alias("whole"), F.when(F.col("score") >= F.col("p90"), F.col("km")).otherwise(0.0).alias("part"))
+
+
 def _length_share(scores: DataFrame) -> DataFrame:
     s = _with_p90(scores)
     agg = s.groupBy("region_id", "p90").agg(
@@ -111,6 +118,12 @@ def road_clip_to_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exposed_lengths(spark: SparkSession, data_dir: str, metres: float = EXPOSURE_METRES) -> DataFrame:
+    """``(region_id, road_id, whole, part)``: km of every major road inside each region, and those near water."""
+    exposed = ex.exposed_pieces(_clipped_pieces(spark, data_dir), ex.water_segments(Tables(spark, data_dir).water_ways), metres)
+    return exposed.groupBy("region_id", "road_id").agg(F.sum("km").alias("whole"), F.sum("exposed_km").alias("part"))
+
+
 def flood_exposure_share(spark: SparkSession, data_dir: str, metres: float = EXPOSURE_METRES) -> DataFrame:
     """Flood exposure: % of clipped major-road km per region within ``metres`` of a waterway."""
     t = Tables(spark, data_dir)
