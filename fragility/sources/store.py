@@ -155,6 +155,18 @@ def insert_missing(existing: DataFrame, incoming: DataFrame, keys: list[str]) ->
     return existing.unionByName(new.select(*existing.columns))
 
 
+def with_known_codes(rows: DataFrame, catalog: DataFrame, code: str) -> DataFrame:
+    """``rows`` as they are; running them fails when the catalog has no row, or several, for a ``code``.
+
+    The check is part of the plan, so it costs a join and no extra pass.
+    """
+    matches = catalog.groupBy(code).agg(F.count("*").alias("_matches"))
+    found = F.coalesce("_matches", F.lit(0))
+    problem = F.concat(F.lit(f"{code} "), F.coalesce(F.col(code), F.lit("NULL")), F.lit(" has "), found.cast("string"), F.lit(" rows in the catalog, not one"))
+    checked = F.when(found == 1, F.col(code)).otherwise(F.raise_error(problem))
+    return rows.join(matches, code, "left").withColumn(code, checked).select(*rows.columns)
+
+
 def append_checked(existing: DataFrame, incoming: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``existing`` with the rows of ``incoming`` that have a ``value``; ``ValueError`` when a key would then occur twice."""
     new = incoming.filter(F.col(value).isNotNull()).select(*existing.columns)

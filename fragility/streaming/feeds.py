@@ -6,18 +6,19 @@ Each micro-batch:
 1. stages its lines in a table partitioned by feed and batch id, replacing
    only that batch's partitions, so a batch replayed after a restart
    overwrites its own earlier copy;
-2. checks, for the feeds it touched, whether their stop_times lines now form
-   the contiguous range 1..max(line_no);
-3. parses the complete feeds with the batch loader and replaces their
-   partitions of the output table.
-
-So a feed's rows appear only once its stop_times member is complete, and a
-restart from the checkpoint neither repeats nor loses rows.
+2. notes the ranges of line numbers that it brought, in a small table of its own;
+3. checks from the ranges alone whether the stop_times lines of the feeds it touched
+   now form one range from 1 on;
+4. reads and parses the lines of the complete feeds with the batch loader and replaces
+   their partitions of the output table.
+
+So a feed's lines are read again only when its stop_times member is complete, its
+rows appear only then, and a restart from the checkpoint neither repeats nor loses rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,34 +38,51 @@ FEED_TEXT_SCHEMA = T.StructType([
 MEMBER = "stop_times.txt"
 
 
-def _staged(spark: SparkSession, out_dir: str) -> DataFrame:
+# Lines whose ranges one task finds.
+RANGE_LINES = 1_000_000
+
+
+def _write_batch(rows: DataFrame, path: str, *by: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """``(feed, first, last)``: the runs of consecutive line numbers in ``lines``."""
+    numbers = lines.select("feed", "line_no", F.floor(F.col("line_no") / RANGE_LINES).alias("part")).distinct()
+    run = F.col("line_no") - F.row_number().over(Window.partitionBy("feed", "part").orderBy("line_no"))
+    return numbers.withColumn("run", run).groupBy("feed", "part", "run").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).select("feed", "first", "last")
+
+
+def complete_feeds(ranges: DataFrame) -> DataFrame:
+    """The feeds whose ranges, taken together, leave no gap from line 1 on."""
+    before = F.max("last").over(Window.partitionBy("feed").orderBy("first").rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.col("first") > F.coalesce(before, F.lit(0)) + 1
+    return ranges.select("feed", gap.alias("gap")).groupBy("feed").agg(F.bool_or("gap").alias("gap")).where("not gap").select("feed")
+
+
+def staged_lines(spark: SparkSession, out_dir: str, feeds: list[str], batch_id: int) -> DataFrame:
+    """All lines of ``feeds`` that arrived up to a batch; copies of a line (same number) count once."""
     schema = T.StructType(FEED_TEXT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{out_dir}/staged_lines")
+    staged = spark.read.schema(schema).parquet(f"{out_dir}/staged_lines")
+    own = staged.filter(F.col("feed").isin(feeds) & (F.col("batch_id") <= batch_id))
+    return own.dropDuplicates(["feed", "member", "line_no"]).select(*FEED_TEXT_SCHEMA.names)
 
 
 def batch_writer(out_dir: str):
-    """The per-micro-batch step: stage lines, then reload the feeds whose stop_times became complete."""
+    """The per-micro-batch step: stage lines, then load the feeds whose stop_times became complete."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.filter(F.col("member") == MEMBER).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed", "batch_id").parquet(f"{out_dir}/staged_lines")
-        )
-        touched = lines.select("feed").distinct()
-        staged = _staged(spark, out_dir).filter(F.col("batch_id") <= batch_id).join(touched, "feed", "left_semi")
-        # Copies of a line (same feed, member and number) count once.
-        unique = staged.dropDuplicates(["feed", "member", "line_no"])
-        complete = unique.groupBy("feed").agg(
-            F.min("line_no").alias("lo"), F.max("line_no").alias("hi"), F.count("*").alias("n")
-        ).filter((F.col("lo") == 1) & (F.col("n") == F.col("hi"))).select("feed")
-        ready = unique.join(complete, "feed", "left_semi").select(*[f.name for f in FEED_TEXT_SCHEMA.fields])
-        rows, _ = stop_times_rows(ready)
-        (
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed").parquet(f"{out_dir}/stop_times")
-        )
+        _write_batch(lines, f"{out_dir}/staged_lines", "feed", "batch_id")
+        _write_batch(line_ranges(lines).withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out_dir}/line_ranges", "batch_id")
+        ranges = spark.read.schema("feed string, first long, last long, batch_id long").parquet(f"{out_dir}/line_ranges")
+        touched = ranges.filter(F.col("batch_id") == batch_id).select("feed").distinct()
+        ready = complete_feeds(ranges.filter(F.col("batch_id") <= batch_id).join(touched, "feed", "left_semi"))
+        feeds = [r.feed for r in ready.collect()]  # names alone, of feeds that this batch completed
+        if feeds:
+            rows, _ = stop_times_rows(staged_lines(spark, out_dir, feeds, batch_id))
+            _write_batch(rows, f"{out_dir}/stop_times", "feed")
 
     return run
 

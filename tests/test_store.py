@@ -116,3 +116,12 @@ def test_append_takes_values_only_and_refuses_known_keys(spark):
     for clash in (frame((1, "a", 3.0)), frame((2, "a", 2.0), (2, "a", 4.0))):
         with pytest.raises(ValueError, match="present already"):
             store.append_checked(old, clash, ["region", "code"], "v")
+
+
+def test_codes_must_have_one_row_in_the_catalog(spark):
+    catalog = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "code string, x int")
+    rows_of = lambda *codes: spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "code string, v int")
+    assert rows(store.with_known_codes(rows_of("a", "a"), catalog, "code")) == [("a", 0), ("a", 1)]
+    for code, n in (("b", 2), ("c", 0), (None, 0)):
+        with pytest.raises(Exception, match=f"has {n} rows in the catalog"):
+            store.with_known_codes(rows_of("a", code), catalog, "code").collect()

@@ -70,3 +70,17 @@ def test_feed_stream_replay_of_a_batch_repeats_nothing(spark, mid_dir, scratch_d
     batch = spark.read.parquet(src)
     feed_streams.batch_writer(out)(batch, 0)
     assert rows(feed_streams.current_stop_times(spark, out)) == once
+
+
+def test_an_incomplete_feed_is_not_read_again(spark, scratch_dir, monkeypatch):
+    read = []
+    staged = feed_streams.staged_lines
+    monkeypatch.setattr(feed_streams, "staged_lines", lambda spark, out, feeds, batch: read.append((batch, sorted(feeds))) or staged(spark, out, feeds, batch))
+    header = b"trip_id,arrival_time,departure_time,stop_id,stop_sequence"
+    text = {1: header, 2: b"t,07:00:00,07:00:00,a,1", 3: b"t,07:05:00,07:05:00,b,2", 4: b"t,07:09:00,07:09:00,c,3"}
+    batches = [[("f", 4), ("f", 2)], [("f", 1), ("g", 1), ("g", 2)], [("f", 2), ("f", 4)], [("f", 3), ("g", 4)], [("g", 3)]]  # made-up arrival
+    run = feed_streams.batch_writer(scratch_dir)
+    for i, lines in enumerate(batches):
+        run(spark.createDataFrame([(f, "stop_times.txt", n, text[n]) for f, n in lines], feed_streams.FEED_TEXT_SCHEMA), i)
+    assert read == [(1, ["g"]), (3, ["f"]), (4, ["g"])]
+    assert sorted((r.feed, r.stop_id) for r in feed_streams.current_stop_times(spark, scratch_dir).collect()) == [(f, s) for f in "fg" for s in "abc"]
