@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fragility.operators import roads as rd
+from fragility.plans import roads as road_jobs
 
 ROAD_DDL = "road_id long, highway string, name string, geom array<array<struct<lon:double,lat:double>>>"
 
@@ -100,3 +101,30 @@ def test_lengths_are_kept_by_merging(spark, mid_dir):
 
     per_part = parts.agg(F.sum(geo.line_km(F.col("p")))).first()[0]
     assert merged == pytest.approx(per_part, rel=1e-9)
+
+
+def test_graph_edges_round_ends_and_merge_parallel_lines(spark):
+    ring = [pts((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]
+    regions = spark.createDataFrame([(1, [ring])], "region_id int, geom array<array<array<struct<lon:double,lat:double>>>>")
+    roads = [  # made up, one per rule
+        (1, [pts((0.1, 0.1), (0.2, 0.1))]), (2, [pts((0.200001, 0.100001), (0.15, 0.15), (0.1, 0.1))]),  # parallel, ends equal when rounded
+        (3, [pts((0.2, 0.1), (1.5, 0.1))]),  # leaves the region
+        (4, [pts((0.3, 0.3), (0.4, 0.3), (0.300001, 0.3))]),  # both ends on one node
+        (5, [pts((0.5, 0.5), (1.5, 0.5), (0.6, 0.5))]),  # leaves and comes back
+        (6, [pts((0.000005, 0.7), (0.7, 0.7))]), (7, [pts((0.2, 0.1), (0.2, 0.3)), pts((0.8, 0.8), (0.9, 0.8))]),
+    ]
+    lines = rd.major_road_lines(spark.createDataFrame([(i, "primary", None, geom) for i, geom in roads], ROAD_DDL))
+    km = {(r.road_id, r.n_points): r.km for r in lines.collect()}
+    got = sorted(((r.u.lon, r.u.lat), (r.v.lon, r.v.lat), r.road_id, r.km) for r in rd.road_graph_edges(lines, regions).collect())
+    assert [g[:3] for g in got] == [
+        ((0.00001, 0.7), (0.7, 0.7), 6), ((0.1, 0.1), (0.2, 0.1), 2), ((0.2, 0.1), (0.2, 0.3), 7), ((0.5, 0.5), (0.6, 0.5), 5), ((0.8, 0.8), (0.9, 0.8), 7),
+    ]
+    assert got[1][3] == km[2, 3] > km[1, 2]
+
+
+def test_measures_add_up_lines_by_class(spark, scratch_dir):
+    roads = [(1, "primary", None, [pts((0, 0), (1, 0)), pts((2, 0), (3, 0))]), (2, "primary", None, [pts((0, 0), (0, 1))]), (3, "trunk", None, [pts((0, 0), (0, 1))]), (4, "path", None, [pts((0, 0), (1, 1))])]
+    spark.createDataFrame(roads + roads[:1], ROAD_DDL).write.parquet(f"{scratch_dir}/road_ways.parquet")
+    got = {r.highway: (r.lines, r.roads, r.km) for r in road_jobs.road_line_measures(spark, scratch_dir).collect()}
+    across, up = vincenty_m(0, 0, 1, 0) / 1000, vincenty_m(0, 0, 0, 1) / 1000
+    assert got == {"primary": (3, 2, pytest.approx(2 * across + up, rel=1e-4)), "trunk": (1, 1, pytest.approx(up, rel=1e-4))}

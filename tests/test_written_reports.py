@@ -130,3 +130,11 @@ def test_index_scores_are_named_labelled_and_ordered(spark, small_dir):
     for r in got:
         members = [values[r.region_id, code] for code in (*indicators.SHARED_MEMBERS, headway[r.system_code])]
         assert r.index_value == (None if None in members else pytest.approx(sum(members) / 3))
+
+
+def test_event_metrics_repeat_the_summary_with_names(spark, small_dir):
+    names = {r.region_id: r.region_name for r in Tables(spark, small_dir).admin_areas.collect()}
+    want = {(r.event_code, names[r.region_id], r.window, r.variant): r.minutes for r in events.event_transport_summary(spark, small_dir).collect()}
+    got = events.event_metric_table(spark, small_dir).collect()
+    assert {(r.event_code, r.region_name, r.window, r.variant): r.minutes for r in got} == want and len(got) == len(want)
+    assert {(r.system, r.metric, r.unit) for r in got} == {("transport", "network_median_headway_min", "min")} and all(r.method for r in got)
