@@ -11,6 +11,7 @@ from fragility.operators import flooding as fl
 from fragility.operators import graph as gr
 from fragility.operators import roads as rd
 from fragility.operators.quantiles import exact_quantile
+from fragility.operators.spatial import points_in_regions
 from fragility.session import checkpointed
 from fragility.sources import store
 from fragility.sources.tables import Tables
@@ -155,6 +156,16 @@ def road_flood_disconnection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flood_cut_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus routes that can't be run in full once all roads that meet a waterway are closed."""
+    t = Tables(spark, data_dir)
+    stops = t.transit_stops.where("mode = 'bus'").select("stop_id", F.col("stop_lon").alias("lon"), F.col("stop_lat").alias("lat"))
+    points = points_in_regions(stops, t.admin_areas).groupBy("region_id", "stop_id").agg(F.min(F.struct("lon", "lat")).alias("p"))
+    calls = t.stop_times.where("mode = 'bus'").select("trip_id", "stop_id").join(t.transit_trips.where("mode = 'bus'").select("trip_id", "route_id"), "trip_id")
+    found = fl.parted_trips(checkpointed(_network(spark, data_dir)), points.select("region_id", "stop_id", "p.lon", "p.lat"), calls)
+    return found.select(F.col("region_id").cast("int"), "route_id", "stops", "trips", "trips_cut", "cut_pct")
+
+
 def write_flood_cuts(spark: SparkSession, data_dir: str, root: str) -> str:
     """The lines that a flood cuts, as the next snapshot of ``root``: region_id, road_id and line_no."""
     cut = _network(spark, data_dir).where("cut").select(F.col("region_id").cast("int"), "road_id", "line_no")

@@ -84,6 +84,20 @@ def test_disconnection_equals_a_search(spark):
         assert r.pairs_lost == pairs[0] - pairs[1]
 
 
+def test_trips_between_parted_stops(spark):
+    """Region 1 is a row of four nodes, cut between the second and third; region 2 has one uncut line."""
+    at = [(23 + i / 10, 38.0) for i in range(4)]
+    network = [(1, i, at[i], at[i + 1], i == 1) for i in range(3)] + [(2, 9, at[0], at[3], False)]
+    stops = [(1, "a", 23.01, 38.01), (1, "b", 23.15, 38.0), (1, "c", 23.25, 38.0), (1, "d", 23.3, 38.4), (2, "a", 23.01, 38.01), (2, "d", 23.3, 38.4), (3, "a", 23.0, 38.0)]
+    calls = [("r", "t1", "a"), ("r", "t1", "b"), ("r", "t1", "b"), ("r", "t2", "a"), ("r", "t2", "c"), ("q", "t3", "c"), ("q", "t3", "d"), ("q", "t4", "x")]
+    found = fl.parted_trips(
+        spark.createDataFrame(network, f"region_id int, road_id long, u {POINT}, v {POINT}, cut boolean"),
+        spark.createDataFrame(stops, "region_id int, stop_id string, lon double, lat double"), spark.createDataFrame(calls, "route_id string, trip_id string, stop_id string"),
+    )
+    # b lies half-way between two nodes and sits on the western one, c likewise on the third.
+    assert sorted(map(tuple, found.collect())) == [(1, "q", 2, 1, 0, 0.0), (1, "r", 3, 2, 1, 50.0), (2, "q", 1, 1, 0, 0.0), (2, "r", 1, 2, 0, 0.0)]
+
+
 def test_cut_lines_are_written_as_counted(spark, small_dir, scratch_dir):
     rows = roads.road_flood_disconnection(spark, small_dir).collect()
     cuts = spark.read.parquet(roads.write_flood_cuts(spark, small_dir, scratch_dir))
