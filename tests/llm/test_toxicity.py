@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,31 @@ def test_risk_stays_with_the_prior():
     assert 1 / (1 + np.exp(-bias - weights[0])) == pytest.approx(truth[has].mean(), abs=0.1)
 
 
+def plain_risk(weight, bias, has, confirmed, prior):
+    """The non-negative risk of one feature's classifier, text by text."""
+    loss = lambda g, positive: math.log1p(math.exp(-g if positive else g))
+    found, missed, clean, n_confirmed = 0.0, 0.0, 0.0, sum(confirmed)
+    for feature, known in zip(has, confirmed):
+        g = weight * feature + bias
+        clean += loss(g, False) / len(has)
+        if known:
+            found += prior * loss(g, True) / n_confirmed
+            missed += prior * loss(g, False) / n_confirmed
+    return found + max(0.0, clean - missed)
+
+
+def test_weights_have_the_least_risk_of_all_tried():
+    rng = np.random.default_rng(4)
+    truth = rng.random(500) < 0.3
+    has = np.where(truth, rng.random(500) < 0.8, rng.random(500) < 0.1)
+    confirmed = truth & (rng.random(500) < 0.5)
+    rows = np.flatnonzero(has)
+    (weight,), bias = toxicity.fit_non_negative_pu(rows, np.zeros(len(rows), int), confirmed.astype(float), np.ones(500), 1, 0.3, steps=2000, decay=0)
+    risk = lambda w, b: plain_risk(w, b, has.tolist(), confirmed.tolist(), 0.3)
+    least = min(risk(w, b) for w in np.arange(-1, 8, 0.5) for b in np.arange(-6, 2, 0.5))
+    assert risk(weight, bias) <= least + 1e-3
+
+
 def test_toxic_documents_leave_with_all_columns_kept(spark):
     rows, labels = corpus()
     docs = spark.createDataFrame(rows + [(None, None, None, 5)], DOCS)
