@@ -92,16 +92,11 @@ def _build_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def build_index(history: DataFrame, shards: int, least_copies: int = 1) -> DataFrame:
-    """The sharded index over ``history`` (digest binary, doc_id long).
-
-    The largest id of equal digests wins. With ``least_copies`` = 2, texts
-    that occur once take no slot.
-    """
+def build_index(history: DataFrame, shards: int) -> DataFrame:
+    """The sharded index over all distinct digests of ``history`` (digest binary, doc_id long); the largest id of equal ones wins."""
     winners = (
         history.groupBy("digest")
         .agg(F.max("doc_id").alias("winner"), F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= least_copies)
         .withColumn("shard", _shard(shards))
     )
     return stored(winners.groupBy("shard").applyInPandas(_build_shard, INDEX_SCHEMA), "digest-index")
@@ -151,16 +146,22 @@ def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
 def exact_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, digest, keep_id, group_size, kept.
 
-    The corpus is its own history: texts that occur more than once are indexed
-    and every document is looked up; the rest are grouped by digest.
+    Half of the documents, chosen by hash, are the history, and all their digests are
+    indexed. Every document is looked up. New ones that the index knows join the group of
+    their slot; new ones that it lacks are grouped among themselves.
     """
     rows = stored(docs.select(F.col("doc_id").cast("long"), text_digest(F.col("text")).alias("digest")), "digests")
+    is_new = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(2)) == 1
     shards = max(4 * shuffle_partitions(docs.sparkSession), rows.count() // DIGESTS_PER_SHARD)
-    found = stored(look_up(rows, build_index(rows, shards, least_copies=2), shards), "look-ups")
-    members = found.where("copies is not null").select("doc_id", "digest", F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"))
+    found = stored(look_up(rows, build_index(rows.where(~is_new), shards), shards), "look-ups")
+    known = found.where("copies is not null")
+    joined = known.where(is_new).groupBy("digest").agg(F.max("doc_id").alias("newest"), F.count(F.lit(1)).alias("more"))
+    members = known.join(joined, "digest", "left").select(
+        "doc_id", "digest", F.greatest("winner", "newest").alias("keep_id"), (F.col("copies") + F.coalesce("more", F.lit(0))).alias("group_size")
+    )
     strangers = found.where("copies is null").select("doc_id", "digest")
     groups = strangers.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    every = members.unionByName(strangers.join(groups, "digest"))
+    every = members.unionByName(strangers.join(groups, "digest").select(*members.columns))
     return every.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
