@@ -30,7 +30,6 @@ from fragility.llm.text import slices, words
 
 MOST_TOXIC = 4_000
 MOST_UNLABELLED = 12_000
-MOST_FEATURES = 1 << 16
 LEAST_TOXIC_TEXTS = 5
 LEAST_LIFT = 2.0
 BEGINNINGS = (4, 6)
@@ -119,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     n_toxic, n = (max(1, x) for x in sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first())
     counts = sample.mapInArrow(distinct, "feature string, toxic long, unlabelled long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     telling = counts.where((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (F.col("toxic") / n_toxic >= LEAST_LIFT * F.col("unlabelled") / n))
-    vocabulary = [r.feature for r in telling.orderBy(F.desc("toxic"), "feature").limit(MOST_FEATURES).collect()]
+    vocabulary = [r.feature for r in telling.orderBy("feature").collect()]  # as many as the bounded sample has
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value_set = pa.array(vocabulary, pa.large_string())
