@@ -8,6 +8,10 @@ before it kept. All but the last return the columns of ``documents``:
 * near_dedup: of texts with SimHash fingerprints a few bits apart, the one with the smallest id stays.
 * source_mix: sources are taken by weight, some documents up to three times.
 * tokens: every text as byte-level BPE ids; returns doc_id, token_ids and n_tokens.
+
+Defined results for odd rows: a null text counts as the empty text; a null source is a
+source of its own; rows that repeat both id and text are one document; different texts
+under one id, or without an id, are different documents; an empty table gives an empty result.
 """
 
 from __future__ import annotations
