@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,23 @@ def test_sampled_scores_are_scaled_up(spark):
     assert got.count() == 300
     mean = got.agg(F.avg("score")).first()[0]
     assert mean == pytest.approx(300.0, rel=0.02)
+
+
+def test_a_source_is_given_places_for_its_own_component_alone(monkeypatch):
+    """A thousand separate pairs of nodes: each source has two places, not two thousand."""
+    places, distances = [], gr._distances
+    monkeypatch.setattr(gr, "_distances", lambda *given: places.append(distances(*given)) or places[-1])
+    u = np.arange(1000) * 2
+    score = gr.edge_dependencies(u, u + 1, np.ones(1000, int), np.arange(2000))
+    assert score.tolist() == [2.0] * 1000
+    assert sum(map(len, places)) == 4000
+
+
+def test_a_component_shared_by_several_tasks_has_the_same_scores(spark, monkeypatch):
+    edges = spark.createDataFrame(
+        [(1, {"lon": a[0], "lat": a[1]}, {"lon": b[0], "lat": b[1]}, w) for a, b, w in random_graph(5, 12, 18)], EDGE_DDL
+    )
+    whole = {(r.u, r.v): r.score for r in gr.edge_betweenness(edges, weight="km").collect()}
+    monkeypatch.setattr(gr, "WORK_OF_TASK", 20)
+    shared = {(r.u, r.v): r.score for r in gr.edge_betweenness(edges, weight="km").collect()}
+    assert shared == pytest.approx(whole)
