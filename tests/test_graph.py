@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,21 @@ def test_a_component_shared_by_several_tasks_has_the_same_scores(spark, monkeypa
     monkeypatch.setattr(gr, "WORK_OF_TASK", 20)
     shared = {(r.u, r.v): r.score for r in gr.edge_betweenness(edges, weight="km").collect()}
     assert shared == pytest.approx(whole)
+
+
+def test_long_roads_of_small_blocks_are_not_searched_from_every_node(monkeypatch):
+    """A row of 2,000 triangles: each source has places for its own triangle alone, and scores count all pairs across."""
+    places, distances = [], gr._distances
+    monkeypatch.setattr(gr, "_distances", lambda *given: places.append(distances(*given)) or places[-1])
+    n = 2000
+    left, right, tip = np.arange(n), np.arange(n) + 1, np.arange(n) + n + 1
+    u, v = np.concatenate([left, left, tip]), np.concatenate([right, tip, right])
+    edges = pd.DataFrame({"edge": np.arange(3 * n), "u": u, "v": v, "length": 1, "u_starts": 1, "v_starts": 1})
+    score = gr._score_blocks(gr._split_into_blocks(edges).assign(shares=1, part=0)).set_index("edge")["score"] / 2
+    assert sum(map(len, places)) == 9 * n
+    # Before the k-th triangle lie 2k + 1 nodes, its first corner included; its tip is one more.
+    before = 2 * np.arange(n) + 1
+    after = 2 * n - before
+    assert score[:n].tolist() == (before * after).tolist()
+    assert score[n:2 * n].tolist() == before.tolist()
+    assert score[2 * n:].tolist() == after.tolist()
