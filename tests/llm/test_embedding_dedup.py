@@ -1,6 +1,7 @@
 import numpy as np
 
 from fragility.llm import embedding_dedup
+from fragility.llm.components import tiles
 from fragility.llm.embedding_dedup import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, node string, copies int"
@@ -40,6 +41,30 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicate_vectors(table).collect())) == expected
 
 
+def test_links_do_not_depend_on_blocks(spark, monkeypatch):
+    rows = corpus()
+    table = spark.createDataFrame([(i, r, "", 0) for i, r in enumerate(rows)], SCHEMA)
+    for name, value in (("CHUNK_ROWS", 7), ("CHUNK_COLUMNS", 5), ("SLICE", 3)):
+        monkeypatch.setattr(embedding_dedup, name, value)
+    assert sorted(map(tuple, near_duplicate_vectors(table).collect())) == slow(rows)
+
+
+def test_a_full_cell_sends_each_vector_to_few_tiles(spark, monkeypatch):
+    sent = []
+
+    def counted(*args):
+        sent.append(tiles(*args))
+        return sent[-1]
+
+    monkeypatch.setattr(embedding_dedup, "tiles", counted)
+    rng = np.random.default_rng(5)
+    # All have the same direction but for a little noise, so that they share a cell.
+    rows = (np.eye(8)[0] + rng.normal(size=(5000, 8)) * 0.01).astype(np.float32).tolist()
+    found = near_duplicate_vectors(spark.createDataFrame([(i, r, "", 0) for i, r in enumerate(rows)], SCHEMA))
+    assert found.where("n_links = 4999 and component_id = 0").count() == 5000
+    assert sent[0].count() == 5000 * len(embedding_dedup.FORWARD)
+
+
 def test_tables_without_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [tuple(r) for r in near_duplicate_vectors(spark.createDataFrame([(4, None, "", 0)], SCHEMA)).collect()] == [(4, 0, 4)]
