@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fragility.functions import geo
 from fragility.plans import roads as road_jobs
+from fragility.operators.exposure import EXPOSURE_CELL_DEG
 from fragility.operators.roads import MAJOR_CLASSES
 
 
@@ -125,6 +126,11 @@ def test_clip_matches_sampling(spark, sampled):
         assert per_region.get(rid, 0.0) == pytest.approx(want, rel=5e-3, abs=1e-3)
 
 
+def test_roads_meet_only_water_of_small_cells():
+    """A cell's pairs of roads and water grow with its area, so it is at most a few distances wide."""
+    assert EXPOSURE_CELL_DEG * 111_000 <= 4 * road_jobs.EXPOSURE_METRES
+
+
 def test_exposure_never_falls_as_distance_grows(spark, mid_dir):
     values = []
     for metres in (50.0, 200.0, 800.0):
