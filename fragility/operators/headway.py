event_stage_counts: count all stages in one pass over the calls

Symptom: The job read, parsed and shuffled the stop calls three times, once for each kind of count, and shuffled over six times the size of its tables.
Evidence: On 0.09 GB of tables it wrote 542 MB and read 599 MB of shuffle, and took 4321 task seconds a GB; the three exchanges differed only in their columns, so none was reused.
Fix: One pass counts calls and gaps by stop, regions are joined to these counts instead of to the calls, windows are told after the shuffles, and each clock text is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3741 -> 969 s, shuffle 5.38 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.56 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 520 -> 478 MB; at 6 GB of input CPU 23353 -> 3993 s, shuffle 30.40 -> 14.07 GB, spill 0.91 -> 0.00 GB, read 9.25 -> 3.33 GB, longest task 80 -> 20 s, peak JVM execution memory of a task 1158 -> 642 MB; with hot keys, at 1 GB of input CPU 3422 -> 880 s, shuffle 4.55 -> 2.29 GB, spill 0.01 -> 0.10 GB, read 1.78 -> 0.64 GB, longest task 60 -> 22 s, peak JVM execution memory of a task 1983 -> 1517 MB.

@@ -41,29 +41,31 @@ def timed_calls(stop_times: DataFrame, windows=WINDOWS, windowed_only: bool = Tr
     With ``windowed_only=False`` every timed call is kept once, with the array
     ``windows`` of the windows it falls in (possibly empty).
 
-    The windows are exploded straight from the parsed seconds; no filter on
+    The windows, or the seconds alone, are exploded straight from the parsed seconds; no filter on
     ``sec`` is written, because a filter above the parsing projection would be
     pushed below it with the whole parse expression inlined, parsing each
-    clock text several times. A call without a valid time falls in no window.
+    clock text several times. A call without a valid time gives no row.
     """
     df = with_service_seconds(stop_times.select("mode", "trip_id", "stop_id", "arrival_time"), "arrival_time").drop(
         "arrival_time"
     )
     if windowed_only:
         return df.select("mode", "trip_id", "stop_id", "sec", F.explode(windows_of(F.col("sec"), windows)).alias("window"))
-    return df.filter(F.col("sec").isNotNull()).withColumn("windows", windows_of(F.col("sec"), windows))
+    valid = F.when(F.col("sec").isNotNull(), F.array("sec"))
+    return df.select("mode", "trip_id", "stop_id", F.explode(valid).alias("sec")).withColumn("windows", windows_of(F.col("sec"), windows))
 
 
-def calls(stop_times: DataFrame, trips: DataFrame, assignment: DataFrame, windows=WINDOWS,
+def calls(stop_times: DataFrame, trips: DataFrame, assignment: DataFrame | None, windows=WINDOWS,
           windowed_only: bool = True) -> DataFrame:
     """Timed calls at in-region stops with their trip's route and service.
 
     Columns: ``region_id, mode, route_id, service_id, trip_id, stop_id, sec`` and
     ``window`` (or the ``windows`` array when ``windowed_only`` is False).
     A stop in two regions yields the call once per region. ``patterns`` of ``trips`` are kept.
+    Without an ``assignment``, calls at all stops are given, once and without ``region_id``.
     """
     timed = timed_calls(stop_times, windows, windowed_only)
-    at_region_stops = timed.join(assignment.select("region_id", "mode", "stop_id"), ["mode", "stop_id"])
+    at_region_stops = timed if assignment is None else timed.join(assignment.select("region_id", "mode", "stop_id"), ["mode", "stop_id"])
     trip_cols = trips.select("mode", "trip_id", "route_id", "service_id", *[c for c in trips.columns if c == "patterns"])
     return at_region_stops.join(trip_cols, ["mode", "trip_id"])
 
@@ -75,10 +77,17 @@ def in_windows(df: DataFrame) -> DataFrame:
     return df.select("*", F.explode("windows").alias("window")).drop("windows")
 
 
-def gaps(windowed_calls: DataFrame, by: list[str]) -> DataFrame:
-    """Kept gaps ``by + [gap]``: differences to the previous distinct second, 0 < gap <= 3600."""
-    distinct_secs = windowed_calls.select(*by, "sec").distinct()
+def gaps(windowed_calls: DataFrame, by: list[str], and_calls: bool = False) -> DataFrame:
+    """Kept gaps ``by + [gap]``: differences to the previous distinct second, 0 < gap <= 3600.
+
+    With ``and_calls`` every distinct second stays, with the number of its ``calls``; where no gap is kept, it is NULL.
+    """
     prev = F.lag("sec").over(Window.partitionBy(*by).orderBy("sec"))
+    if and_calls:
+        counted = windowed_calls.groupBy(*by, "sec").agg(F.count("*").alias("calls"))
+        gap = F.col("sec") - prev
+        return counted.select(*by, F.when(gap <= MAX_GAP_SEC, gap).alias("gap"), "calls")
+    distinct_secs = windowed_calls.select(*by, "sec").distinct()
     return (
         distinct_secs.select(*by, (F.col("sec") - prev).alias("gap"))
         .filter(F.col("gap") <= MAX_GAP_SEC)

@@ -153,24 +153,24 @@ def event_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sd = tt.service_days(spine)
     patterns = hw.route_patterns(tt.t.transit_trips, sd)
 
-    day_calls = tt.pattern_calls(patterns, windowed_only=False)
-    route = ["region_id", "mode", "route_id", "pattern"]
-    arrivals = day_calls.groupBy(*route).agg(F.count("*").alias("n")).withColumn(
-        "window", F.lit(None).cast("string")
+    # Counted by stop first, so that regions are joined to counts, not to calls. Windows follow from the seconds, so they are
+    # told after the shuffles. The NULL window stands for the whole day, whose calls need no order.
+    day_calls = tt.pattern_calls(patterns, windowed_only=False, in_regions=False)
+    whole_day = F.array(F.lit(None).cast("string"))
+    windowed = hw.in_windows(day_calls.withColumn("windows", F.concat(whole_day, windows_of(F.col("sec"))))).withColumn(
+        "sec", F.when(F.col("window").isNotNull(), F.col("sec"))
     )
-    windowed = hw.in_windows(day_calls.filter(F.size("windows") > 0))
-    window_rows = windowed.groupBy(*route, "window").agg(F.count("*").alias("n"))
-    kept = hw.gaps(windowed, [*route, "window", "stop_id"])
-    valid_gaps = kept.groupBy(*route, "window").agg(F.count("*").alias("n"))
-    routes = valid_gaps.withColumn("n", F.lit(1).cast("long"))  # a route with a kept gap has a median
-
-    per_pattern = (
-        arrivals.withColumn("stage", F.lit("arrivals"))
-        .unionByName(window_rows.withColumn("stage", F.lit("window_rows")))
-        .unionByName(valid_gaps.withColumn("stage", F.lit("valid_gaps")))
-        .unionByName(routes.withColumn("stage", F.lit("routes")))
+    at_stop = ["mode", "route_id", "pattern", "window", "stop_id"]
+    at_stops = hw.gaps(windowed, at_stop, and_calls=True).groupBy(*at_stop).agg(F.sum("calls").alias("calls"), F.count("gap").alias("gaps"))
+    per_pattern = at_stops.join(tt.assignment, ["mode", "stop_id"]).groupBy("region_id", "mode", "route_id", "pattern", "window").agg(
+        F.sum("calls").alias("window_rows"), F.sum("gaps").alias("valid_gaps")
     )
-    per_day = hw.to_dates(per_pattern, patterns).groupBy("region_id", "stage", "window", "d").agg(F.sum("n").alias("n"))
+    per_day = hw.to_dates(per_pattern, patterns).groupBy("region_id", "window", "d").agg(
+        F.sum("window_rows").alias("window_rows"), F.sum("valid_gaps").alias("valid_gaps"),
+        F.count_if(F.col("valid_gaps") > 0).alias("routes"),  # a route with a kept gap has a median
+    ).unpivot(["region_id", "window", "d"], ["window_rows", "valid_gaps", "routes"], "stage", "n").withColumn(
+        "stage", F.when(F.col("window").isNull(), "arrivals").otherwise(F.col("stage"))
+    ).filter("n > 0")
     dated = ev_dates.join(per_day, ["region_id", "d"]).select("event_code", "region_id", "stage", "window", "d", "n")
 
     stops = tt.assignment.groupBy("region_id").agg(F.count("*").alias("n"))

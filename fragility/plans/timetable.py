@@ -42,9 +42,9 @@ class Timetable:
     def regions(self) -> DataFrame:
         return self.t.admin_areas.select("region_id")
 
-    def calls(self, windows=WINDOWS, windowed_only: bool = True, trips: DataFrame | None = None) -> DataFrame:
+    def calls(self, windows=WINDOWS, windowed_only: bool = True, trips: DataFrame | None = None, in_regions: bool = True) -> DataFrame:
         trips = self.t.transit_trips if trips is None else trips
-        return hw.calls(self.t.stop_times, trips, self.assignment, windows, windowed_only)
+        return hw.calls(self.t.stop_times, trips, self.assignment if in_regions else None, windows, windowed_only)
 
     def service_days(self, days: DataFrame) -> DataFrame:
         return cal.service_days(self.t.service_calendar, self.t.calendar_dates, days)
@@ -55,11 +55,12 @@ class Timetable:
     def route_patterns(self, days: DataFrame) -> DataFrame:
         return hw.route_patterns(self.t.transit_trips, self.service_days(days))
 
-    def pattern_calls(self, patterns: DataFrame, windows=WINDOWS, windowed_only: bool = True, and_all: bool = False) -> DataFrame:
-        """Calls once for each of their route's patterns on which they run."""
+    def pattern_calls(self, patterns: DataFrame, windows=WINDOWS, windowed_only: bool = True, and_all: bool = False,
+                      in_regions: bool = True) -> DataFrame:
+        """Calls once for each of their route's patterns on which they run; with ``in_regions``, those at stops of a region, with it."""
         trips = hw.trips_on_patterns(self.t.transit_trips, patterns, and_all)
         # Dealt by route before they are repeated: gaps and medians per pattern then need no further shuffle.
-        return hw.per_pattern(dealt(self.calls(windows, windowed_only, trips), self.t.stop_times.count(), "mode", "route_id"))
+        return hw.per_pattern(dealt(self.calls(windows, windowed_only, trips, in_regions), self.t.stop_times.count(), "mode", "route_id"))
 
     # -- all services -------------------------------------------------------
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fragility.functions.clock import service_seconds, with_service_seconds
 from fragility.operators import exposure as ex
+from fragility.operators import headway as hw
 from fragility.plans.events import recovery_headway_gap, route_recovery_gaps
 from fragility.plans.reports import equal_width_histogram
 from fragility.sources.feeds import split_row
@@ -27,6 +28,16 @@ def test_times_of_far_days_are_not_neighbours(spark):
     assert near == [(times[2], times[3])] and abs(sec[times[2]] - sec[times[3]]) == 600
 
 
+def test_counted_gaps_keep_repeated_calls_and_null_keys(spark):
+    calls = [("r", 0), ("r", 0), ("r", 600), ("r", 4201), ("r", None), ("r", None), (None, 5), (None, 65)]
+    df = spark.createDataFrame(calls, "route_id string, sec long")
+    counted = hw.gaps(df, ["route_id"], and_calls=True)
+    found = counted.groupBy("route_id").agg(F.sum("calls").alias("calls"), F.sort_array(F.collect_list("gap")).alias("gaps")).collect()
+    assert {r.route_id: (r.calls, r.gaps) for r in found} == {"r": (6, [600]), None: (2, [60])}
+    kept = counted.where("gap is not null").select("route_id", "gap").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, hw.gaps(df.where("sec is not null"), ["route_id"]).collect()))
+
+
 def test_values_on_a_bin_edge_open_the_next_bin(spark):
     values = [5.19 + i * 0.05 for i in range(30)] + [5.24, 6.69]
     rows = equal_width_histogram(spark.createDataFrame([(1, v) for v in values], "g int, v double"), ["g"], "v").collect()
