@@ -11,6 +11,7 @@ from fragility.functions.clock import with_service_seconds
 from fragility.operators import calendar as cal
 from fragility.operators import recovery as rc
 from fragility.plans import events as event_jobs
+from fragility.plans.timetable import Timetable
 from fragility.sources.tables import Tables
 
 KEYS_DDL = "region_id int, window string, d date, mode string, route_id string, stop_id string, med_sec double"
@@ -55,6 +56,16 @@ def test_no_delay_means_no_gap(spark, mid_dir):
     assert any(r.pairs > 0 for r in rows_)
 
 
+def test_scheduled_gaps_are_found_for_routes_with_records_alone(spark, mid_dir):
+    tt = Timetable(spark, mid_dir)
+    _, scheduled, _ = event_jobs._recovery_medians(tt, event_jobs.hazard_events(tt.t))
+    routes = {(r["mode"], r.route_id) for r in scheduled.select("mode", "route_id").distinct().collect()}
+    trips = tt.t.transit_trips.select("mode", "route_id", "trip_id")
+    recorded = {tuple(r) for r in trips.join(tt.t.observed_stop_times, ["mode", "trip_id"], "left_semi").select("mode", "route_id").distinct().collect()}
+    assert routes and routes <= recorded
+    assert trips.select("mode", "route_id").distinct().count() > len(recorded)
+
+
 def test_made_up_stop_with_a_missed_call(spark, tmp_path):
     """One made-up route and stop: calls every 10 minutes, one observed call missing on the event day."""
     d = tmp_path / "tables"
